@@ -47,8 +47,20 @@ class DatasetSpec:
                            self.start_year, self.order)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "SMALLINT": T.ShortType(), "INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType(),
+    "ARRAY<STRING>": T.ArrayType(T.StringType()),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """Schema from ``"name TYPE, name TYPE, ..."`` with the plain types the catalog uses."""
+    fields = []
+    for item in columns.split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name.strip("`"), _TYPES[dtype.upper()]))
+    return T.StructType(fields)
 
 
 _D = "DOUBLE"

@@ -63,10 +63,10 @@ def rejected_elements(flat: DataFrame, fields: tuple[str, ...] = OBS_FIELDS) ->
 def parse_observations(flat: DataFrame, with_realtime: bool) -> DataFrame:
     """Drop missing markers and parse the rest: value to double, dates to dates."""
     kept = flat.where(~is_missing_marker(F.col("value")))
-    cols = {"date": F.to_date("date", "yyyy-MM-dd"), "value": F.col("value").cast("double")}
+    cols = {"date": F.try_to_date("date", "yyyy-MM-dd"), "value": F.col("value").try_cast("double")}
     if with_realtime:
-        cols["realtime_start"] = F.to_date("realtime_start", "yyyy-MM-dd")
-        cols["realtime_end"] = F.to_date("realtime_end", "yyyy-MM-dd")
+        cols["realtime_start"] = F.try_to_date("realtime_start", "yyyy-MM-dd")
+        cols["realtime_end"] = F.try_to_date("realtime_end", "yyyy-MM-dd")
     return kept.withColumns(cols)
 
 
@@ -103,8 +103,8 @@ def vintage_windows(catalog: DataFrame, size: int = VINTAGE_WINDOW) -> DataFrame
                 .select("series_code", F.posexplode(dates).alias("pos", "d")))
     return (exploded.groupBy("series_code", F.floor(F.col("pos") / size).cast("int").alias("window_no"))
             .agg(F.min("d").alias("_first"), F.max("d").alias("_last"), F.count(F.lit(1)).cast("int").alias("n_dates"))
-            .select("series_code", "window_no", F.to_date("_first", "yyyy-MM-dd").alias("first_date"),
-                    F.to_date("_last", "yyyy-MM-dd").alias("last_date"), "n_dates"))
+            .select("series_code", "window_no", F.try_to_date("_first", "yyyy-MM-dd").alias("first_date"),
+                    F.try_to_date("_last", "yyyy-MM-dd").alias("last_date"), "n_dates"))
 
 
 def expected_requests(catalog: DataFrame, size: int = VINTAGE_WINDOW) -> DataFrame:

@@ -138,7 +138,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_obs"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     flat = catalogued_elements(pages, catalog, "latest")
     markers = (flat.where(F.col("value") == ".")
-               .select("series_code", F.to_date("date", "yyyy-MM-dd").alias("date")).distinct())
+               .select("series_code", F.try_to_date("date", "yyyy-MM-dd").alias("date")).distinct())
     unfilled = markers.join(rows.select("series_code", "date"), ["series_code", "date"], "left_anti")
     n_missing = unfilled.groupBy("series_code").agg(F.count(F.lit(1)).alias("n_missing"))
     return per.join(n_missing, "series_code", "left").select(

@@ -11,9 +11,12 @@ from pyspark.sql import types as T
 
 from marketlake.datasets import SCHEMA_VERSION
 
-LOG_SCHEMA = T.StructType.fromDDL(
-    "run_id STRING, timestamp TIMESTAMP, dataset STRING, ticker STRING, status STRING, "
-    "row_count BIGINT, error_message STRING, schema_version STRING")
+LOG_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("dataset", T.StringType()), T.StructField("ticker", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("row_count", T.LongType()),
+    T.StructField("error_message", T.StringType()), T.StructField("schema_version", T.StringType()),
+])
 
 
 def new_run_id() -> str:
