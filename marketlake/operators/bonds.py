@@ -6,34 +6,41 @@ every other step of the bond jobs is plain DataFrame work.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PERIODS_PER_YEAR = 2
 DAYS_PER_YEAR = 365.25
-MAX_PERIODS = 400
+MAX_PERIODS = 400  # 200 years of semi-annual coupons
 
 
 def clean_price(y: np.ndarray, coupon: np.ndarray, years: np.ndarray) -> np.ndarray:
     """Clean price per 100 of par at annual yield ``y`` (fraction) for a bond paying
     ``coupon`` percent a year in two payments, ``years`` before maturity.
 
-    The next coupon falls ``f`` periods away, ``0 < f <= 1``; accrued interest is the part of
-    the current coupon already earned, ``(1 - f)`` of it.
+    The next coupon falls ``f`` periods away, ``0 < f <= 1``, and ``n`` coupons remain. With the
+    per-period discount factor ``v``, the coupons are worth ``c * v**f * (1 - v**n) / (1 - v)``
+    (or ``c * n * v**f`` at zero yield), the principal ``100 * v**(f + n - 1)``; accrued interest,
+    the part of the current coupon already earned, is ``(1 - f) * c``.
     """
     m = PERIODS_PER_YEAR
     t = years * m
     n = np.maximum(np.ceil(t), 1.0)
     f = t - (n - 1)
     c = coupon / m
-    per = 1.0 + y / m
-    k = np.arange(MAX_PERIODS)[None, :]
-    live = k < n[:, None]
-    disc = per[:, None] ** -(f[:, None] + k)
-    coupons = np.where(live, disc, 0.0).sum(axis=1) * c
-    principal = 100.0 * per ** -(f + n - 1)
+    v = 1.0 / (1.0 + y / m)
+    flat = np.abs(1.0 - v) < 1e-12
+    annuity = np.where(flat, n, (1.0 - v ** n) / np.where(flat, 1.0, 1.0 - v))
+    coupons = c * v ** f * annuity
+    principal = 100.0 * v ** (f + n - 1)
     return coupons + principal - c * (1 - f)
 
 
@@ -41,7 +48,7 @@ def solve_yield(price: np.ndarray, coupon: np.ndarray, years: np.ndarray, iters:
     """Annual yield in percent whose clean price equals ``price``; NaN where no yield in
     (-99%, 1000%) fits or the inputs are unusable."""
     ok = np.isfinite(price) & np.isfinite(coupon) & np.isfinite(years) & (price > 0) & (years > 0) \
-        & (coupon >= 0) & (years * PERIODS_PER_YEAR < MAX_PERIODS)
+        & (coupon >= 0) & (years * PERIODS_PER_YEAR <= MAX_PERIODS)
     out = np.full(price.shape, np.nan)
     if not ok.any():
         return out
@@ -51,6 +58,11 @@ def solve_yield(price: np.ndarray, coupon: np.ndarray, years: np.ndarray, iters:
     f_lo = clean_price(lo, c, t) - p
     f_hi = clean_price(hi, c, t) - p
     bracket = (f_lo >= 0) & (f_hi <= 0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        return _bisect(out, ok, p, c, t, lo, hi, bracket, iters)
+
+
+def _bisect(out, ok, p, c, t, lo, hi, bracket, iters):
     for _ in range(iters):
         mid = (lo + hi) / 2
         f_mid = clean_price(mid, c, t) - p

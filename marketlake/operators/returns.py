@@ -144,11 +144,13 @@ def split_factor_check(splits: DataFrame, daily: DataFrame, tolerance: float = 1
     dd = daily.select("permno", "date", F.lit(None).cast("smallint").alias("distcd"),
                       F.lit(None).cast("double").alias("facshr"), F.lit(1).alias("_kind"), "cfacshr")
     line = ev.unionByName(dd)
-    order = Window.partitionBy("permno").orderBy("date", "_kind")
+    forward = Window.partitionBy("permno").orderBy("date", "_kind")
+    backward = Window.partitionBy("permno").orderBy(F.col("date").desc(), F.col("_kind").desc())
     is_daily = F.col("_kind") == 1
     wrapped = F.when(is_daily, F.struct(F.col("cfacshr").alias("f")))
-    before = F.last(wrapped, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(wrapped, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
+    # both frames grow from the partition start, so each is computed in one pass
+    before = F.last(wrapped, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.last(wrapped, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1))
     out = (line.select("permno", "date", "distcd", "facshr", "_kind",
                        before["f"].alias("cfacshr_before"), after["f"].alias("cfacshr_after"))
            .where(F.col("_kind") == 0).drop("_kind"))

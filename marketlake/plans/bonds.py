@@ -104,8 +104,9 @@ def bond_yield_from_price(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cusip").alias("cusip_id"), "coupon", "maturity"))
     j = v.join(issues, "cusip_id", "left")
     need = F.col("yld_pt").isNull() & F.col("coupon").isNotNull() & (F.col("maturity") > F.col("trd_exctn_dt"))
-    solved = F.when(need, yield_from_price(F.col("rptd_pr"), F.col("coupon"),
-                                           years_between(F.col("trd_exctn_dt"), F.col("maturity"))))
+    # rows that need no solve pass NULL inputs, which the solver skips without work
+    solved = F.when(need, yield_from_price(F.when(need, F.col("rptd_pr")), F.when(need, F.col("coupon")),
+                                           F.when(need, years_between(F.col("trd_exctn_dt"), F.col("maturity")))))
     out = j.withColumn("_solved", solved)
     filled = F.coalesce(F.col("yld_pt"), F.col("_solved"))
     source = (F.when(F.col("yld_pt").isNotNull(), "reported")
