@@ -55,7 +55,9 @@ def validate_table(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     numbers, and the stored table must hold one row per declared-type key.
     """
     keep = order_columns(df, spec)
-    return last_per_key(conform_batch(df, spec), spec.key, keep).drop(*keep)
+    # where arrival order is carried, rows equal in it are copies, so it alone decides and
+    # the scan needs no other column for ranking
+    return last_per_key(conform_batch(df, spec), spec.key, keep, rest=not keep).drop(*keep)
 
 
 def with_year(df: DataFrame, spec: DatasetSpec) -> DataFrame:

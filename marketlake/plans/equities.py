@@ -50,7 +50,7 @@ def daily_coverage_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security after merging every correction batch: rows, date range, missing returns and
     volumes, and how many of its rows came from a batch after the initial load."""
     raw = raw_table(spark, data_dir, "stock_daily")
-    merged = last_per_key(conform_batch(raw, STOCK_DAILY), STOCK_DAILY.key, STOCK_DAILY.order)
+    merged = last_per_key(conform_batch(raw, STOCK_DAILY), STOCK_DAILY.key, STOCK_DAILY.order, rest=False)
     return merged.groupBy("permno").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("date").alias("first_date"),
@@ -151,8 +151,8 @@ def upsert_preview(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     counts of inserted, updated, unchanged and retained keys. Writes nothing."""
     raw = raw_table(spark, data_dir, "stock_daily")
     key, order = list(STOCK_DAILY.key), list(STOCK_DAILY.order)
-    s = last_per_key(conform_batch(raw.where(F.col("batch_no") < k), STOCK_DAILY), key, order).drop(*order)
-    i = last_per_key(conform_batch(raw.where(F.col("batch_no") == k), STOCK_DAILY), key, order).drop(*order)
+    s = last_per_key(conform_batch(raw.where(F.col("batch_no") < k), STOCK_DAILY), key, order, rest=False).drop(*order)
+    i = last_per_key(conform_batch(raw.where(F.col("batch_no") == k), STOCK_DAILY), key, order, rest=False).drop(*order)
     s = s.select(*key, *[F.col(c).alias(f"s_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_s"))
     i = i.select(*key, *[nan_to_null(F.col(c)).alias(f"i_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_i"))
     j = s.join(i, key, "full")

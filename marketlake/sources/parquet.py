@@ -65,7 +65,7 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> None:
 
 def _merge(stored: DataFrame, batch: DataFrame, spec: DatasetSpec, keep: list[str]) -> DataFrame:
     tagged = union_by_name(stored.withColumn("_batch", F.lit(0)), batch.withColumn("_batch", F.lit(1)))
-    return last_per_key(tagged, spec.key, ["_batch", *keep]).drop("_batch", *keep)
+    return last_per_key(tagged, spec.key, ["_batch", *keep], rest=not keep).drop("_batch", *keep)
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec) -> DataFrame:
