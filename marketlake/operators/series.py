@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.datasets import VINTAGE_WINDOW
 from marketlake.functions.text import is_decimal_text, is_iso_date_text, is_missing_marker
@@ -152,3 +153,75 @@ def month_end_values(latest: DataFrame) -> DataFrame:
     w = Window.partitionBy("series_code", "month").orderBy(F.col("date").desc())
     return (latest.withColumn("month", month).withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("series_code", "month", "date", "value"))
+
+
+# Day numbers count from this date; LEVELS dyadic levels cover 2**LEVELS days (to year 3135).
+DAY_ZERO = "1700-01-01"
+LEVELS = 19
+
+
+def _day(c: Column) -> Column:
+    return F.datediff(c, F.lit(DAY_ZERO).cast("date"))
+
+
+def dyadic_blocks(lo: Column, hi: Column, levels: int = LEVELS) -> Column:
+    """Aligned blocks exactly covering the day range [lo, hi]: at most two per level, each
+    a struct (level, block), block ``k`` of level ``L`` spanning days [k * 2**L, (k+1) * 2**L).
+
+    The classic bottom-up interval split, written as one ``aggregate`` over the levels so it
+    runs inside the JVM as an ordinary column expression.
+    """
+    block = T.StructType([T.StructField("level", T.IntegerType()), T.StructField("block", T.LongType())])
+    empty = F.array().cast(T.ArrayType(block))
+
+    def one(n, lvl):
+        return F.array(F.struct(lvl.alias("level"), n.cast("long").alias("block")))
+
+    def step(acc, lvl):
+        l, r, out = acc["l"], acc["r"], acc["out"]
+        live = l < r
+        take_l = live & (l % 2 == 1)
+        l2 = F.when(take_l, l + 1).otherwise(l)
+        take_r = live & (r % 2 == 1)
+        r2 = F.when(take_r, r - 1).otherwise(r)
+        out2 = F.concat(out, F.when(take_l, one(l, lvl)).otherwise(empty),
+                        F.when(take_r, one(r - 1, lvl)).otherwise(empty))
+        return F.struct(F.shiftright(l2, 1).alias("l"), F.shiftright(r2, 1).alias("r"), out2.alias("out"))
+
+    start = F.struct(lo.cast("long").alias("l"), (hi + 1).cast("long").alias("r"), empty.alias("out"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(levels)), start, step, lambda acc: acc["out"])
+
+
+def realtime_panel(vintages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each series and each of its revision dates ``v``: the largest observation date with
+    a revision valid on ``v``, and that observation's value as published then.
+
+    Each revision's validity [realtime_start, realtime_end], clipped to the series' revision
+    dates, is split into aligned day blocks that keep the largest observation date; each
+    revision date then looks up its one enclosing block per level. Only equi-joins and grouped
+    aggregates, so no revision is paired with every date it covers.
+    """
+    dates = (catalog.where(F.col("vintage_dates").isNotNull())
+             .select("series_code", F.explode(F.array_distinct("vintage_dates")).alias("v"))
+             .select("series_code", F.try_to_date("v", "yyyy-MM-dd").alias("vintage_date"))
+             .where(F.col("vintage_date").isNotNull()).distinct())
+    span = dates.groupBy("series_code").agg(F.min("vintage_date").alias("_v0"), F.max("vintage_date").alias("_v1"))
+    rev = vintages.select("series_code", "date", "value", "realtime_start", "realtime_end")
+    clipped = rev.join(span, "series_code").select(
+        "series_code", "date",
+        _day(F.greatest("realtime_start", "_v0")).alias("_lo"), _day(F.least("realtime_end", "_v1")).alias("_hi"))
+    blocks = (clipped.where(F.col("_lo") <= F.col("_hi"))
+              .select("series_code", "date", F.explode(dyadic_blocks(F.col("_lo"), F.col("_hi"))).alias("b"))
+              .groupBy("series_code", F.col("b.level").alias("level"), F.col("b.block").alias("block"))
+              .agg(F.max("date").alias("_best")))
+    probes = dates.select("series_code", "vintage_date",
+                          F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"))
+    probes = (probes.withColumn("_dv", _day(F.col("vintage_date")).cast("long"))
+              .withColumn("block", F.expr("shiftright(_dv, level)")).drop("_dv"))
+    newest = (probes.join(blocks, ["series_code", "level", "block"])
+              .groupBy("series_code", "vintage_date").agg(F.max("_best").alias("obs_date")))
+    valid = (newest.join(rev.withColumnRenamed("date", "obs_date"), ["series_code", "obs_date"])
+             .where((F.col("realtime_start") <= F.col("vintage_date")) & (F.col("vintage_date") <= F.col("realtime_end"))))
+    w = Window.partitionBy("series_code", "vintage_date").orderBy(F.col("realtime_start").desc())
+    return (valid.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+            .select("series_code", "vintage_date", "obs_date", "value"))

@@ -19,6 +19,7 @@ from marketlake.operators.series import (
     month_end_values,
     parse_observations,
     pending_requests,
+    realtime_panel,
     rejected_elements,
     revision_history,
     vintage_windows,
@@ -64,8 +65,13 @@ def latest_rows(pages: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFr
     return label_series(one, catalog), bad
 
 
+MACRO_PREFIX = "macro."
+
+
 def vintage_rows(pages: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every revision (one row per series, date and revision start) and malformed series."""
+    """Every revision of the macro series (one row per series, date and revision start) and
+    the macro series left out as malformed."""
+    catalog = catalog.where(F.col("dataset").startswith(MACRO_PREFIX))
     good, bad = split_malformed(catalogued_elements(pages, catalog, "vintage"), VINTAGE_FIELDS)
     parsed = parse_observations(good, with_realtime=True).select(
         "series_code", "date", "realtime_start", "realtime_end", "value", "fetched_at")
@@ -113,6 +119,12 @@ def series_as_of(spark: SparkSession, data_dir: str, as_of: dt.date | str = "201
     return revisions_as_of(series_vintages(spark, data_dir), as_of)
 
 
+def series_realtime_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each revision date of each macro series: the newest observation then published and
+    its value as of that date."""
+    return realtime_panel(series_vintages(spark, data_dir), read_catalog(spark, data_dir))
+
+
 def series_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latest series resampled to months by its last observation in each month."""
     return month_end_values(series_latest(spark, data_dir))

@@ -57,7 +57,7 @@ latest_series AS (
 
 VINTAGE_SERIES_CTE = REJECTS_CTE + """,
 vintage_el AS (SELECT * FROM rejects WHERE request_kind = 'vintage'
-               AND series_code IN (SELECT series_code FROM series_catalog)),
+               AND series_code IN (SELECT series_code FROM series_catalog WHERE dataset LIKE 'macro.%')),
 vintage_bad AS (SELECT DISTINCT series_code FROM vintage_el WHERE field IS NOT NULL),
 vintage_series AS (
     SELECT v.series_code, v.date, v.realtime_start, v.realtime_end, v.value,
@@ -70,7 +70,7 @@ vintage_series AS (
                                     ORDER BY fetched_at DESC, realtime_end DESC, CAST(value AS DOUBLE) DESC) AS rn
           FROM vintage_el WHERE value <> '.' AND series_code NOT IN (SELECT series_code FROM vintage_bad)) v
     JOIN series_catalog c USING (series_code)
-    WHERE v.rn = 1)
+    WHERE v.rn = 1 AND c.dataset LIKE 'macro.%')
 """
 
 SERIES_OBSERVATIONS_FLAT = "WITH " + FLAT_CTE + "SELECT * FROM flat"
@@ -181,3 +181,15 @@ SELECT DISTINCT ticker AS raw_ticker,
        ticker LIKE '%\\_old' ESCAPE '\\' AS is_delisted
 FROM run_log WHERE ticker IS NOT NULL
 """
+
+SERIES_REALTIME_PANEL = "WITH " + VINTAGE_SERIES_CTE + """,
+vd AS (SELECT DISTINCT series_code, CAST(try_strptime(v, '%Y-%m-%d') AS DATE) AS vintage_date
+       FROM (SELECT series_code, unnest(vintage_dates) AS v FROM series_catalog WHERE vintage_dates IS NOT NULL) x),
+valid AS (SELECT d.series_code, d.vintage_date, r.date, r.realtime_start, r.value
+          FROM vd d JOIN vintage_series r ON r.series_code = d.series_code
+           AND r.realtime_start <= d.vintage_date AND d.vintage_date <= r.realtime_end
+          WHERE d.vintage_date IS NOT NULL)
+SELECT series_code, vintage_date, max(date) AS obs_date,
+       arg_max(value, date::VARCHAR || ' ' || realtime_start::VARCHAR) AS value
+FROM valid GROUP BY 1, 2
+"""

@@ -93,3 +93,35 @@ def test_yield_solver_matches_brute_force_coupon_sum():
 def test_unsolvable_inputs_give_null():
     out = solve_yield(np.array([0.0, 100.0, np.nan]), np.array([5.0, 5.0, 5.0]), np.array([1.0, -1.0, 2.0]))
     assert np.isnan(out).all()
+
+
+def test_dyadic_blocks_cover_each_range_exactly(spark):
+    from marketlake.operators.series import dyadic_blocks
+
+    rng = np.random.default_rng(11)
+    ranges = [(int(a), int(a + w)) for a, w in zip(rng.integers(0, 200000, 300), rng.integers(0, 5000, 300))]
+    ranges += [(0, 0), (5, 5), (7, 8), (1, 2**19 - 2)]
+    df = spark.createDataFrame(ranges, "lo long, hi long")
+    for r in df.select("lo", "hi", dyadic_blocks(F.col("lo"), F.col("hi")).alias("b")).collect():
+        covered = []
+        for b in r.b:
+            covered.extend(range(b.block << b.level, (b.block + 1) << b.level))
+        assert sorted(covered) == list(range(r.lo, r.hi + 1))
+        assert all(sum(1 for b in r.b if b.level == lvl) <= 2 for lvl in range(20))
+
+
+def test_realtime_panel_on_hand_built_revisions(spark):
+    from marketlake.operators.series import realtime_panel
+
+    d = dt.date.fromisoformat
+    catalog = spark.createDataFrame(
+        [("S", ["2020-01-10", "2020-02-10", "2020-03-10", "2020-04-10"])], "series_code string, vintage_dates array<string>")
+    rev = spark.createDataFrame([
+        ("S", d("2019-12-31"), 1.0, d("2020-01-10"), d("2020-02-09")),
+        ("S", d("2019-12-31"), 1.5, d("2020-02-10"), d("9999-12-31")),
+        ("S", d("2020-01-31"), 2.0, d("2020-02-10"), d("2020-03-09")),  # withdrawn by a gap
+        ("S", d("2020-03-31"), 3.0, d("2020-04-10"), d("9999-12-31")),
+    ], "series_code string, date date, value double, realtime_start date, realtime_end date")
+    got = sorted(tuple(r) for r in realtime_panel(rev, catalog).collect())
+    assert got == [("S", d("2020-01-10"), d("2019-12-31"), 1.0), ("S", d("2020-02-10"), d("2020-01-31"), 2.0),
+                   ("S", d("2020-03-10"), d("2019-12-31"), 1.5), ("S", d("2020-04-10"), d("2020-03-31"), 3.0)]

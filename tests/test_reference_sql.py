@@ -67,6 +67,7 @@ CASES = [
     (series.series_observation_range, series_sql.SERIES_OBSERVATION_RANGE),
     (series.series_revision_history, series_sql.SERIES_REVISION_HISTORY),
     (series.series_coverage, series_sql.SERIES_COVERAGE),
+    (series.series_realtime_panel, series_sql.SERIES_REALTIME_PANEL),
     (ingest.ingest_series_latest, series_sql.INGEST_SERIES_LATEST),
     (ingest.ingest_series_vintages, series_sql.INGEST_SERIES_VINTAGES),
 ]
