@@ -74,3 +74,24 @@ def pending_work(wanted: DataFrame, stored: DataFrame, key: Sequence[str], force
     if force:
         return wanted
     return wanted.join(stored.select(*key).distinct(), list(key), "left_anti")
+
+
+def preview_upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Dry run of merging ``batch`` into ``stored`` (both one row per key): how many keys would
+    be inserted, updated (some value differs, NULL equal to NULL), unchanged, or retained.
+
+    One full outer join on the key and one global aggregate; nothing is written.
+    """
+    s = stored.select(*key, *[F.col(c).alias(f"_s_{c}") for c in values], F.lit(True).alias("_in_s"))
+    i = batch.select(*key, *[F.col(c).alias(f"_i_{c}") for c in values], F.lit(True).alias("_in_i"))
+    j = s.join(i, list(key), "full")
+    differs = F.lit(False)
+    for c in values:
+        differs = differs | ~F.col(f"_s_{c}").eqNullSafe(F.col(f"_i_{c}"))
+    both = F.col("_in_s").isNotNull() & F.col("_in_i").isNotNull()
+    return j.agg(
+        F.count_if(F.col("_in_s").isNull()).alias("n_inserted"),
+        F.count_if(both & differs).alias("n_updated"),
+        F.count_if(both & ~differs).alias("n_unchanged"),
+        F.count_if(F.col("_in_i").isNull()).alias("n_retained"),
+    )

@@ -19,7 +19,8 @@ from marketlake.operators.market import (
     delisting_adjusted_returns as _delisting_adjusted,
     split_adjust,
 )
-from marketlake.operators.merge import last_per_key
+from marketlake.operators import audit
+from marketlake.operators.merge import last_per_key, preview_upsert
 from marketlake.operators.point_in_time import (
     members_as_of as _members_as_of,
     name_spells as _name_spells,
@@ -63,10 +64,7 @@ def daily_coverage_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column and year of the merged daily table, in long form."""
-    m = merged_daily(spark, data_dir)
-    wide = m.groupBy("year").agg(F.count(F.lit(1)).alias("n_rows"),
-                                 *[F.count_if(F.col(c).isNull()).alias(c) for c in VALUE_COLUMNS])
-    long = wide.unpivot(["year", "n_rows"], list(VALUE_COLUMNS), "column_name", "n_missing")
+    long = audit.missing_value_report(merged_daily(spark, data_dir), VALUE_COLUMNS, ["year"])
     return long.select(F.col("year").cast("int"), "column_name", "n_rows", "n_missing")
 
 
@@ -153,19 +151,10 @@ def upsert_preview(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     key, order = list(STOCK_DAILY.key), list(STOCK_DAILY.order)
     s = last_per_key(conform_batch(raw.where(F.col("batch_no") < k), STOCK_DAILY), key, order, rest=False).drop(*order)
     i = last_per_key(conform_batch(raw.where(F.col("batch_no") == k), STOCK_DAILY), key, order, rest=False).drop(*order)
-    s = s.select(*key, *[F.col(c).alias(f"s_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_s"))
-    i = i.select(*key, *[nan_to_null(F.col(c)).alias(f"i_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_i"))
-    j = s.join(i, key, "full")
-    differs = F.lit(False)
-    for c in VALUE_COLUMNS:
-        differs = differs | ~F.col(f"s_{c}").eqNullSafe(F.col(f"i_{c}"))
-    both = F.col("_s").isNotNull() & F.col("_i").isNotNull()
-    return j.agg(
-        F.count_if(F.col("_s").isNull()).alias("n_inserted"),
-        F.count_if(both & differs).alias("n_updated"),
-        F.count_if(both & ~differs).alias("n_unchanged"),
-        F.count_if(F.col("_i").isNull()).alias("n_retained"),
-    ).select(F.lit(k).cast("int").alias("batch_no"), "n_inserted", "n_updated", "n_unchanged", "n_retained")
+    i = i.select(*key, *[nan_to_null(F.col(c)).alias(c) for c in VALUE_COLUMNS])
+    counts = preview_upsert(s, i, key, VALUE_COLUMNS)
+    return counts.select(F.lit(k).cast("int").alias("batch_no"), "n_inserted", "n_updated", "n_unchanged",
+                         "n_retained")
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ nothing; a failing batch leaves its table as it was and logs a failed run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +109,13 @@ def _ingest_series(spark: SparkSession, warehouse: str, rows: DataFrame, bad: Da
     """Upsert series rows into one stored table per dataset and log one entry per series."""
     rows = rows.persist()
     try:
-        outs = []
-        for ds in datasets:
-            part = rows.where(F.col("dataset") == ds)
-            outs.append(upsert_table(spark, part, table_path(warehouse, ds + suffix), spec))
+        # each dataset is its own table folder, so their upserts are independent Spark jobs
+        # and run side by side; the catalog names only a handful of datasets
+        def one(ds: str) -> DataFrame:
+            return upsert_table(spark, rows.where(F.col("dataset") == ds), table_path(warehouse, ds + suffix), spec)
+
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(datasets)))) as pool:
+            outs = list(pool.map(one, datasets))
         dataset_of = catalog.select("series_code", "dataset")
         append_entries(_series_entries(spark, rows, bad, dataset_of, new_run_id(), suffix), log_path(warehouse))
     finally:

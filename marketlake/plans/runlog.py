@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import normalized_status
+from marketlake.operators import audit
 from marketlake.operators.market import ticker_mapping as _ticker_mapping
 from marketlake.plans.common import raw_table
 from marketlake.session import run_folder
@@ -15,16 +15,12 @@ from marketlake.sources.run_log import append_entries, batch_entries
 
 def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per dataset and normalised status, with the time of the latest entry."""
-    log = raw_table(spark, data_dir, "run_log")
-    return log.groupBy("dataset", normalized_status(F.col("status")).alias("status")).agg(
-        F.count(F.lit(1)).alias("n_entries"), F.max("timestamp").alias("last_timestamp"))
+    return audit.run_log_summary(raw_table(spark, data_dir, "run_log"))
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed entries with dataset, ticker and the full error message."""
-    log = raw_table(spark, data_dir, "run_log")
-    return (log.where(normalized_status(F.col("status")) == "failed")
-            .select("entry_id", "timestamp", "dataset", "ticker", "error_message"))
+    return audit.failed_runs(raw_table(spark, data_dir, "run_log"))
 
 
 def write_ticker_mapping(spark: SparkSession, tickers: DataFrame, path: str) -> DataFrame:

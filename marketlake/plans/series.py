@@ -39,27 +39,36 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SERIES_CATALOG_SCHEMA).parquet(f"{data_dir.rstrip('/')}/series_catalog.parquet")
 
 
-def catalogued_elements(pages: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
-    """Elements of the latest copy of each page of ``kind`` for catalogued series."""
-    known = broadcast_if_small(catalog.select("series_code"))
+def catalogued_elements(pages: DataFrame, catalog: DataFrame, kind: str) -> tuple[DataFrame, bool]:
+    """Elements of the latest copy of each page of ``kind`` for catalogued series, and whether
+    the catalog passed the broadcast size check (which then bounds any set of its series)."""
+    codes = catalog.select("series_code")
+    known = broadcast_if_small(codes)
     p = pages.where(F.col("request_kind") == kind).join(known, "series_code", "left_semi")
-    return flatten_pages(latest_page_copies(p))
+    return flatten_pages(latest_page_copies(p)), known is not codes
 
 
-def split_malformed(flat: DataFrame, fields: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+def split_malformed(flat: DataFrame, fields: tuple[str, ...], small_catalog: bool) -> tuple[DataFrame, DataFrame]:
     """Elements of readable series, and one row per series holding unreadable text (with the
-    first offending field and text), which is then left out whole."""
+    first offending field and text), which is then left out whole. The malformed series are a
+    subset of the catalog, so they are broadcast when the catalog is small."""
     bad = rejected_elements(flat, fields)
     bad_series = last_per_key(bad.select("series_code", "field", "bad_text", "seq", "page_offset"),
                               ["series_code"], [], rest=True).select("series_code", "field", "bad_text")
-    good = flat.join(broadcast_if_small(bad_series.select("series_code")), "series_code", "left_anti")
+    codes = bad_series.select("series_code")
+    good = flat.join(F.broadcast(codes) if small_catalog else codes, "series_code", "left_anti")
     return good, bad_series
 
 
+def _with_fields(elements: tuple[DataFrame, bool], fields: tuple[str, ...]):
+    flat, small = elements
+    return flat, fields, small
+
+
 def latest_rows(pages: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Long table of latest values (one row per series and date, newest fetch winning,
     missing markers dropped, catalog labels attached) and the series left out as malformed."""
-    good, bad = split_malformed(catalogued_elements(pages, catalog, "latest"), LATEST_FIELDS)
+    good, bad = split_malformed(*_with_fields(catalogued_elements(pages, catalog, "latest"), LATEST_FIELDS))
     parsed = parse_observations(good, with_realtime=False).select("series_code", "date", "value", "fetched_at")
     one = last_per_key(parsed, ["series_code", "date"], ["fetched_at"]).drop("fetched_at")
     return label_series(one, catalog), bad
@@ -72,7 +81,7 @@ def vintage_rows(pages: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataF
     """Every revision of the macro series (one row per series, date and revision start) and
     the macro series left out as malformed."""
     catalog = catalog.where(F.col("dataset").startswith(MACRO_PREFIX))
-    good, bad = split_malformed(catalogued_elements(pages, catalog, "vintage"), VINTAGE_FIELDS)
+    good, bad = split_malformed(*_with_fields(catalogued_elements(pages, catalog, "vintage"), VINTAGE_FIELDS))
     parsed = parse_observations(good, with_realtime=True).select(
         "series_code", "date", "realtime_start", "realtime_end", "value", "fetched_at")
     one = last_per_key(parsed, ["series_code", "date", "realtime_start"], ["fetched_at"]).drop("fetched_at")
@@ -148,7 +157,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = latest_rows(pages, catalog)
     per = rows.groupBy("series_code", "dataset").agg(
         F.count(F.lit(1)).alias("n_obs"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    flat = catalogued_elements(pages, catalog, "latest")
+    flat, _ = catalogued_elements(pages, catalog, "latest")
     markers = (flat.where(F.col("value") == ".")
                .select("series_code", F.try_to_date("date", "yyyy-MM-dd").alias("date")).distinct())
     unfilled = markers.join(rows.select("series_code", "date"), ["series_code", "date"], "left_anti")

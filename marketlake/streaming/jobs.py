@@ -163,18 +163,23 @@ def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, wa
 
     def apply(batch: DataFrame, _: int) -> None:
         rows, bad = latest_rows(batch, catalog)
-        withdrawn = upsert_table(spark, bad, withdrawn_path, SERIES_WITHDRAWN).select("series_code")
-        incoming = rows.join(withdrawn, "series_code", "left_anti")
-        for ds in datasets:
-            path = f"{warehouse.rstrip('/')}/{ds}"
-            new = incoming.where(F.col("dataset") == ds)
-            stored = scan_or_empty(spark, path, SERIES_LATEST)
-            if not path_exists(spark, path) and new.isEmpty():
-                continue
-            kept = stored.join(withdrawn, "series_code", "left_anti")
-            tagged = union_by_name(kept.withColumn("_b", F.lit(0)), new.withColumn("_b", F.lit(1)))
-            merged = last_per_key(tagged, SERIES_LATEST.key, ["_b"]).drop("_b")
-            write_table(spark, merged, path)
+        rows = rows.persist()
+        try:
+            withdrawn = upsert_table(spark, bad, withdrawn_path, SERIES_WITHDRAWN).select("series_code")
+            incoming = rows.join(withdrawn, "series_code", "left_anti")
+            # only datasets with new rows or a newly withdrawn series change; their names are
+            # a subset of the catalog's few datasets
+            newly_bad = bad.join(catalog.select("series_code", "dataset"), "series_code").select("dataset")
+            touched = {r[0] for r in rows.select("dataset").union(newly_bad).distinct().collect()}
+            for ds in sorted(touched & set(datasets)):
+                path = f"{warehouse.rstrip('/')}/{ds}"
+                new = incoming.where(F.col("dataset") == ds)
+                kept = scan_or_empty(spark, path, SERIES_LATEST).join(withdrawn, "series_code", "left_anti")
+                tagged = union_by_name(kept.withColumn("_b", F.lit(0)), new.withColumn("_b", F.lit(1)))
+                merged = last_per_key(tagged, SERIES_LATEST.key, ["_b"]).drop("_b")
+                write_table(spark, merged, path)
+        finally:
+            rows.unpersist()
 
     return _start(s, checkpoint, _once_per_batch(spark, checkpoint, apply), trigger=trigger)
 

@@ -125,3 +125,27 @@ def test_realtime_panel_on_hand_built_revisions(spark):
     got = sorted(tuple(r) for r in realtime_panel(rev, catalog).collect())
     assert got == [("S", d("2020-01-10"), d("2019-12-31"), 1.0), ("S", d("2020-02-10"), d("2020-01-31"), 2.0),
                    ("S", d("2020-03-10"), d("2019-12-31"), 1.5), ("S", d("2020-04-10"), d("2020-03-31"), 3.0)]
+
+
+def test_json_pages_round_trip(spark, data_dir, scratch_dir):
+    from marketlake.sources.pages import read_json_pages
+
+    pages = series.read_pages(spark, data_dir)
+    as_sent = pages.withColumnRenamed("total_count", "count").withColumnRenamed("page_limit", "limit")
+    as_sent.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{scratch_dir}/pages")
+    back = read_json_pages(spark, f"{scratch_dir}/pages")
+    assert back.schema == pages.schema
+    assert back.exceptAll(pages).count() == 0 and pages.exceptAll(back).count() == 0
+
+
+def test_generic_reports_match_hand_counts(spark):
+    from marketlake.operators.audit import coverage_report, missing_value_report
+
+    d = dt.date
+    df = spark.createDataFrame([(1, d(2020, 1, 2), None, 1.0), (1, d(2020, 1, 3), float("nan"), None),
+                                (2, d(2020, 1, 2), 0.5, 2.0)], "permno int, date date, ret double, vol double")
+    got = {(r.column_name, r.n_missing) for r in missing_value_report(df, ["ret", "vol"]).collect()}
+    assert got == {("ret", 2), ("vol", 1)}
+    cov = {r.permno: (r.n_rows, r.first_date, r.last_date, r.missing_ret)
+           for r in coverage_report(df, "permno", "date", missing=["ret"]).collect()}
+    assert cov == {1: (2, d(2020, 1, 2), d(2020, 1, 3), 2), 2: (1, d(2020, 1, 2), d(2020, 1, 2), 0)}
