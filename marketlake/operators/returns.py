@@ -50,13 +50,54 @@ def index_returns(constituents: DataFrame) -> DataFrame:
             .where(F.col("n_members") > 0))
 
 
+def chunked_for_window(daily: DataFrame, window: int) -> DataFrame:
+    """Rows of ``daily`` (one per permno and date) split into (security, year) chunks for a
+    trailing window of ``window`` rows: each chunk gets its own rows (``_own`` true) and copies
+    of the ``window - 1`` rows before it (``_own`` false), ordered by ``_pos``, the row's place
+    in its security's history.
+
+    A chunk holds at most 366 own rows, since a security has one row per day, so no task holds
+    a whole history however long. Positions are rank within (security, year) plus the row count
+    of earlier years, from a per-year table of a few rows per security; the same table tells
+    each row which later chunks start within ``window - 1`` rows of it, and the row is copied
+    to them in the same pass.
+    """
+    d = daily.withColumn("_chunk", F.year("date"))
+    d = d.withColumn("_i", F.row_number().over(Window.partitionBy("permno", "_chunk").orderBy("date")) - 1)
+    per_year = d.groupBy("permno", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    by_year = Window.partitionBy("permno").orderBy("_chunk")
+    starts = per_year.withColumn(
+        "_start", F.coalesce(F.sum("_n").over(by_year.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    later = F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_start").alias("s"))) \
+        .over(by_year.rowsBetween(1, window - 1))
+    starts = starts.select("permno", "_chunk", "_start", later.alias("_later"))
+    pos = F.col("_start") + F.col("_i")
+    own = F.array(F.struct(F.col("_chunk").alias("c"), F.lit(True).alias("own")))
+    halo = F.transform(F.filter("_later", lambda t: t["s"] - (window - 1) <= pos),
+                       lambda t: F.struct(t["c"].alias("c"), F.lit(False).alias("own")))
+    x = d.join(starts, ["permno", "_chunk"]).withColumn("_pos", pos)
+    x = x.withColumn("_to", F.explode(F.concat(own, halo)))
+    return (x.withColumn("_chunk", F.col("_to.c")).withColumn("_own", F.col("_to.own"))
+            .drop("_to", "_i", "_start", "_later"))
+
+
+def _trailing(window: int):
+    return Window.partitionBy("permno", "_chunk").orderBy("_pos").rowsBetween(-(window - 1), 0)
+
+
 def rolling_volatility(daily: DataFrame, window: int = 21, min_obs: int = 15) -> DataFrame:
-    """Sample standard deviation of ``ret`` over each row and its ``window - 1`` predecessors."""
-    w = Window.partitionBy("permno").orderBy("date").rowsBetween(-(window - 1), 0)
+    """Sample standard deviation of ``ret`` over each row and its ``window - 1`` predecessors.
+
+    ``daily`` holds one row per (permno, date). Windows run per (security, year) chunk with a
+    halo of preceding rows, so no task holds a whole security's history.
+    """
+    x = chunked_for_window(daily.select("permno", "date", "ret"), window)
+    w = _trailing(window)
     n = F.count("ret").over(w)
     sd = F.stddev_samp("ret").over(w)
-    return daily.select("permno", "date", n.cast("int").alias("n_obs"),
-                        F.when(n >= min_obs, sd).alias(f"vol_{window}d"))
+    out = x.select("permno", "date", "_own", n.cast("int").alias("n_obs"),
+                   F.when(n >= min_obs, sd).alias(f"vol_{window}d"))
+    return out.where("_own").drop("_own")
 
 
 def rolling_beta(daily: DataFrame, market: DataFrame, window: int = 252, min_pairs: int = 100) -> DataFrame:
@@ -65,17 +106,20 @@ def rolling_beta(daily: DataFrame, market: DataFrame, window: int = 252, min_pai
     days where both returns exist; NULL below ``min_pairs`` pairs or with zero variance.
 
     ``market`` holds one row per date, bounded by the calendar, so it is broadcast after a
-    size check and the daily table is not shuffled for the join.
+    size check and the daily table is not shuffled for that join. Windows run per (security,
+    year) chunk with a halo of the preceding rows.
     """
     mk = broadcast_if_small(market.select("date", "ew_ret"))
     x = daily.select("permno", "date", "ret").join(mk, "date", "left")
+    x = chunked_for_window(x, window)
     both = F.col("ret").isNotNull() & F.col("ew_ret").isNotNull()
-    w = Window.partitionBy("permno").orderBy("date").rowsBetween(-(window - 1), 0)
+    w = _trailing(window)
     n = F.count(F.when(both, 1)).over(w)
     cov = F.covar_samp(F.when(both, F.col("ret")), F.when(both, F.col("ew_ret"))).over(w)
     var = F.var_samp(F.when(both, F.col("ew_ret"))).over(w)
-    return x.select("permno", "date", n.cast("int").alias("n_pairs"),
-                    F.when((n >= min_pairs) & (var != 0), cov / var).alias("beta"))
+    out = x.select("permno", "date", "_own", n.cast("int").alias("n_pairs"),
+                   F.when((n >= min_pairs) & (var != 0), cov / var).alias("beta"))
+    return out.where("_own").drop("_own")
 
 
 def size_deciles(daily: DataFrame) -> DataFrame:

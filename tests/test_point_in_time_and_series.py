@@ -149,3 +149,34 @@ def test_generic_reports_match_hand_counts(spark):
     cov = {r.permno: (r.n_rows, r.first_date, r.last_date, r.missing_ret)
            for r in coverage_report(df, "permno", "date", missing=["ret"]).collect()}
     assert cov == {1: (2, d(2020, 1, 2), d(2020, 1, 3), 2), 2: (1, d(2020, 1, 2), d(2020, 1, 2), 0)}
+
+
+def test_chunked_rolling_window_equals_brute_force(spark):
+    from statistics import stdev
+
+    from marketlake.operators.returns import rolling_volatility
+
+    rng = np.random.default_rng(5)
+    rows = []
+    # one security trading once a year for 30 years, so a window reaches back many years;
+    # one dense security; one with a NULL return among its rows
+    for k in range(30):
+        rows.append((1, dt.date(1990 + k, 6, 1), float(rng.normal(0, 0.02))))
+    for k in range(400):
+        rows.append((2, dt.date(2000, 1, 3) + dt.timedelta(days=k), float(rng.normal(0, 0.02))))
+    rows.append((3, dt.date(2001, 1, 2), None))
+    rows += [(3, dt.date(2001, 1, 3) + dt.timedelta(days=k), 0.01 * k) for k in range(6)]
+    df = spark.createDataFrame(rows, "permno int, date date, ret double")
+    got = {(r.permno, r.date): (r.n_obs, r.vol_5d) for r in rolling_volatility(df, 5, 3).collect()}
+    by_sec = {}
+    for p, d, r in sorted(rows, key=lambda x: (x[0], x[1])):
+        by_sec.setdefault(p, []).append((d, r))
+    for p, hist in by_sec.items():
+        for i, (d, _) in enumerate(hist):
+            vals = [r for _, r in hist[max(0, i - 4): i + 1] if r is not None]
+            n, v = got[(p, d)]
+            assert n == len(vals)
+            if len(vals) >= 3:
+                assert np.isclose(v, stdev(vals))
+            else:
+                assert v is None
