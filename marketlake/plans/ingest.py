@@ -117,7 +117,8 @@ def _ingest_series(spark: SparkSession, warehouse: str, rows: DataFrame, bad: Da
         with ThreadPoolExecutor(max_workers=min(8, max(1, len(datasets)))) as pool:
             outs = list(pool.map(one, datasets))
         dataset_of = catalog.select("series_code", "dataset")
-        append_entries(_series_entries(spark, rows, bad, dataset_of, new_run_id(), suffix), log_path(warehouse))
+        append_entries(_series_entries(spark, rows, bad, dataset_of, new_run_id(), suffix), log_path(warehouse),
+                       f"series{suffix or '.latest'}")
     finally:
         rows.unpersist()
     result = outs[0]
@@ -182,30 +183,32 @@ def ingest_all(spark: SparkSession, data_dir: str, warehouse: str, force: bool =
     A failing dataset is logged and does not stop the others. Datasets whose last run here
     succeeded are not run again unless ``force``, so a rerun after a stop finishes only what
     was not written. Series datasets are written per catalog dataset (and per macro dataset
-    for revisions), each reported under its own name.
+    for revisions), each reported under its own name. Jobs write to separate folders and log
+    folders, so they run side by side.
     """
     done = set() if force else _done(spark, warehouse)
-    results: list[tuple[str, str, int | None]] = []
-    for dataset, table, spec in CATALOG_JOBS:
-        path = table_path(warehouse, dataset)
+
+    def table_job(job: tuple[str, str, DatasetSpec]) -> list[tuple[str, str, int | None]]:
+        dataset, table, spec = job
         if dataset in done:
-            results.append((dataset, "success", scan_or_empty(spark, path, spec).count()))
-            continue
+            return [(dataset, "success", scan_or_empty(spark, table_path(warehouse, dataset), spec).count())]
         try:
             n = ingest_batch(spark, raw_table(spark, data_dir, table), warehouse, spec, dataset).count()
-            results.append((dataset, "success", n))
+            return [(dataset, "success", n)]
         except Exception:
-            results.append((dataset, "failed", None))
+            return [(dataset, "failed", None)]
+
     catalog = read_catalog(spark, data_dir)
     pages = read_pages(spark, data_dir)
-    for kind, spec, prefix, suffix in (("latest", SERIES_LATEST, "", ""),
-                                       ("vintage", SERIES_VINTAGES, "macro.", ".vintages")):
+
+    def series_job(kind: tuple[str, DatasetSpec, str, str]) -> list[tuple[str, str, int | None]]:
+        request_kind, spec, prefix, suffix = kind
         names = _datasets(catalog, prefix)
         succeeded = {n + suffix for n in names if n + suffix in done}
         todo = [n for n in names if n + suffix not in done]
         if todo:
             try:
-                rows, bad = (latest_rows if kind == "latest" else vintage_rows)(pages, catalog)
+                rows, bad = (latest_rows if request_kind == "latest" else vintage_rows)(pages, catalog)
                 sub = catalog.where(F.col("dataset").isin(todo))
                 _ingest_series(spark, warehouse, rows.join(sub.select("series_code"), "series_code", "left_semi"),
                                bad.join(sub.select("series_code"), "series_code", "left_semi"),
@@ -217,10 +220,14 @@ def ingest_all(spark: SparkSession, data_dir: str, warehouse: str, force: bool =
             except Exception as exc:
                 for n in todo:
                     log_run(spark, log_path(warehouse), n + suffix, "failed", None, error=str(exc))
-        for n in names:
-            ok = n + suffix in succeeded
-            results.append((n + suffix, "success" if ok else "failed",
-                            scan_or_empty(spark, table_path(warehouse, n + suffix), spec).count() if ok else None))
+        return [(n + suffix, "success" if n + suffix in succeeded else "failed",
+                 scan_or_empty(spark, table_path(warehouse, n + suffix), spec).count()
+                 if n + suffix in succeeded else None) for n in names]
+
+    series_kinds = (("latest", SERIES_LATEST, "", ""), ("vintage", SERIES_VINTAGES, "macro.", ".vintages"))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(series_job, k) for k in series_kinds] + [pool.submit(table_job, j) for j in CATALOG_JOBS]
+        results = [r for f in futures for r in f.result()]
     return spark.createDataFrame(results, "dataset STRING, status STRING, row_count BIGINT")
 
 

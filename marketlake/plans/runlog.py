@@ -40,8 +40,8 @@ def log_daily_load(spark: SparkSession, daily: DataFrame, log_path: str,
     """Append one success entry per (load batch, security) of a daily-price load, with the
     security's input row count; returns the appended entries. The log is only appended to."""
     entries = batch_entries(daily, dataset, "permno", "batch_no")
-    append_entries(entries, log_path)
-    return spark.read.parquet(log_path).where(F.col("dataset") == dataset)
+    append_entries(entries, log_path, dataset)
+    return spark.read.parquet(f"{log_path.rstrip('/')}/{dataset}")
 
 
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

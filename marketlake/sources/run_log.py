@@ -1,4 +1,8 @@
-"""The ingestion run log: an append-only Parquet table, one entry per dataset run or per entity."""
+"""The ingestion run log: append-only Parquet, one entry per dataset run or per entity.
+
+The log folder holds one subfolder per dataset, so runs of different datasets can append at the
+same time without sharing an output folder; the whole log is read as ``<log>/*``.
+"""
 
 from __future__ import annotations
 
@@ -23,9 +27,9 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def append_entries(entries: DataFrame, log_path: str) -> None:
-    """Append entries to the log; existing entries are never rewritten."""
-    entries.write.option("compression", "snappy").mode("append").parquet(log_path)
+def append_entries(entries: DataFrame, log_path: str, part: str) -> None:
+    """Append entries to the log's ``part`` subfolder; existing entries are never rewritten."""
+    entries.write.option("compression", "snappy").mode("append").parquet(f"{log_path.rstrip('/')}/{part}")
 
 
 def log_run(spark: SparkSession, log_path: str, dataset: str, status: str,
@@ -34,11 +38,12 @@ def log_run(spark: SparkSession, log_path: str, dataset: str, status: str,
     """Append one entry for one run of one dataset."""
     row = (run_id or new_run_id(), dt.datetime.now(), dataset, ticker, status, row_count, error,
            SCHEMA_VERSION)
-    append_entries(spark.createDataFrame([row], LOG_SCHEMA), log_path)
+    append_entries(spark.createDataFrame([row], LOG_SCHEMA), log_path, dataset)
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    """Every entry of the log, all datasets."""
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{log_path.rstrip('/')}/*")
 
 
 def batch_entries(batch: DataFrame, dataset: str, entity: str, run_col: str) -> DataFrame:

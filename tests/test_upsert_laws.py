@@ -13,6 +13,7 @@ from marketlake.datasets import DELISTINGS, STOCK_DAILY
 from marketlake.plans.common import raw_table
 from marketlake.plans.ingest import ingest_all, ingest_batch
 from marketlake.sources.parquet import scan_or_empty, upsert_table
+from marketlake.sources.run_log import read_log
 from tests.compare import assert_same
 
 
@@ -97,7 +98,7 @@ def test_failed_run_is_logged(spark, small_dir, scratch_dir):
     raw = raw_table(spark, small_dir, "delistings").drop("dlret")
     with pytest.raises(ValueError, match="dlret"):
         ingest_batch(spark, raw, scratch_dir, DELISTINGS)
-    log = spark.read.parquet(f"{scratch_dir}/run_log").collect()
+    log = read_log(spark, f"{scratch_dir}/run_log").collect()
     assert [(r.dataset, r.status) for r in log] == [("equities.delistings", "failed")]
     assert "dlret" in log[0].error_message
 
@@ -110,7 +111,24 @@ def test_absent_table_reads_empty_with_declared_schema(spark, scratch_dir):
 def test_ingest_all_reruns_only_what_is_missing(spark, small_dir, scratch_dir):
     first = {r.dataset: (r.status, r.row_count) for r in ingest_all(spark, small_dir, scratch_dir).collect()}
     assert all(s == "success" for s, _ in first.values())
-    n_log = spark.read.parquet(f"{scratch_dir}/run_log").where(F.col("ticker").isNull()).count()
+    n_log = read_log(spark, f"{scratch_dir}/run_log").where(F.col("ticker").isNull()).count()
     again = {r.dataset: (r.status, r.row_count) for r in ingest_all(spark, small_dir, scratch_dir).collect()}
     assert again == first
-    assert spark.read.parquet(f"{scratch_dir}/run_log").where(F.col("ticker").isNull()).count() == n_log
+    assert read_log(spark, f"{scratch_dir}/run_log").where(F.col("ticker").isNull()).count() == n_log
+
+
+def test_ingest_all_continues_past_a_failed_dataset(spark, small_dir, scratch_dir):
+    data = f"{scratch_dir}/raw"
+    for name in ("stock_daily", "distributions", "delistings", "security_names", "index_spells",
+                 "fundamentals_annual", "bond_issues", "bond_trades", "option_quotes", "series_catalog",
+                 "series_pages"):
+        t = raw_table(spark, small_dir, name)
+        if name == "delistings":
+            t = t.drop("dlret")  # made incomplete on purpose for this test
+        t.write.parquet(f"{data}/{name}.parquet")
+    out = {r.dataset: (r.status, r.row_count) for r in ingest_all(spark, data, f"{scratch_dir}/wh").collect()}
+    assert out["equities.delistings"] == ("failed", None)
+    assert all(s == "success" for d, (s, _) in out.items() if d != "equities.delistings")
+    log = read_log(spark, f"{scratch_dir}/wh/run_log").where(F.col("ticker").isNull())
+    failed = log.where(F.col("status") == "failed").collect()
+    assert [r.dataset for r in failed] == ["equities.delistings"] and "dlret" in failed[0].error_message
