@@ -1,4 +1,4 @@
-"""Reference SQL for the bond and option jobs (DuckDB, raw tables as views under their names)."""
+"""SQL stating what the bond and option jobs return (DuckDB, raw tables as views under their names)."""
 
 LATEST_REPORTS_CTE = """
 latest_reports AS (

@@ -1,4 +1,4 @@
-"""Reference SQL for the equity jobs, written for DuckDB over the raw tables registered as views
+"""SQL stating what the equity jobs return, written for DuckDB over the raw tables registered as views
 under their own names. Each statement states what its job returns, as an independent check.
 
 Stored (merged) tables are spelled out as CTEs: NaN becomes NULL, then one row per key, the

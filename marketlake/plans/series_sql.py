@@ -1,4 +1,4 @@
-"""Reference SQL for the series and run-log jobs (DuckDB, raw tables as views under their names)."""
+"""SQL stating what the series and run-log jobs return (DuckDB, raw tables as views under their names)."""
 
 # decimal number text and YYYY-MM-DD text, as the series API writes them
 DECIMAL_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"

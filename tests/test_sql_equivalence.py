@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on DuckDB over the same tables."""
+"""Every job with SQL stating its result returns exactly that, checked on DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_its_sql(spark, request, folder, job, sql):
     d = request.getfixturevalue(folder)
     expected = duck(d).execute(sql).fetchdf()
     assert_same(job(spark, d), expected)
