@@ -29,12 +29,21 @@ def lagged_weight(adjusted: DataFrame) -> DataFrame:
     ``adjusted`` carries ``prc`` and ``shrout`` from the daily rows. Delisting-only rows take
     the weight of the last daily row before them; wrapping the weight in a struct lets a NULL
     weight of the latest daily row stay NULL instead of reaching back to an earlier row.
+
+    The lookup runs within (security, year) groups; a row with no earlier daily row in its year
+    takes the last one of the latest earlier year, from a table of one row per security-year.
     """
     has_daily = ~F.col("from_delisting")
-    w = Window.partitionBy("permno").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    own = F.abs("prc") * F.col("shrout")
-    prev = F.last(F.when(has_daily, F.struct(own.alias("w"))), ignorenulls=True).over(w)
-    return adjusted.withColumn("weight", prev["w"])
+    wrapped = F.when(has_daily, F.struct((F.abs("prc") * F.col("shrout")).alias("w")))
+    x = adjusted.withColumn("_y", F.year("date")).withColumn("_wrapped", wrapped)
+    in_year = Window.partitionBy("permno", "_y").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_prev_in", F.last("_wrapped", ignorenulls=True).over(in_year))
+    per_year = x.groupBy("permno", "_y").agg(F.max_by("_wrapped", F.when(has_daily, F.col("date"))).alias("_last"))
+    earlier = Window.partitionBy("permno").orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)
+    per_year = per_year.select("permno", "_y", F.last("_last", ignorenulls=True).over(earlier).alias("_prev_year"))
+    out = x.join(per_year, ["permno", "_y"])
+    return (out.withColumn("weight", F.coalesce("_prev_in", "_prev_year")["w"])
+            .drop("_y", "_wrapped", "_prev_in", "_prev_year"))
 
 
 def index_returns(constituents: DataFrame) -> DataFrame:
@@ -180,24 +189,38 @@ def split_factor_check(splits: DataFrame, daily: DataFrame, tolerance: float = 1
     """Compare each split's expected share ratio ``1 + facshr`` with the jump in ``cfacshr``
     between the last daily row before the ex-date and the first on or after it.
 
-    Events are merged into each security's daily timeline; on a shared date the event sorts
-    first, so "before" is strictly earlier and "after" includes the ex-date.
+    Events are merged into each security's daily rows per (security, year); on a shared date
+    the event sorts first, so "before" is strictly earlier and "after" includes the ex-date.
+    When the year holds no such row, the nearest earlier or later year's last or first daily
+    row comes from a table of one row per security-year.
     """
     ev = splits.select("permno", "date", "distcd", "facshr", F.lit(0).alias("_kind"),
                        F.lit(None).cast("double").alias("cfacshr"))
     dd = daily.select("permno", "date", F.lit(None).cast("smallint").alias("distcd"),
                       F.lit(None).cast("double").alias("facshr"), F.lit(1).alias("_kind"), "cfacshr")
-    line = ev.unionByName(dd)
-    forward = Window.partitionBy("permno").orderBy("date", "_kind")
-    backward = Window.partitionBy("permno").orderBy(F.col("date").desc(), F.col("_kind").desc())
+    line = ev.unionByName(dd).withColumn("_y", F.year("date"))
     is_daily = F.col("_kind") == 1
     wrapped = F.when(is_daily, F.struct(F.col("cfacshr").alias("f")))
-    # both frames grow from the partition start, so each is computed in one pass
-    before = F.last(wrapped, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.last(wrapped, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1))
-    out = (line.select("permno", "date", "distcd", "facshr", "_kind",
-                       before["f"].alias("cfacshr_before"), after["f"].alias("cfacshr_after"))
-           .where(F.col("_kind") == 0).drop("_kind"))
+    line = line.withColumn("_wrapped", wrapped)
+    forward = Window.partitionBy("permno", "_y").orderBy("date", "_kind")
+    backward = Window.partitionBy("permno", "_y").orderBy(F.col("date").desc(), F.col("_kind").desc())
+    # both frames grow from the group start, so each is computed in one pass
+    before = F.last("_wrapped", ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.last("_wrapped", ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1))
+    line = line.withColumn("_before", before).withColumn("_after", after)
+    day = F.when(is_daily, F.col("date"))
+    per_year = line.groupBy("permno", "_y").agg(F.max_by("_wrapped", day).alias("_last"),
+                                                F.min_by("_wrapped", day).alias("_first"))
+    by_year = Window.partitionBy("permno").orderBy("_y")
+    by_year_desc = Window.partitionBy("permno").orderBy(F.col("_y").desc())
+    per_year = per_year.select(
+        "permno", "_y",
+        F.last("_last", ignorenulls=True).over(by_year.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
+        F.last("_first", ignorenulls=True).over(by_year_desc.rowsBetween(Window.unboundedPreceding, -1)).alias("_next"))
+    events = line.where(F.col("_kind") == 0).join(per_year, ["permno", "_y"])
+    out = events.select("permno", "date", "distcd", "facshr",
+                        F.coalesce("_before", "_prev")["f"].alias("cfacshr_before"),
+                        F.coalesce("_after", "_next")["f"].alias("cfacshr_after"))
     exp = 1 + F.col("facshr")
     b, a = F.col("cfacshr_before"), F.col("cfacshr_after")
     consistent = F.when(b.isNotNull() & a.isNotNull() & (a != 0),

@@ -180,3 +180,21 @@ def test_chunked_rolling_window_equals_brute_force(spark):
                 assert np.isclose(v, stdev(vals))
             else:
                 assert v is None
+
+
+def test_split_check_reaches_across_years(spark):
+    from marketlake.operators.returns import split_factor_check
+
+    d = dt.date
+    daily = spark.createDataFrame([(1, d(2001, 12, 28), 4.0), (1, d(2004, 1, 5), None), (1, d(2004, 3, 1), 2.0)],
+                                  "permno int, date date, cfacshr double")
+    splits = spark.createDataFrame([
+        (1, d(2002, 6, 3), 5000, 1.0),   # year with no daily rows: before 2001, after 2004
+        (1, d(2004, 1, 5), 5001, 1.0),   # same day as a daily row: after is that row (NULL factor)
+        (1, d(2004, 3, 2), 5002, 1.0),   # after the last row: no after
+        (1, d(2000, 1, 3), 5003, 1.0),   # before the first row: no before
+    ], "permno int, date date, distcd int, facshr double")
+    got = {r.distcd: (r.cfacshr_before, r.cfacshr_after, r.consistent)
+           for r in split_factor_check(splits, daily).collect()}
+    assert got == {5000: (4.0, None, None), 5001: (4.0, None, None), 5002: (2.0, None, None),
+                   5003: (None, 4.0, None)}
