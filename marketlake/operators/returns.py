@@ -60,18 +60,21 @@ def index_returns(constituents: DataFrame) -> DataFrame:
 
 
 def chunked_for_window(daily: DataFrame, window: int) -> DataFrame:
-    """Rows of ``daily`` (one per permno and date) split into (security, year) chunks for a
-    trailing window of ``window`` rows: each chunk gets its own rows (``_own`` true) and copies
-    of the ``window - 1`` rows before it (``_own`` false), ordered by ``_pos``, the row's place
-    in its security's history.
+    """Rows of ``daily`` (one per permno and date) split into chunks of a security's history
+    (a few calendar years each) for a trailing window of ``window`` rows: each chunk gets its
+    own rows (``_own`` true) and copies of the ``window - 1`` rows before it (``_own`` false),
+    ordered by ``_pos``, the row's place in its security's history.
 
-    A chunk holds at most 366 own rows, since a security has one row per day, so no task holds
-    a whole history however long. Positions are rank within (security, year) plus the row count
+    A chunk holds at most 366 own rows per year it spans, since a security has one row per day,
+    so no task holds a whole history however long. Positions are rank within (security, year) plus the row count
     of earlier years, from a per-year table of a few rows per security; the same table tells
     each row which later chunks start within ``window - 1`` rows of it, and the row is copied
     to them in the same pass.
     """
-    d = daily.withColumn("_chunk", F.year("date"))
+    # enough years per chunk that the halo adds about a quarter to a chunk of ~250 trading days a
+    # year; the number only trades halo size against chunk size and never changes the result
+    years = max(1, -(-4 * window // 250))
+    d = daily.withColumn("_chunk", F.floor(F.year("date") / years).cast("int"))
     d = d.withColumn("_i", F.row_number().over(Window.partitionBy("permno", "_chunk").orderBy("date")) - 1)
     per_year = d.groupBy("permno", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     by_year = Window.partitionBy("permno").orderBy("_chunk")
