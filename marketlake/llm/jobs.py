@@ -6,14 +6,40 @@ parameters and fuller results; a job fixes production parameters and derives its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.benchmark_overlap import find_benchmark_overlap
+from marketlake.llm.language_id import identify_language, learn_profiles
 from marketlake.llm.simhash_groups import near_duplicate_groups
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+    return _table(spark, data_dir, "documents")
+
+
+def held_out(doc_id: str | Column = "doc_id") -> Column:
+    """A fifth of the documents, by their ids alone, is never learned from."""
+    return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by profiles learned from the labelled ones that are not held out."""
+    docs = _documents(spark, data_dir)
+    found = identify_language(docs, learn_profiles(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in 10 consecutive words of a benchmark item, and those items."""
+    found = find_benchmark_overlap(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"), span_words=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
