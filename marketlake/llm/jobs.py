@@ -6,12 +6,16 @@ parameters and fuller results; a job fixes production parameters and derives its
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.benchmark_overlap import find_benchmark_overlap
 from marketlake.llm.language_id import identify_language, learn_profiles
 from marketlake.llm.simhash_groups import near_duplicate_groups
+from marketlake.llm.token_records import write_token_records
+from marketlake.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +50,10 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: shingles of 3 words, at most 2 bits apart."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenized_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens written to record files and read back: place, length and checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    index = write_token_records(_documents(spark, data_dir), run_folder(spark, "token-records"), tokenizer, end_id=1)
+    return index.select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -65,8 +65,9 @@ def text_chunks(batch: pa.RecordBatch, column: str, chunk_bytes: int = CHUNK_BYT
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """Maximal runs of ``word_bytes``, never across two texts."""
+def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray,
+               cuts: np.ndarray | None = None) -> Words:
+    """Maximal runs of ``word_bytes``, never across two texts; ``cuts`` are positions that split a run."""
     inside = word_bytes[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
@@ -77,6 +78,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     before[offsets] = False
     ends_of_texts = offsets[1:][offsets[1:] > 0] - 1
     after[ends_of_texts] = False
+    if cuts is not None:
+        before[cuts] = False
+        after[cuts - 1] = False
     starts = np.flatnonzero(inside & ~before[:-1])
     ends = np.flatnonzero(inside & ~after) + 1
     return Words(starts, ends, np.searchsorted(starts, offsets))
