@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.benchmark_overlap import find_benchmark_overlap
 from marketlake.llm.language_id import identify_language, learn_profiles
+from marketlake.llm.quality_rules import CURRENT_POLICY, BASE_POLICY, apply_policy, rule_ledger
 from marketlake.llm.simhash_groups import near_duplicate_groups
+from marketlake.llm.source_mix import mix_sources
 from marketlake.llm.token_records import write_token_records
 from marketlake.session import run_folder
 
@@ -57,3 +59,17 @@ def tokenized_records(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     index = write_token_records(_documents(spark, data_dir), run_folder(spark, "token-records"), tokenizer, end_id=1)
     return index.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes, with the target of its source."""
+    mix = mix_sources(_documents(spark, data_dir), weights=(5, 2, 1), max_repeats=3)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measurements of every document, and whether it passes the base and the current policy."""
+    ledger = rule_ledger(_documents(spark, data_dir))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~apply_policy(BASE_POLICY)).alias("base_failed"), apply_policy(CURRENT_POLICY).alias("kept"),
+                         "failed_rules")
