@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.benchmark_overlap import find_benchmark_overlap
 from marketlake.llm.language_id import identify_language, learn_profiles
-from marketlake.llm.quality_rules import CURRENT_POLICY, BASE_POLICY, apply_policy, rule_ledger
+from marketlake.llm.license_scan import scan_licenses
+from marketlake.llm.quality_model import fit_discriminant, score_quality, text_statistics
+from marketlake.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, apply_policy, rule_ledger
 from marketlake.llm.simhash_groups import near_duplicate_groups
 from marketlake.llm.source_mix import mix_sources
+from marketlake.llm.tables import write_once
 from marketlake.llm.token_records import write_token_records
 from marketlake.session import run_folder
 
@@ -73,3 +76,27 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~apply_policy(BASE_POLICY)).alias("base_failed"), apply_policy(CURRENT_POLICY).alias("kept"),
                          "failed_rules")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    statistics = write_once(text_statistics(_documents(spark, data_dir)), "text-statistics")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(statistics, fit_discriminant(statistics.where(~held_out()).join(labels, "doc_id")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases in every document, where they stand, and all licenses found in it."""
+    found = scan_licenses(_documents(spark, data_dir))
+    phrases = F.filter("found", lambda f: f["phrase"])
+    starts = F.transform(phrases, lambda f: f["first_word"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda f: f["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["covered"])), F.lit(0.0)).alias("score"))
