@@ -16,6 +16,7 @@ from marketlake.llm.language_id import identify_language, learn_profiles
 from marketlake.llm.license_scan import scan_licenses
 from marketlake.llm.quality_model import fit_discriminant, score_quality, text_statistics
 from marketlake.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, apply_policy, rule_ledger
+from marketlake.llm.repeated_passages import remove_repeated_passages
 from marketlake.llm.simhash_groups import near_duplicate_groups
 from marketlake.llm.source_mix import mix_sources
 from marketlake.llm.tables import write_once
@@ -100,3 +101,9 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda f: f["covered"])), F.lit(0.0)).alias("score"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand anywhere else."""
+    found = remove_repeated_passages(_documents(spark, data_dir), window_words=35)
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")

@@ -37,23 +37,15 @@ def _shingle_hashes(texts: ta.Texts, shingle_words: int) -> tuple[np.ndarray, np
     """XXH64 of all shingles of a chunk, and where each text's shingles begin (n + 1 values)."""
     data = ta.LOWER[texts.data]
     words = ta.find_words(data, texts.offsets, ta.NOT_SPACE)
-    inside = ta.NOT_SPACE[data]
-    gaps = words.ends[words.ends < len(data)]
-    gaps = gaps[~inside[gaps]]
-    data[gaps] = 0x20
-    inside[gaps] = True
-    place = np.cumsum(inside) - 1
-    joined = data[inside].tobytes()
-
+    joined, begin, end = ta.joined_by_spaces(data, words)
     counts = np.diff(words.of_text)
     shingles = np.where(counts >= shingle_words, counts - shingle_words + 1, np.minimum(counts, 1))
     first = np.concatenate(([0], np.cumsum(shingles)))
     word = np.arange(first[-1]) - np.repeat(first[:-1] - words.of_text[:-1], shingles)
     last = word + np.repeat(np.minimum(counts, shingle_words), shingles) - 1
-    begins = place[words.starts[word]].tolist()
-    ends = (place[words.ends[last] - 1] + 1).tolist()
+    spans = zip(begin[word].tolist(), end[last].tolist())
     digest = xxhash.xxh64_intdigest
-    return np.fromiter((digest(joined[b:e], HASH_SEED) for b, e in zip(begins, ends)), np.uint64, first[-1]), first
+    return np.fromiter((digest(joined[b:e], HASH_SEED) for b, e in spans), np.uint64, first[-1]), first
 
 
 def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -142,8 +142,19 @@ def text_of_word(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.of_text) - 1), np.diff(words.of_text))
 
 
-def strings(values: list[bytes] | list[str]) -> pa.Array:
-    return pa.array(values, pa.string())
+def joined_by_spaces(data: np.ndarray, words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts with one space for whatever stood between two words, and each word's place there."""
+    data = data.copy()
+    keep = np.zeros(len(data) + 1, np.int32)
+    np.add.at(keep, words.starts, 1)
+    np.add.at(keep, words.ends, -1)
+    keep = np.cumsum(keep[:-1]) > 0
+    gaps = words.ends[words.ends < len(data)]
+    gaps = gaps[~keep[gaps]]
+    data[gaps] = 0x20
+    keep[gaps] = True
+    place = np.cumsum(keep) - 1
+    return data[keep].tobytes(), place[words.starts], place[words.ends - 1] + 1
 
 
 def as_long(values: np.ndarray) -> pa.Array:
