@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.benchmark_overlap import find_benchmark_overlap
 from marketlake.llm.language_id import identify_language, learn_profiles
 from marketlake.llm.license_scan import scan_licenses
+from marketlake.llm.personal_data import find_personal_data, learn_tagger
 from marketlake.llm.quality_model import fit_discriminant, score_quality, text_statistics
 from marketlake.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, apply_policy, rule_ledger
 from marketlake.llm.repeated_passages import remove_repeated_passages
@@ -107,3 +108,17 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that stand anywhere else."""
     found = remove_repeated_passages(_documents(spark, data_dir), window_words=35)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of the rules' spans, and all spans as text."""
+    docs = _documents(spark, data_dir)
+    found = find_personal_data(docs, learn_tagger(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))

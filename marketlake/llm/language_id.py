@@ -127,12 +127,13 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_language(docs: DataFrame, profiles: Profiles, id_column: str = "doc_id",
-                      text_column: str = "text", length: int = PROFILE_LENGTH) -> DataFrame:
+def identify_language(docs: DataFrame, profiles: Profiles, id_column: str = "doc_id", text_column: str = "text",
+                      length: int = PROFILE_LENGTH, with_document: bool = False) -> DataFrame:
     """(doc_id, lang_pred, score) of every row; score is 1 at the profile itself and 0 if nothing matches.
 
     A null text, a text without a letter, or profiles without a language give ``und`` and 0.
-    Equal distances go to the language that sorts first.
+    Equal distances go to the language that sorts first. ``with_document`` adds the whole input row as
+    the struct ``document``, which saves joining it back.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*profiles.languages, UNDETERMINED], pa.string())
@@ -147,9 +148,10 @@ def identify_language(docs: DataFrame, profiles: Profiles, id_column: str = "doc
                 best[rows] = np.where(known[rows], near, best[rows])
                 worst = np.maximum(ranked, 1) * length
                 score[rows] = np.where(known[rows], 1 - apart.min(axis=1) / worst, 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), names.take(pa.array(best)), pa.array(score)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), names.take(pa.array(best)), pa.array(score), *batch.columns[3:]],
+                ["doc_id", "lang_pred", "score", *batch.schema.names[3:]])
 
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
-                         has_letter(F.col(text_column)).alias("known"))
-    return source.mapInArrow(run, "doc_id long, lang_pred string, score double")
+                         has_letter(F.col(text_column)).alias("known"), *ta.whole_row(docs, with_document))
+    return source.mapInArrow(run, ta.schema_with("doc_id long, lang_pred string, score double", source, with_document))

@@ -15,6 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 18
 
@@ -160,3 +163,14 @@ def joined_by_spaces(data: np.ndarray, words: Words) -> tuple[bytes, np.ndarray,
 def as_long(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit values as Spark's signed longs, bit for bit."""
     return pa.array(np.ascontiguousarray(values).view(np.int64))
+
+
+def whole_row(docs: DataFrame, wanted: bool = True) -> list[Column]:
+    """The column ``document``, a struct of all columns of ``docs``, if it is wanted."""
+    return [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")] if wanted else []
+
+
+def schema_with(ddl: str, source: DataFrame, wanted: bool = True) -> StructType:
+    """The schema ``ddl``, with the column ``document`` of ``source`` if it is wanted."""
+    schema = StructType.fromDDL(ddl)
+    return schema.add(source.schema["document"]) if wanted else schema
