@@ -159,5 +159,6 @@ def find_benchmark_overlap(docs: DataFrame, items: DataFrame, span_words: int =
                     [batch.column(0), pa.array(np.concatenate(n_words).astype(np.int64)), pa.array(n_hit, pa.int64()),
                      pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
 
-    return texts.join(hits, "doc_id", "left").select("doc_id", "text", "hits").mapInArrow(
+    # Hits grow with the corpus, so they are never broadcast, however few a small corpus has.
+    return texts.join(hits.hint("merge"), "doc_id", "left").select("doc_id", "text", "hits").mapInArrow(
         run, "doc_id long, n_words long, n_hit long, items array<string>")
