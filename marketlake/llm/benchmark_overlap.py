@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import text_arrays as ta
-from marketlake.llm.tables import write_once
+from marketlake.llm.tables import joinable_id, plain_id, write_once
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -118,20 +118,21 @@ def _extended(own: np.ndarray, hits: list[dict]) -> tuple[np.ndarray, set[str]]:
 
 def find_benchmark_overlap(docs: DataFrame, items: DataFrame, span_words: int = SPAN_WORDS, id_column: str = "doc_id",
                            text_column: str = "text", item_id_column: str = "item_id",
-                           item_text_column: str = "text") -> DataFrame:
+                           item_text_column: str = "text", with_document: bool = False) -> DataFrame:
     """Per document (doc_id, n_words, n_hit, items): its words, those in a shared span, and the items found.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case. A shared span
     is ``span_words`` consecutive words of an item, or all words of a shorter item. ``items``
     are the distinct ids as text, sorted. Null or wordless texts and items have no spans; an
     empty table on either side gives no hits. Spark joins on the fingerprints alone and broadcasts
-    them only where the stored table is known to be small.
+    them only where the stored table is known to be small. ``with_document`` adds the whole input row
+    as the struct ``document``.
     """
     benchmark = write_once(_item_fingerprints(items.select(
         F.col(item_id_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("item is not null"),
         span_words), "benchmark-fingerprints")
     sizes = sorted(r.size for r in benchmark.select(F.col("size")).distinct().collect())
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = docs.select(joinable_id(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     known = write_once(benchmark.select("fp").distinct(), "benchmark-keys")
     met = _document_fingerprints(texts, sizes, span_words).join(known, "fp", "left_semi").join(benchmark, "fp")
     hits = write_once(met.groupBy("doc_id").agg(
@@ -157,8 +158,12 @@ def find_benchmark_overlap(docs: DataFrame, items: DataFrame, span_words: int =
             if n_words:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.concatenate(n_words).astype(np.int64)), pa.array(n_hit, pa.int64()),
-                     pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
+                     pa.array(found, pa.list_(pa.string())), *batch.columns[3:]],
+                    ["doc_id", "n_words", "n_hit", "items", *batch.schema.names[3:]])
 
     # Hits grow with the corpus, so they are never broadcast, however few a small corpus has.
-    return texts.join(hits.hint("merge"), "doc_id", "left").select("doc_id", "text", "hits").mapInArrow(
-        run, "doc_id long, n_words long, n_hit long, items array<string>")
+    rows = docs.select(joinable_id(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+                       *ta.whole_row(docs, with_document))
+    joined = rows.join(hits.hint("merge"), "doc_id", "left").select(
+        plain_id("doc_id"), "text", "hits", *rows.columns[2:])
+    return joined.mapInArrow(run, ta.schema_with("doc_id long, n_words long, n_hit long, items array<string>", rows, with_document))

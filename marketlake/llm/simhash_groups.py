@@ -117,7 +117,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """(doc_id, fingerprint, component_id) of every row; component_id is the smallest id of its group.
 
     Equal fingerprints are reduced to one before links are sought, so thousands of copies cost
-    as much as one text. Repeated ids keep their rows. An empty table gives an empty table.
+    as much as one text. Repeated ids keep their rows; rows without an id belong to groups but don't name them. An empty table gives an empty table.
     """
     prints = write_once(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import run_folder
 
@@ -17,3 +18,15 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_NO_ID = -(1 << 63)
+
+
+def joinable_id(column: str) -> Column:
+    """An id as a long that also joins where it is null; ``plain_id`` turns it back."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(_NO_ID))
+
+
+def plain_id(column: str) -> Column:
+    return F.nullif(F.col(column), F.lit(_NO_ID)).alias(column)

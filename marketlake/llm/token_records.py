@@ -157,7 +157,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     """Encode every whole text, write record files and their index under ``folder``; returns the index.
 
     ``end_id`` closes every sequence; a null or empty text is that id alone. Rows with equal ids
-    keep a record each. Special tokens' strings in a text are ordinary text. Spark's own writer
+    keep a record each; rows without an id have none. Special tokens' strings in a text are ordinary text. Spark's own writer
     commits the files, so retried tasks leave no partial or double records. The index is made
     by reading the files back and checking every record. An empty table gives an empty index.
     """
