@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import text_arrays as ta
-from marketlake.llm.tables import write_once
+from marketlake.llm.tables import joinable_id, plain_id, write_once
 
 WINDOW_WORDS = 35
 RUN_WORDS = 8
@@ -106,8 +106,8 @@ def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _segments(words: ta.Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all segments: key, number of windows, whether the key occurs again inside; and segments per text."""
+def _segments(words: ta.Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Of all segments: key, first word, number of windows, whether the key occurs again inside; and segments per text."""
     inside = ta.starts_in_text(words, size)
     run = min(RUN_WORDS, size)
     width = size - run + 1
@@ -123,7 +123,7 @@ def _segments(words: ta.Words, hashes: np.ndarray, size: int) -> tuple[np.ndarra
     across = np.arange(width)
     earliest = start[first] + (grams[start[first][:, None] + across] == key[:, None]).argmax(axis=1)
     latest = start[last] + width - 1 - (grams[start[last][:, None] + across[::-1]] == key[:, None]).argmax(axis=1)
-    return key, last - first + 1, earliest != latest, np.bincount(text[first], minlength=len(words.of_text) - 1)
+    return key, start[first] - words.of_text[text[first]], last - first + 1, earliest != latest, np.bincount(text[first], minlength=len(words.of_text) - 1)
 
 
 def _documents_keyed(docs: DataFrame, size: int) -> DataFrame:
@@ -133,7 +133,7 @@ def _documents_keyed(docs: DataFrame, size: int) -> DataFrame:
             for texts in ta.text_chunks(batch, "text"):
                 words = ta.find_words(texts.data, texts.offsets, ta.NOT_SPACE)
                 joined, begin, end = ta.joined_by_spaces(texts.data, words)
-                keys, windows, again, per_text = _segments(words, ta.hash_words(texts.data, words), size)
+                keys, firsts, windows, again, per_text = _segments(words, ta.hash_words(texts.data, words), size)
                 edges = pa.array(np.concatenate(([0], np.cumsum(per_text))).astype(np.int32))
                 checks = [hashlib.sha256(joined[begin[a]:end[b - 1]] if b > a else b"").hexdigest()
                           for a, b in zip(words.of_text[:-1], words.of_text[1:])]
@@ -141,13 +141,14 @@ def _documents_keyed(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], batch.column(1)[rows], pa.array(np.diff(words.of_text).astype(np.int64)),
                      pa.array(checks), pa.ListArray.from_arrays(edges, ta.as_long(keys)),
+                     pa.ListArray.from_arrays(edges, pa.array(firsts.astype(np.int32))),
                      pa.ListArray.from_arrays(edges, pa.array(windows.astype(np.int32))),
                      pa.ListArray.from_arrays(edges, pa.array(again))],
-                    ["doc_id", "version", "n_words", "checksum", "keys", "windows", "again"])
+                    ["doc_id", "version", "n_words", "checksum", "keys", "firsts", "windows", "again"])
 
     return docs.select("doc_id", "version", "text").mapInArrow(
-        run, "doc_id long, version long, n_words long, checksum string, keys array<long>, windows array<int>, "
-             "again array<boolean>")
+        run, "doc_id long, version long, n_words long, checksum string, keys array<long>, firsts array<int>, "
+             "windows array<int>, again array<boolean>")
 
 
 def _segment_texts(candidates: DataFrame, size: int) -> DataFrame:
@@ -277,19 +278,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     instead of one automaton, so that no task has to hold it.
     """
     size = window_words
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn(
+    texts = docs.select(joinable_id(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn(
         "version", F.xxhash64("text"))
     keyed = write_once(_documents_keyed(texts, size), "passage-keys")
     document = ["doc_id", "version"]
-    numbered = F.posexplode(F.arrays_zip("keys", "windows")).alias("number", "s")
     repeated = (keyed.select(F.explode(F.arrays_zip("keys", "again")).alias("s"))
                 .groupBy(F.col("s.keys").alias("key")).agg(F.sum(F.when(F.col("s.again"), 2).otherwise(1)).alias("seen"))
                 .where("seen > 1"))
-    before = F.aggregate(F.slice("windows", F.lit(1), F.col("number")), F.lit(0), lambda a, b: a + b)
-    candidates = (keyed.select(*document, "windows", numbered)
-                  .select(*document, F.col("s.keys").alias("key"), F.col("s.windows").alias("n"), before.alias("first"))
+    candidates = (keyed.select(*document, F.explode(F.arrays_zip("keys", "firsts", "windows")).alias("s"))
+                  .select(*document, F.col("s.keys").alias("key"), F.col("s.firsts").alias("first"), F.col("s.windows").alias("windows"))
                   .join(repeated.hint("merge"), "key").groupBy(*document)
-                  .agg(F.collect_set(F.struct("first", F.col("n").alias("windows"), "key", "seen")).alias("segments")))
+                  .agg(F.collect_set(F.struct("first", "windows", "key", "seen")).alias("segments")))
     with_text = write_once(texts.join(candidates.hint("merge"), document), "passage-candidates")
     segments = write_once(_segment_texts(with_text, size), "passage-segments")
     distinct = segments.groupBy("key", "seen", "digest").agg(F.count("*").alias("times"), F.first("segment").alias("segment"))
@@ -300,5 +299,5 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
               .groupBy(*document).agg(F.flatten(F.collect_set("starts")).alias("starts")))
     removed = _without_repeats(with_text.select(*document, "text").dropDuplicates(document).join(places.hint("merge"), document), size)
     return keyed.join(removed.hint("merge"), document, "left").select(
-        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept",
+        plain_id("doc_id"), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept",
         F.coalesce(F.sha2(F.col("kept").cast("binary"), 256), "checksum").alias("kept_sha256"))
