@@ -84,7 +84,7 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def labelled_examples(carriers: list[str], n: int = TRAINING_WINDOWS, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """``n`` labelled windows: invented spans in many written forms, set into pieces of real text.
+    """``n`` labelled windows: invented spans in many written forms, set into pieces of real text or, for a third, made-up words.
 
     A quarter holds other strings with digits instead (keys, dates, amounts), labelled as no span.
     """
@@ -110,7 +110,8 @@ def labelled_examples(carriers: list[str], n: int = TRAINING_WINDOWS, seed: int
     for row in range(n):
         kind = rng.integers(-1, len(KINDS)) if row % 4 else -1
         span = other() if kind < 0 else make[KINDS[kind]]()
-        carrier = (pick(*carriers) if carriers else letters(5, 30)).ljust(2 * WINDOW)
+        words = " ".join(letters(2, 9) + pick("", "", "", ",", ".") for _ in range(30))
+        carrier = (pick(*carriers) if carriers and row % 3 else words).ljust(2 * WINDOW)
         cut = int(rng.integers(0, len(carrier) - WINDOW + 1))
         place = int(rng.integers(0, WINDOW))
         text = carrier[cut:cut + place] + pick(" ", " ", ": ", "\n") + span + pick(" ", " ", ", ", ".\n") + carrier[cut + place:]
@@ -132,7 +133,7 @@ def learn_tagger(docs: DataFrame, text_column: str = "text", windows: int = TRAI
     """Train on ``windows`` labelled windows set into the openings of at most ``carriers`` texts.
 
     The carriers only lend the languages of the corpus; which texts they are depends on the
-    texts alone, so a rerun learns the same tagger. An empty table gives plain letters instead.
+    texts alone, so a rerun learns the same tagger. An empty table gives made-up words instead.
     """
     opening = F.substring(F.col(text_column), 1, 4 * WINDOW)
     chosen = docs.select(opening.alias("opening")).where(~F.col("opening").rlike("[0-9@]") & (F.length("opening") > WINDOW))
