@@ -42,10 +42,6 @@ class DatasetSpec:
                 return k
         return None
 
-    def with_key(self, *extra: str) -> "DatasetSpec":
-        return DatasetSpec(self.name, self.schema, self.key + tuple(extra), self.year_column,
-                           self.start_year, self.order)
-
 
 _TYPES = {
     "SMALLINT": T.ShortType(), "INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
@@ -107,7 +103,7 @@ FUNDAMENTALS_QUARTERLY = DatasetSpec(
     "equities.fundamentals_quarterly",
     _schema("gvkey STRING, datadate DATE, fyearq SMALLINT, fqtr SMALLINT, indfmt STRING, "
             + ", ".join(f"{m} {_D}" for m in _FUNDQ_MEASURES)),
-    ("gvkey", "datadate", "indfmt"),
+    ("gvkey", "datadate", "indfmt"), order=("row_seq",),
 )
 
 INDEX_SPELLS = DatasetSpec(
@@ -136,7 +132,7 @@ TREASURIES = DatasetSpec(
     "fixed_income.treasuries",
     _schema("kycrspid STRING, caldt DATE, tdyld DOUBLE, tdprc DOUBLE, tdduratn DOUBLE, "
             "tdaccint DOUBLE, tdbid DOUBLE, tdask DOUBLE, tdmat DATE, tdnomprc DOUBLE"),
-    ("kycrspid", "caldt"), year_column="caldt", start_year=1961,
+    ("kycrspid", "caldt"), year_column="caldt", start_year=1961, order=("row_seq",),
 )
 
 OPTION_QUOTES = DatasetSpec(
@@ -161,13 +157,6 @@ SERIES_VINTAGES = DatasetSpec(
     ("series_code", "date", "realtime_start"), order=("fetched_at",),
 )
 
-RUN_LOG = DatasetSpec(
-    "ingest.run_log",
-    _schema("entry_id BIGINT, run_id STRING, timestamp TIMESTAMP, dataset STRING, ticker STRING, "
-            "status STRING, row_count BIGINT, error_message STRING, schema_version STRING"),
-    ("entry_id",),
-)
-
 # Raw table name of each dataset as it lands from the source pulls.
 RAW_TABLES: dict[str, DatasetSpec] = {
     "stock_daily": STOCK_DAILY,
@@ -179,6 +168,8 @@ RAW_TABLES: dict[str, DatasetSpec] = {
     "bond_issues": BOND_ISSUES,
     "bond_trades": BOND_TRADES,
     "option_quotes": OPTION_QUOTES,
+    "fundamentals_quarterly": FUNDAMENTALS_QUARTERLY,
+    "treasury_quotes": TREASURIES,
 }
 
 # Layout of the landed API pages, one row per page, all observation fields as sent.

@@ -62,8 +62,11 @@ def guarded_cast(c: Column, source: T.DataType, target: T.DataType, name: str) -
     if isinstance(target, _FLOATS):
         if isinstance(source, (T.StringType,) + _INTEGRAL) or isinstance(source, (_FLOATS, T.DecimalType)):
             out = c.try_cast(target)
+            exact = out.isNotNull()
+            if isinstance(source, _INTEGRAL):  # beyond 2**53 not every integer has a double
+                exact = exact & (out < F.lit(2.0**63)) & (out.cast("bigint") == c)
             return F.when(c.isNull(), F.lit(None).cast(target)) \
-                .when(out.isNotNull(), nan_to_null(out)).otherwise(_fail(name, target, c).cast(target))
+                .when(exact, nan_to_null(out)).otherwise(_fail(name, target, c).cast(target))
     if isinstance(target, T.DateType):
         if isinstance(source, (T.TimestampType, T.TimestampNTZType)):
             out = c.cast(target)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A decimal number as the series API writes it: optional sign, digits with at most one point,
 # optional exponent; no blanks, thousands separators or words such as NaN.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date written YYYY-MM-DD.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # The API's marker for a missing value.
 MISSING_MARKER = "."

@@ -19,7 +19,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PERIODS_PER_YEAR = 2
 DAYS_PER_YEAR = 365.25
-MAX_PERIODS = 400  # 200 years of semi-annual coupons
 
 
 def clean_price(y: np.ndarray, coupon: np.ndarray, years: np.ndarray) -> np.ndarray:
@@ -29,7 +28,8 @@ def clean_price(y: np.ndarray, coupon: np.ndarray, years: np.ndarray) -> np.ndar
     The next coupon falls ``f`` periods away, ``0 < f <= 1``, and ``n`` coupons remain. With the
     per-period discount factor ``v``, the coupons are worth ``c * v**f * (1 - v**n) / (1 - v)``
     (or ``c * n * v**f`` at zero yield), the principal ``100 * v**(f + n - 1)``; accrued interest,
-    the part of the current coupon already earned, is ``(1 - f) * c``.
+    the part of the current coupon already earned, is ``(1 - f) * c``. In the last coupon period
+    the market discounts by simple interest instead.
     """
     m = PERIODS_PER_YEAR
     t = years * m
@@ -41,37 +41,40 @@ def clean_price(y: np.ndarray, coupon: np.ndarray, years: np.ndarray) -> np.ndar
     annuity = np.where(flat, n, (1.0 - v ** n) / np.where(flat, 1.0, 1.0 - v))
     coupons = c * v ** f * annuity
     principal = 100.0 * v ** (f + n - 1)
-    return coupons + principal - c * (1 - f)
+    last = (100.0 + c) / (1 + f * y / m)
+    return np.where(t <= 1, last, coupons + principal) - c * (1 - f)
 
 
-def solve_yield(price: np.ndarray, coupon: np.ndarray, years: np.ndarray, iters: int = 80) -> np.ndarray:
-    """Annual yield in percent whose clean price equals ``price``; NaN where no yield in
-    (-99%, 1000%) fits or the inputs are unusable."""
-    ok = np.isfinite(price) & np.isfinite(coupon) & np.isfinite(years) & (price > 0) & (years > 0) \
-        & (coupon >= 0) & (years * PERIODS_PER_YEAR <= MAX_PERIODS)
+def last_period_yield(price: np.ndarray, coupon: np.ndarray, years: np.ndarray) -> np.ndarray:
+    """Annual yield (fraction) in the last coupon period, where the market uses simple interest."""
+    m = PERIODS_PER_YEAR
+    rest, c = years * m, coupon / m
+    return m / rest * ((100.0 + c) / (price + (1 - rest) * c) - 1)
+
+
+def solve_yield(price: np.ndarray, coupon: np.ndarray, years: np.ndarray, iters: int = 100) -> np.ndarray:
+    """Annual yield in percent whose clean price equals ``price``; NaN where the inputs are unusable.
+
+    The price falls as the yield rises, so any positive price has one yield. The search starts
+    between -m and m (m payments a year) and doubles the upper end until it holds the solution.
+    """
     out = np.full(price.shape, np.nan)
-    if not ok.any():
-        return out
-    p, c, t = price[ok], coupon[ok], years[ok]
-    lo = np.full(p.shape, -0.99)
-    hi = np.full(p.shape, 10.0)
-    f_lo = clean_price(lo, c, t) - p
-    f_hi = clean_price(hi, c, t) - p
-    bracket = (f_lo >= 0) & (f_hi <= 0)
-    with np.errstate(over="ignore", invalid="ignore"):
-        return _bisect(out, ok, p, c, t, lo, hi, bracket, iters)
-
-
-def _bisect(out, ok, p, c, t, lo, hi, bracket, iters):
-    for _ in range(iters):
-        mid = (lo + hi) / 2
-        f_mid = clean_price(mid, c, t) - p
-        above = f_mid > 0
-        lo = np.where(above, mid, lo)
-        hi = np.where(above, hi, mid)
-    y = np.where(bracket, (lo + hi) / 2 * 100.0, np.nan)
-    out[ok] = y
-    return out
+    ok = np.isfinite(price) & np.isfinite(coupon) & np.isfinite(years) & (price > 0) & (years > 0) & (coupon >= 0)
+    last = ok & (years * PERIODS_PER_YEAR <= 1)
+    out[last] = last_period_yield(price[last], coupon[last], years[last])
+    rest = ok & ~last
+    p, c, t = price[rest], coupon[rest], years[rest]
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        lo, hi = np.full(p.shape, -float(PERIODS_PER_YEAR)), np.full(p.shape, float(PERIODS_PER_YEAR))
+        while (low := clean_price(hi, c, t) > p).any():
+            hi = np.where(low, hi * 2, hi)
+        for _ in range(iters):
+            mid = (lo + hi) / 2
+            # near the lower end a long bond's price overflows, which also means "above"
+            above = ~(clean_price(mid, c, t) <= p)
+            lo, hi = np.where(above, mid, lo), np.where(above, hi, mid)
+    out[rest] = (lo + hi) / 2
+    return out * 100.0
 
 
 @F.pandas_udf(T.DoubleType())

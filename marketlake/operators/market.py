@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import strip_delisted_suffix
-from marketlake.session import broadcast_if_small
 
 
 def decode_prices(daily: DataFrame) -> DataFrame:
@@ -43,31 +42,16 @@ def combine_returns(ret, dlret):
             .otherwise(F.coalesce(ret, dlret)))
 
 
-def delisting_adjusted_returns(daily: DataFrame, delistings: DataFrame, carry: tuple[str, ...] = (),
-                               broadcast_rows: int = 2_000_000) -> DataFrame:
+def delisting_adjusted_returns(daily: DataFrame, delistings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per security-day in the daily table or the delisting table, with ``ret_adj``.
 
-    Both inputs hold one row per key. When the delisting table is small (checked), the daily
-    table is never shuffled: it is joined to the broadcast delistings, and the delistings that
-    matched no daily row are found with a second broadcast join over the daily keys only.
-    Otherwise one full outer join on (permno, date) does the work. ``carry`` names daily
-    columns to keep alongside (NULL on delisting-only rows).
+    Both inputs hold one row per key. The merge of the daily table has already dealt its rows out
+    by (permno, date), and the full outer join on that key uses the same partitioning. ``carry``
+    names daily columns to keep alongside (NULL on delisting-only rows).
     """
     d = delistings.select("permno", F.col("dlstdt").alias("date"), "dlret")
-    m = daily.select("permno", "date", "ret", *carry)
-    small = broadcast_if_small(d, broadcast_rows)
-    if small is not d:
-        on_daily = m.join(small, ["permno", "date"], "left").withColumn("from_delisting", F.lit(False))
-        matched = m.select("permno", "date").join(small.select("permno", "date"), ["permno", "date"], "left_semi")
-        # matched keys are a subset of the checked delisting keys, so they are small as well
-        only_delisting = (d.join(F.broadcast(matched), ["permno", "date"], "left_anti")
-                          .select("permno", "date", F.lit(None).cast("double").alias("ret"), "dlret",
-                                  F.lit(True).alias("from_delisting"),
-                                  *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in carry]))
-        both = on_daily.unionByName(only_delisting)
-    else:
-        both = (m.withColumn("_m", F.lit(True)).join(d, ["permno", "date"], "full")
-                .withColumn("from_delisting", F.col("_m").isNull()).drop("_m"))
+    m = daily.select("permno", "date", "ret", *carry, F.lit(True).alias("_m"))
+    both = m.join(d, ["permno", "date"], "full").withColumn("from_delisting", F.col("_m").isNull())
     return both.select("permno", "date", "ret", "dlret",
                        combine_returns(F.col("ret"), F.col("dlret")).alias("ret_adj"), "from_delisting", *carry)
 

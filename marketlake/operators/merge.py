@@ -61,21 +61,6 @@ def merge_new_wins(stored: DataFrame, batch: DataFrame, key: Sequence[str],
     return last_per_key(tagged, key, ("_batch", *order)).drop("_batch", *order)
 
 
-def key_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    """Null-safe equality on every key column, for joins on primary keys."""
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def pending_work(wanted: DataFrame, stored: DataFrame, key: Sequence[str], force: bool = False) -> DataFrame:
-    """Rows of ``wanted`` whose key is not stored yet; everything when ``force`` is set."""
-    if force:
-        return wanted
-    return wanted.join(stored.select(*key).distinct(), list(key), "left_anti")
-
-
 def preview_upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Dry run of merging ``batch`` into ``stored`` (both one row per key): how many keys would
     be inserted, updated (some value differs, NULL equal to NULL), unchanged, or retained.

@@ -29,21 +29,10 @@ def lagged_weight(adjusted: DataFrame) -> DataFrame:
     ``adjusted`` carries ``prc`` and ``shrout`` from the daily rows. Delisting-only rows take
     the weight of the last daily row before them; wrapping the weight in a struct lets a NULL
     weight of the latest daily row stay NULL instead of reaching back to an earlier row.
-
-    The lookup runs within (security, year) groups; a row with no earlier daily row in its year
-    takes the last one of the latest earlier year, from a table of one row per security-year.
     """
-    has_daily = ~F.col("from_delisting")
-    wrapped = F.when(has_daily, F.struct((F.abs("prc") * F.col("shrout")).alias("w")))
-    x = adjusted.withColumn("_y", F.year("date")).withColumn("_wrapped", wrapped)
-    in_year = Window.partitionBy("permno", "_y").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_prev_in", F.last("_wrapped", ignorenulls=True).over(in_year))
-    per_year = x.groupBy("permno", "_y").agg(F.max_by("_wrapped", F.when(has_daily, F.col("date"))).alias("_last"))
-    earlier = Window.partitionBy("permno").orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)
-    per_year = per_year.select("permno", "_y", F.last("_last", ignorenulls=True).over(earlier).alias("_prev_year"))
-    out = x.join(per_year, ["permno", "_y"])
-    return (out.withColumn("weight", F.coalesce("_prev_in", "_prev_year")["w"])
-            .drop("_y", "_wrapped", "_prev_in", "_prev_year"))
+    wrapped = F.when(~F.col("from_delisting"), F.struct((F.abs("prc") * F.col("shrout")).alias("w")))
+    before = Window.partitionBy("permno").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return adjusted.withColumn("weight", F.last(wrapped, ignorenulls=True).over(before)["w"])
 
 
 def index_returns(constituents: DataFrame) -> DataFrame:
@@ -59,57 +48,15 @@ def index_returns(constituents: DataFrame) -> DataFrame:
             .where(F.col("n_members") > 0))
 
 
-def chunked_for_window(daily: DataFrame, window: int) -> DataFrame:
-    """Rows of ``daily`` (one per permno and date) split into chunks of a security's history
-    (a few calendar years each) for a trailing window of ``window`` rows: each chunk gets its
-    own rows (``_own`` true) and copies of the ``window - 1`` rows before it (``_own`` false),
-    ordered by ``_pos``, the row's place in its security's history.
-
-    A chunk holds at most 366 own rows per year it spans, since a security has one row per day,
-    so no task holds a whole history however long. Positions are rank within (security, year) plus the row count
-    of earlier years, from a per-year table of a few rows per security; the same table tells
-    each row which later chunks start within ``window - 1`` rows of it, and the row is copied
-    to them in the same pass.
-    """
-    # enough years per chunk that the halo adds about a quarter to a chunk of ~250 trading days a
-    # year; the number only trades halo size against chunk size and never changes the result
-    years = max(1, -(-4 * window // 250))
-    d = daily.withColumn("_chunk", F.floor(F.year("date") / years).cast("int"))
-    d = d.withColumn("_i", F.row_number().over(Window.partitionBy("permno", "_chunk").orderBy("date")) - 1)
-    per_year = d.groupBy("permno", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    by_year = Window.partitionBy("permno").orderBy("_chunk")
-    starts = per_year.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(by_year.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    later = F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_start").alias("s"))) \
-        .over(by_year.rowsBetween(1, window - 1))
-    starts = starts.select("permno", "_chunk", "_start", later.alias("_later"))
-    pos = F.col("_start") + F.col("_i")
-    own = F.array(F.struct(F.col("_chunk").alias("c"), F.lit(True).alias("own")))
-    halo = F.transform(F.filter("_later", lambda t: t["s"] - (window - 1) <= pos),
-                       lambda t: F.struct(t["c"].alias("c"), F.lit(False).alias("own")))
-    x = d.join(starts, ["permno", "_chunk"]).withColumn("_pos", pos)
-    x = x.withColumn("_to", F.explode(F.concat(own, halo)))
-    return (x.withColumn("_chunk", F.col("_to.c")).withColumn("_own", F.col("_to.own"))
-            .drop("_to", "_i", "_start", "_later"))
-
-
-def _trailing(window: int):
-    return Window.partitionBy("permno", "_chunk").orderBy("_pos").rowsBetween(-(window - 1), 0)
-
-
 def rolling_volatility(daily: DataFrame, window: int = 21, min_obs: int = 15) -> DataFrame:
     """Sample standard deviation of ``ret`` over each row and its ``window - 1`` predecessors.
 
-    ``daily`` holds one row per (permno, date). Windows run per (security, year) chunk with a
-    halo of preceding rows, so no task holds a whole security's history.
+    ``daily`` holds one row per (permno, date).
     """
-    x = chunked_for_window(daily.select("permno", "date", "ret"), window)
-    w = _trailing(window)
+    w = Window.partitionBy("permno").orderBy("date").rowsBetween(-(window - 1), 0)
     n = F.count("ret").over(w)
-    sd = F.stddev_samp("ret").over(w)
-    out = x.select("permno", "date", "_own", n.cast("int").alias("n_obs"),
-                   F.when(n >= min_obs, sd).alias(f"vol_{window}d"))
-    return out.where("_own").drop("_own")
+    return daily.select("permno", "date", n.cast("int").alias("n_obs"),
+                        F.when(n >= min_obs, F.stddev_samp("ret").over(w)).alias(f"vol_{window}d"))
 
 
 def rolling_beta(daily: DataFrame, market: DataFrame, window: int = 252, min_pairs: int = 100) -> DataFrame:
@@ -117,28 +64,37 @@ def rolling_beta(daily: DataFrame, market: DataFrame, window: int = 252, min_pai
     ``window - 1`` predecessors: sample covariance over sample variance of the market, using
     days where both returns exist; NULL below ``min_pairs`` pairs or with zero variance.
 
-    ``market`` holds one row per date, bounded by the calendar, so it is broadcast after a
-    size check and the daily table is not shuffled for that join. Windows run per (security,
-    year) chunk with a halo of the preceding rows.
+    Each window's sums are the difference of two running sums, so a row costs the same however
+    long the window. Rounding could hide a constant market, so that case is decided exactly:
+    days with both returns are numbered by runs of equal market returns, and a window whose
+    first and last such day are in one run has no variance.
     """
-    mk = broadcast_if_small(market.select("date", "ew_ret"))
-    x = daily.select("permno", "date", "ret").join(mk, "date", "left")
-    x = chunked_for_window(x, window)
+    x = daily.select("permno", "date", "ret").join(market.select("date", "ew_ret"), "date", "left")
     both = F.col("ret").isNotNull() & F.col("ew_ret").isNotNull()
-    w = _trailing(window)
-    n = F.count(F.when(both, 1)).over(w)
-    cov = F.covar_samp(F.when(both, F.col("ret")), F.when(both, F.col("ew_ret"))).over(w)
-    var = F.var_samp(F.when(both, F.col("ew_ret"))).over(w)
-    out = x.select("permno", "date", "_own", n.cast("int").alias("n_pairs"),
-                   F.when((n >= min_pairs) & (var != 0), cov / var).alias("beta"))
-    return out.where("_own").drop("_own")
+    along = Window.partitionBy("permno").orderBy("date")
+    until_now = along.rowsBetween(Window.unboundedPreceding, 0)
+    x = x.select("permno", "date", F.when(both, F.col("ret")).alias("r"), F.when(both, F.col("ew_ret")).alias("m"))
+    x = x.withColumn("before", F.last("m", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1)))
+    changed = F.when(F.col("m").isNotNull() & ~F.col("m").eqNullSafe(F.col("before")), 1).otherwise(0)
+    terms = {"n": F.when(F.col("m").isNotNull(), 1).otherwise(0), "sr": F.coalesce("r", F.lit(0.0)), "sm": F.coalesce("m", F.lit(0.0)),
+             "srm": F.coalesce(F.col("r") * F.col("m"), F.lit(0.0)), "smm": F.coalesce(F.col("m") * F.col("m"), F.lit(0.0))}
+    x = x.select("permno", "date", "m", F.sum(changed).over(until_now).alias("run"),
+                 *[F.sum(t).over(until_now).alias(k) for k, t in terms.items()])
+    inside = along.rowsBetween(-(window - 1), 0)
+    run = F.when(F.col("m").isNotNull(), F.col("run"))
+    x = x.select("permno", "date", *[(F.col(k) - F.coalesce(F.lag(k, window).over(along), F.lit(0))).alias(k) for k in terms],
+                 (F.min(run).over(inside) == F.max(run).over(inside)).alias("constant"))
+    n = F.nullif(F.col("n"), F.lit(0))
+    beta = F.try_divide(F.col("srm") - F.col("sr") * F.col("sm") / n, F.col("smm") - F.col("sm") * F.col("sm") / n)
+    return x.select("permno", "date", F.col("n").cast("int").alias("n_pairs"), F.when((n >= min_pairs) & ~F.col("constant"), beta).alias("beta"))
 
 
 def size_deciles(daily: DataFrame) -> DataFrame:
     """Market-capitalisation decile of each security at each month end, from its last row in
     the month; securities without a capitalisation that month are left out.
 
-    Ranking is per month, a group bounded by the number of securities listed that month.
+    Securities are ranked within ranges of capitalisation, an eighth of a doubling each, and the
+    numbers in all lower ranges of the month are added, so no task sorts a whole month.
     """
     month = month_start(F.col("date"))
     last_in_month = Window.partitionBy("permno", "_month").orderBy(F.col("date").desc())
@@ -147,11 +103,15 @@ def size_deciles(daily: DataFrame) -> DataFrame:
             .select(F.col("_month").alias("month"), "permno",
                     (F.abs("prc") * F.col("shrout") * 1000).alias("market_cap"))
             .where(F.col("market_cap").isNotNull()))
+    last = last.withColumn("_range", F.coalesce(F.floor(8 * F.log2("market_cap")), F.lit(-(1 << 40))))
+    ranges = last.groupBy("month", "_range").agg(F.count(F.lit(1)).alias("_own"))
     by_month = Window.partitionBy("month")
-    rank = F.row_number().over(by_month.orderBy("market_cap", "permno"))
-    n = F.count(F.lit(1)).over(by_month)
-    return last.select("month", "permno", "market_cap",
-                       (F.floor(10 * (rank - 1) / n) + 1).cast("int").alias("decile"))
+    lower = F.sum("_own").over(by_month.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_own")
+    ranges = ranges.select("month", "_range", lower.alias("_lower"), F.sum("_own").over(by_month).alias("_n"))
+    in_range = F.row_number().over(Window.partitionBy("month", "_range").orderBy("market_cap", "permno"))
+    ranked = last.withColumn("_rank", in_range - 1).join(ranges, ["month", "_range"])
+    decile = F.floor(10 * (F.col("_lower") + F.col("_rank")) / F.col("_n")) + 1
+    return ranked.select("month", "permno", "market_cap", decile.cast("int").alias("decile"))
 
 
 def calendar_index(dates: DataFrame) -> DataFrame:
@@ -168,18 +128,18 @@ def calendar_index(dates: DataFrame) -> DataFrame:
             .select("date", (F.col("_off") + F.col("_i")).alias("day_no")))
 
 
-def calendar_gaps(daily: DataFrame) -> DataFrame:
+def calendar_gaps(daily: DataFrame, dates: DataFrame) -> DataFrame:
     """Per security, market trading days between its first and last row on which it has none.
 
-    ``daily`` holds one row per (permno, date). The market calendar is the set of all its
-    dates. With each date numbered, the
+    ``daily`` holds one row per (permno, date), and ``dates`` the dates of the market calendar,
+    repeated or not. With each date numbered, the
     calendar days in [first, last] are a difference of two numbers, so the count needs only a
     per-security aggregate and two lookups in the (calendar-sized, checked) date index.
     """
     per_sec = daily.groupBy("permno").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"))
-    idx = broadcast_if_small(calendar_index(daily))
+    idx = broadcast_if_small(calendar_index(dates))
     a = idx.select(F.col("date").alias("first_date"), F.col("day_no").alias("_a"))
     b = idx.select(F.col("date").alias("last_date"), F.col("day_no").alias("_b"))
     return (per_sec.join(a, "first_date", "left").join(b, "last_date", "left")
@@ -195,8 +155,9 @@ def split_factor_check(splits: DataFrame, daily: DataFrame, tolerance: float = 1
     Events are merged into each security's daily rows per (security, year); on a shared date
     the event sorts first, so "before" is strictly earlier and "after" includes the ex-date.
     When the year holds no such row, the nearest earlier or later year's last or first daily
-    row comes from a table of one row per security-year.
+    row comes from a table of one row per security-year. Only securities with a split are read.
     """
+    daily = daily.join(splits.select("permno").distinct(), "permno", "left_semi")
     ev = splits.select("permno", "date", "distcd", "facshr", F.lit(0).alias("_kind"),
                        F.lit(None).cast("double").alias("cfacshr"))
     dd = daily.select("permno", "date", F.lit(None).cast("smallint").alias("distcd"),

@@ -35,7 +35,7 @@ def bond_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     last = F.max(F.struct("trd_exctn_tm", "rptd_pr"))["rptd_pr"]
     return v.groupBy("cusip_id", "trd_exctn_dt").agg(
         F.count(F.lit(1)).alias("n_trades"), par.alias("total_par"),
-        (F.sum(F.col("rptd_pr") * F.col("entrd_vol_qt")) / par).alias("vwap"),
+        F.try_divide(F.sum(F.col("rptd_pr") * F.col("entrd_vol_qt")), par).alias("vwap"),
         last.alias("last_price"))
 
 

@@ -98,3 +98,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY secid, date, exdate
       WHERE cp_flag = 'C' AND impl_volatility IS NOT NULL AND delta IS NOT NULL) x
 WHERE rn = 1
 """
+
+INGEST_TREASURY_QUOTES = """
+SELECT kycrspid, caldt, CASE WHEN NOT isnan(tdyld) THEN tdyld END AS tdyld, tdprc, tdduratn, tdaccint, tdbid, tdask, tdmat,
+       tdnomprc, CAST(year(caldt) AS INTEGER) AS year
+FROM treasury_quotes
+QUALIFY row_number() OVER (PARTITION BY kycrspid, caldt ORDER BY row_seq DESC) = 1
+"""

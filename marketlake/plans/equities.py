@@ -159,7 +159,9 @@ def upsert_preview(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security, market trading days inside its stored date range on which it has no row."""
-    return _calendar_gaps(merged_daily(spark, data_dir).select("permno", "date"))
+    # the merge never removes a date, so the calendar comes from the raw rows without merging them again
+    return _calendar_gaps(merged_daily(spark, data_dir).select("permno", "date"),
+                          raw_table(spark, data_dir, "stock_daily").select("date"))
 
 
 def monthly_security_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -365,3 +365,9 @@ INGEST_DELISTINGS = "WITH " + STORED_DELISTINGS_CTE + "SELECT * FROM stored_deli
 INGEST_SECURITY_NAMES = "WITH " + STORED_NAMES_CTE + "SELECT * FROM stored_names"
 INGEST_INDEX_SPELLS = "WITH " + STORED_SPELLS_CTE + "SELECT * FROM stored_spells"
 INGEST_FUNDAMENTALS_ANNUAL = "WITH " + STORED_FUNDAMENTALS_CTE + "SELECT * FROM stored_funda"
+
+INGEST_FUNDAMENTALS_QUARTERLY = """
+SELECT gvkey, datadate, fyearq, fqtr, indfmt, saleq, cogsq, xsgaq, niq, atq, ltq, ceqq, oancfq, capxq, cshoq, prccq
+FROM fundamentals_quarterly
+QUALIFY row_number() OVER (PARTITION BY gvkey, datadate, indfmt ORDER BY row_seq DESC) = 1
+"""

@@ -20,18 +20,22 @@ from marketlake.datasets import (
     DELISTINGS,
     DISTRIBUTIONS,
     FUNDAMENTALS_ANNUAL,
+    FUNDAMENTALS_QUARTERLY,
     INDEX_SPELLS,
     OPTION_QUOTES,
     SECURITY_NAMES,
     SERIES_LATEST,
     SERIES_VINTAGES,
     STOCK_DAILY,
+    TREASURIES,
     DatasetSpec,
 )
+from marketlake.operators.audit import table_coverage
+from marketlake.operators.merge import union_by_name
 from marketlake.plans.common import raw_table
-from marketlake.plans.series import latest_rows, read_catalog, read_pages, vintage_rows
+from marketlake.plans.series import MACRO_PREFIX, latest_rows, read_catalog, read_pages, vintage_rows
 from marketlake.session import run_folder
-from marketlake.sources.parquet import path_exists, scan_or_empty, upsert_table
+from marketlake.sources.parquet import files_identity, path_exists, scan_or_empty, upsert_table
 from marketlake.sources.run_log import append_entries, log_run, new_run_id, read_log
 
 
@@ -43,23 +47,29 @@ def log_path(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/run_log"
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, warehouse: str, spec: DatasetSpec,
-                 dataset: str | None = None) -> DataFrame:
-    """Upsert ``batch`` into the stored table of ``spec`` and log the run.
-
-    Missing declared columns and lossy casts fail the run before the stored table is touched;
-    the failure is logged with its message and raised again.
-    """
-    name = dataset or spec.name
-    path = table_path(warehouse, name)
+def _logged(spark: SparkSession, warehouse: str, dataset: str, work: Callable[[], DataFrame],
+            input_id: str | None = None) -> tuple[DataFrame, int]:
+    """Do ``work``, which writes and returns a stored table, and log the run either way."""
     try:
-        out = upsert_table(spark, batch, path, spec)
+        out = work()
         n = out.count()
     except Exception as exc:
-        log_run(spark, log_path(warehouse), name, "failed", None, error=str(exc))
+        log_run(spark, log_path(warehouse), dataset, "failed", None, error=str(exc), input_id=input_id)
         raise
-    log_run(spark, log_path(warehouse), name, "success", n)
-    return out
+    log_run(spark, log_path(warehouse), dataset, "success", n, input_id=input_id)
+    return out, n
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame | Callable[[], DataFrame], warehouse: str, spec: DatasetSpec,
+                 dataset: str | None = None) -> DataFrame:
+    """Upsert ``batch`` (a frame, or a function that opens it) into the stored table of ``spec`` and log the run.
+
+    An input that can't be opened, missing declared columns and lossy casts fail the run before the
+    stored table is touched; the failure is logged with its message and raised again.
+    """
+    name = dataset or spec.name
+    read = batch if callable(batch) else lambda: batch
+    return _logged(spark, warehouse, name, lambda: upsert_table(spark, read(), table_path(warehouse, name), spec))[0]
 
 
 def _fresh(spark: SparkSession, job: str) -> str:
@@ -69,7 +79,7 @@ def _fresh(spark: SparkSession, job: str) -> str:
 def _job(table: str, spec: DatasetSpec) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
         wh = warehouse or _fresh(spark, f"ingest_{table}")
-        return ingest_batch(spark, raw_table(spark, data_dir, table), wh, spec)
+        return ingest_batch(spark, lambda: raw_table(spark, data_dir, table), wh, spec)
 
     run.__name__ = f"ingest_{table}"
     run.__doc__ = (f"Upsert the raw ``{table}`` table into the stored ``{spec.name}`` dataset "
@@ -86,6 +96,8 @@ ingest_fundamentals_annual = _job("fundamentals_annual", FUNDAMENTALS_ANNUAL)
 ingest_bond_issues = _job("bond_issues", BOND_ISSUES)
 ingest_bond_trades = _job("bond_trades", BOND_TRADES)
 ingest_option_quotes = _job("option_quotes", OPTION_QUOTES)
+ingest_fundamentals_quarterly = _job("fundamentals_quarterly", FUNDAMENTALS_QUARTERLY)
+ingest_treasury_quotes = _job("treasury_quotes", TREASURIES)
 
 
 def _series_entries(spark, written: DataFrame, bad: DataFrame, dataset_of: DataFrame, run_id: str,
@@ -105,26 +117,39 @@ def _series_entries(spark, written: DataFrame, bad: DataFrame, dataset_of: DataF
 
 
 def _ingest_series(spark: SparkSession, warehouse: str, rows: DataFrame, bad: DataFrame, catalog: DataFrame,
-                   spec: DatasetSpec, datasets: list[str], suffix: str) -> DataFrame:
-    """Upsert series rows into one stored table per dataset and log one entry per series."""
+                   spec: DatasetSpec, datasets: list[str], suffix: str,
+                   input_id: str | None = None) -> dict[str, tuple[DataFrame, int] | Exception]:
+    """Upsert series rows into one stored table per dataset, and log each dataset and each series.
+
+    Each dataset is its own table folder, so their upserts are independent and run side by side; the
+    catalog names only a handful. One that fails is returned as its exception and stops no other.
+    """
     rows = rows.persist()
     try:
-        # each dataset is its own table folder, so their upserts are independent Spark jobs
-        # and run side by side; the catalog names only a handful of datasets
-        def one(ds: str) -> DataFrame:
-            return upsert_table(spark, rows.where(F.col("dataset") == ds), table_path(warehouse, ds + suffix), spec)
+        def one(ds: str) -> tuple[DataFrame, int] | Exception:
+            path = table_path(warehouse, ds + suffix)
+            try:
+                return _logged(spark, warehouse, ds + suffix,
+                               lambda: upsert_table(spark, rows.where(F.col("dataset") == ds), path, spec), input_id)
+            except Exception as exc:
+                return exc
 
         with ThreadPoolExecutor(max_workers=min(8, max(1, len(datasets)))) as pool:
-            outs = list(pool.map(one, datasets))
-        dataset_of = catalog.select("series_code", "dataset")
-        append_entries(_series_entries(spark, rows, bad, dataset_of, new_run_id(), suffix), log_path(warehouse),
-                       f"series{suffix or '.latest'}")
+            outcomes = dict(zip(datasets, pool.map(one, datasets)))
+        written = [ds for ds, o in outcomes.items() if not isinstance(o, Exception)]
+        entries = _series_entries(spark, rows.where(F.col("dataset").isin(written)), bad,
+                                  catalog.select("series_code", "dataset"), new_run_id(), suffix)
+        append_entries(entries, log_path(warehouse), f"series{suffix or '.latest'}")
     finally:
         rows.unpersist()
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return result
+    return outcomes
+
+
+def _all_written(outcomes: dict[str, tuple[DataFrame, int] | Exception]) -> DataFrame:
+    for outcome in outcomes.values():
+        if isinstance(outcome, Exception):
+            raise outcome
+    return union_by_name(*[table for table, _ in outcomes.values()])
 
 
 def _datasets(catalog: DataFrame, prefix: str = "") -> list[str]:
@@ -139,7 +164,7 @@ def ingest_series_latest(spark: SparkSession, data_dir: str, warehouse: str | No
     wh = warehouse or _fresh(spark, "ingest_series_latest")
     pages, catalog = read_pages(spark, data_dir), read_catalog(spark, data_dir)
     rows, bad = latest_rows(pages, catalog)
-    return _ingest_series(spark, wh, rows, bad, catalog, SERIES_LATEST, _datasets(catalog), "")
+    return _all_written(_ingest_series(spark, wh, rows, bad, catalog, SERIES_LATEST, _datasets(catalog), ""))
 
 
 def ingest_series_vintages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -147,10 +172,8 @@ def ingest_series_vintages(spark: SparkSession, data_dir: str, warehouse: str |
     wh = warehouse or _fresh(spark, "ingest_series_vintages")
     pages, catalog = read_pages(spark, data_dir), read_catalog(spark, data_dir)
     rows, bad = vintage_rows(pages, catalog)
-    macro = catalog.where(F.col("dataset").startswith("macro."))
-    return _ingest_series(spark, wh, rows.join(macro.select("series_code"), "series_code", "left_semi"),
-                          bad.join(macro.select("series_code"), "series_code", "left_semi"),
-                          macro, SERIES_VINTAGES, _datasets(macro), ".vintages")
+    macro = catalog.where(F.col("dataset").startswith(MACRO_PREFIX))
+    return _all_written(_ingest_series(spark, wh, rows, bad, macro, SERIES_VINTAGES, _datasets(macro), ".vintages"))
 
 
 # dataset name in the run log, raw table and spec of every single-table or year-partitioned job
@@ -167,64 +190,69 @@ CATALOG_JOBS: tuple[tuple[str, str, DatasetSpec], ...] = (
 )
 
 
-def _done(spark: SparkSession, warehouse: str) -> set[str]:
-    """Datasets whose last logged run in this warehouse succeeded."""
+def _done(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """For each dataset whose last ingest in this warehouse succeeded, the identity of its input.
+
+    Entries without an identity record loads of other kinds and don't count.
+    """
     lp = log_path(warehouse)
     if not path_exists(spark, lp):
-        return set()
-    log = read_log(spark, lp).where(F.col("ticker").isNull())
-    last = log.groupBy("dataset").agg(F.max_by("status", "timestamp").alias("status"))
-    return {r[0] for r in last.where(F.col("status") == "success").collect()}
+        return {}
+    log = read_log(spark, lp).where(F.col("ticker").isNull() & F.col("input_id").isNotNull())
+    last = log.groupBy("dataset").agg(F.max_by(F.struct("status", "input_id"), "timestamp").alias("last"))
+    return {r.dataset: r.last.input_id for r in last.collect() if r.last.status == "success"}
 
 
 def ingest_all(spark: SparkSession, data_dir: str, warehouse: str, force: bool = False) -> DataFrame:
     """Run every dataset's ingest job into ``warehouse`` and report the outcome per dataset.
 
-    A failing dataset is logged and does not stop the others. Datasets whose last run here
-    succeeded are not run again unless ``force``, so a rerun after a stop finishes only what
-    was not written. Series datasets are written per catalog dataset (and per macro dataset
-    for revisions), each reported under its own name. Jobs write to separate folders and log
-    folders, so they run side by side.
+    A failing dataset is logged and does not stop the others. A dataset is passed over only if its
+    last run here succeeded on the very files that are there now, so new batches are always taken,
+    and a rerun after a stop finishes what was not written; ``force`` runs all. Series datasets
+    are written per catalog dataset (and per macro dataset for revisions), each reported under its
+    own name. Jobs write to separate folders and log folders, so they run side by side.
     """
-    done = set() if force else _done(spark, warehouse)
+    done = {} if force else _done(spark, warehouse)
+    raw = lambda name: f"{data_dir.rstrip('/')}/{name}.parquet"
+
+    def stored_rows(dataset: str, spec: DatasetSpec) -> int:
+        return scan_or_empty(spark, table_path(warehouse, dataset), spec).count()
 
     def table_job(job: tuple[str, str, DatasetSpec]) -> list[tuple[str, str, int | None]]:
         dataset, table, spec = job
-        if dataset in done:
-            return [(dataset, "success", scan_or_empty(spark, table_path(warehouse, dataset), spec).count())]
         try:
-            n = ingest_batch(spark, raw_table(spark, data_dir, table), warehouse, spec, dataset).count()
-            return [(dataset, "success", n)]
+            input_id = files_identity(spark, raw(table))
+            if done.get(dataset) == input_id:
+                return [(dataset, "success", stored_rows(dataset, spec))]
+        except Exception:
+            input_id = None  # the ingest below fails on the same files and logs why
+        try:
+            work = lambda: upsert_table(spark, raw_table(spark, data_dir, table), table_path(warehouse, dataset), spec)
+            return [(dataset, "success", _logged(spark, warehouse, dataset, work, input_id)[1])]
         except Exception:
             return [(dataset, "failed", None)]
 
     catalog = read_catalog(spark, data_dir)
-    pages = read_pages(spark, data_dir)
 
     def series_job(kind: tuple[str, DatasetSpec, str, str]) -> list[tuple[str, str, int | None]]:
         request_kind, spec, prefix, suffix = kind
         names = _datasets(catalog, prefix)
-        succeeded = {n + suffix for n in names if n + suffix in done}
-        todo = [n for n in names if n + suffix not in done]
-        if todo:
-            try:
-                rows, bad = (latest_rows if request_kind == "latest" else vintage_rows)(pages, catalog)
-                sub = catalog.where(F.col("dataset").isin(todo))
-                _ingest_series(spark, warehouse, rows.join(sub.select("series_code"), "series_code", "left_semi"),
-                               bad.join(sub.select("series_code"), "series_code", "left_semi"),
-                               sub, spec, todo, suffix)
-                for n in todo:
-                    log_run(spark, log_path(warehouse), n + suffix, "success",
-                            scan_or_empty(spark, table_path(warehouse, n + suffix), spec).count())
-                succeeded |= {n + suffix for n in todo}
-            except Exception as exc:
-                for n in todo:
-                    log_run(spark, log_path(warehouse), n + suffix, "failed", None, error=str(exc))
-        return [(n + suffix, "success" if n + suffix in succeeded else "failed",
-                 scan_or_empty(spark, table_path(warehouse, n + suffix), spec).count()
-                 if n + suffix in succeeded else None) for n in names]
-
-    series_kinds = (("latest", SERIES_LATEST, "", ""), ("vintage", SERIES_VINTAGES, "macro.", ".vintages"))
+        try:
+            input_id = files_identity(spark, raw("series_pages"), raw("series_catalog"))
+            todo = [n for n in names if done.get(n + suffix) != input_id]
+            outcomes = {}
+            if todo:
+                own = catalog.where(F.col("dataset").isin(todo))
+                rows, bad = (latest_rows if request_kind == "latest" else vintage_rows)(read_pages(spark, data_dir), own)
+                outcomes = _ingest_series(spark, warehouse, rows, bad, own, spec, todo, suffix, input_id)
+        except Exception as exc:
+            for n in names:
+                log_run(spark, log_path(warehouse), n + suffix, "failed", None, error=str(exc))
+            return [(n + suffix, "failed", None) for n in names]
+        return [(n + suffix, "failed", None) if isinstance(outcomes.get(n), Exception) else
+                (n + suffix, "success", outcomes[n][1] if n in outcomes else stored_rows(n + suffix, spec)) for n in names]
+
+    series_kinds = (("latest", SERIES_LATEST, "", ""), ("vintage", SERIES_VINTAGES, MACRO_PREFIX, ".vintages"))
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = [pool.submit(series_job, k) for k in series_kinds] + [pool.submit(table_job, j) for j in CATALOG_JOBS]
         results = [r for f in futures for r in f.result()]
@@ -234,3 +262,21 @@ def ingest_all(spark: SparkSession, data_dir: str, warehouse: str, force: bool =
 def ingest_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset's ingest over the raw tables into a new warehouse, with the outcome per dataset."""
     return ingest_all(spark, data_dir, _fresh(spark, "ingest_all_datasets"))
+
+
+def dataset_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rows, distinct entities (securities, companies, bonds, series) and date range of every stored dataset.
+
+    Ingests what is new first, then reads the stored tables. An entity is the first column of a
+    table's key, its dates the key's first date column.
+    """
+    wh = warehouse or _fresh(spark, "dataset_coverage")
+    ingest_all(spark, data_dir, wh)
+    ingest_fundamentals_quarterly(spark, data_dir, wh)
+    ingest_treasury_quotes(spark, data_dir, wh)
+    catalog = read_catalog(spark, data_dir)
+    tables = [(dataset, spec) for dataset, _, spec in CATALOG_JOBS] + [
+        (spec.name, spec) for spec in (FUNDAMENTALS_QUARTERLY, TREASURIES)] + [
+        (n, SERIES_LATEST) for n in _datasets(catalog)] + [(n + ".vintages", SERIES_VINTAGES) for n in _datasets(catalog, MACRO_PREFIX)]
+    return union_by_name(*[table_coverage(scan_or_empty(spark, table_path(wh, dataset), spec), spec.key[0], spec.slice_date)
+                           .select(F.lit(dataset).alias("dataset"), "*") for dataset, spec in tables])

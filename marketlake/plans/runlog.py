@@ -10,7 +10,7 @@ from marketlake.operators.market import ticker_mapping as _ticker_mapping
 from marketlake.plans.common import raw_table
 from marketlake.session import run_folder
 from marketlake.sources.parquet import write_table
-from marketlake.sources.run_log import append_entries, batch_entries
+from marketlake.sources.run_log import append_entries, batch_entries, new_run_id
 
 
 def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,10 @@ def log_daily_load(spark: SparkSession, daily: DataFrame, log_path: str,
                    dataset: str = "equities.daily") -> DataFrame:
     """Append one success entry per (load batch, security) of a daily-price load, with the
     security's input row count; returns the appended entries. The log is only appended to."""
-    entries = batch_entries(daily, dataset, "permno", "batch_no")
-    append_entries(entries, log_path, dataset)
-    return spark.read.parquet(f"{log_path.rstrip('/')}/{dataset}")
+    token = new_run_id()
+    append_entries(batch_entries(daily, dataset, "permno", "batch_no", token), log_path, dataset)
+    log = spark.read.option("mergeSchema", True).parquet(f"{log_path.rstrip('/')}/{dataset}")
+    return log.where(F.col("run_id").startswith(token))
 
 
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

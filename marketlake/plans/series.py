@@ -40,12 +40,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogued_elements(pages: DataFrame, catalog: DataFrame, kind: str) -> tuple[DataFrame, bool]:
-    """Elements of the latest copy of each page of ``kind`` for catalogued series, and whether
+    """Elements of all landed pages of ``kind`` for catalogued series, and whether
     the catalog passed the broadcast size check (which then bounds any set of its series)."""
     codes = catalog.select("series_code")
     known = broadcast_if_small(codes)
     p = pages.where(F.col("request_kind") == kind).join(known, "series_code", "left_semi")
-    return flatten_pages(latest_page_copies(p)), known is not codes
+    return flatten_pages(p), known is not codes
 
 
 def split_malformed(flat: DataFrame, fields: tuple[str, ...], small_catalog: bool) -> tuple[DataFrame, DataFrame]:
@@ -145,6 +145,12 @@ def series_observation_range(spark: SparkSession, data_dir: str, start_date="200
     return series_latest(spark, data_dir).where(date_bounds(F.col("date"), start_date, end_date))
 
 
+def series_revisions_in_range(spark: SparkSession, data_dir: str, start_date="2000-01-01",
+                              end_date="2009-12-31") -> DataFrame:
+    """All revisions of macro observations dated within [start_date, end_date]; a None bound is open."""
+    return series_vintages(spark, data_dir).where(date_bounds(F.col("date"), start_date, end_date))
+
+
 def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each macro observation was revised: first and latest release and the change."""
     return revision_history(series_vintages(spark, data_dir))

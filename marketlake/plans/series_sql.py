@@ -40,7 +40,10 @@ rejects AS (
     FROM copy_flat)
 """
 
-LATEST_SERIES_CTE = REJECTS_CTE + """,
+# the same checks over the elements of every landed copy: an older copy can hold dates that a newer one lacks
+ALL_COPIES_CTE = REJECTS_CTE.replace("FROM series_pages) x\n    WHERE rn = 1)", "FROM series_pages) x)")
+
+LATEST_SERIES_CTE = ALL_COPIES_CTE + """,
 latest_el AS (SELECT * FROM rejects WHERE request_kind = 'latest'
               AND series_code IN (SELECT series_code FROM series_catalog)),
 latest_bad AS (SELECT DISTINCT series_code FROM latest_el
@@ -55,7 +58,7 @@ latest_series AS (
     WHERE l.rn = 1)
 """
 
-VINTAGE_SERIES_CTE = REJECTS_CTE + """,
+VINTAGE_SERIES_CTE = ALL_COPIES_CTE + """,
 vintage_el AS (SELECT * FROM rejects WHERE request_kind = 'vintage'
                AND series_code IN (SELECT series_code FROM series_catalog WHERE dataset LIKE 'macro.%')),
 vintage_bad AS (SELECT DISTINCT series_code FROM vintage_el WHERE field IS NOT NULL),
@@ -193,3 +196,7 @@ SELECT series_code, vintage_date, max(date) AS obs_date,
        arg_max(value, date::VARCHAR || ' ' || realtime_start::VARCHAR) AS value
 FROM valid GROUP BY 1, 2
 """
+
+SERIES_REVISIONS_IN_RANGE = "WITH " + VINTAGE_SERIES_CTE + """
+SELECT * FROM vintage_series WHERE date BETWEEN DATE '2000-01-01' AND DATE '2009-12-31'
+"""

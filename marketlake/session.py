@@ -35,12 +35,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/marketlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking that it holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 128 << 20) -> DataFrame:
+    """Hint a broadcast of a dimension table only after checking its rows and its bytes.
 
-    The check stops reading after ``max_rows + 1`` rows, so it is cheap on large inputs. Above
-    the bound the frame is returned unchanged and Spark plans a shuffle join (with AQE able to
+    The check runs ``df``, so it is meant for tables that are cheap to read, not for computed
+    results. It stops reading after ``max_rows + 1`` rows. Above a bound the frame is returned unchanged and Spark plans a shuffle join (with AQE able to
     switch to a broadcast at run time if the side turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    text = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    width = sum(text, F.lit(8 * len(df.columns))).cast("bigint")
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df

@@ -1,19 +1,19 @@
-"""Stored Parquet tables: scans, staged writes and keyed upserts.
+"""Stored Parquet tables: scans, safe replacement and keyed upserts.
 
-Two layouts:
+A new version is always written in full beside the stored one, which is where every cast guard
+fires, and only then do the two change places by renaming. The version before stays in the spare
+place until the next write replaces it, so rows that were stored are never deleted before newer
+ones are in place. A failed write or rename leaves or puts back the old version, and a run that
+ended between two renames is put right when the table is next read or written.
 
-* single table: the whole table is rewritten by each upsert. The merged result is first written
-  to a staging folder, which is where every cast guard fires, so a failing batch never touches
-  the stored table; only then does Spark replace the table with the staged copy.
-* year-partitioned: only the years a batch touches are read, merged and rewritten, with
-  dynamic partition overwrite. Spark commits the new year folders only after every task
-  succeeded, so a failing batch leaves all years as they were. A key never changes year,
-  because the year comes from a key column.
+* single table: the whole table is one version.
+* year-partitioned: each year folder is. Only the years a batch touches are read, merged and
+  rewritten. A key never changes year, because the year comes from a key column.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,33 +34,101 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the current run."""
+def files_identity(spark: SparkSession, *paths: str) -> str:
+    """A checksum of the names, sizes and modification times of all files under ``paths``."""
+    seen = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:32]
+
+
+def _beside(path: str, place: str) -> str:
+    parent, _, base = path.rstrip("/").rpartition("/")
+    return f"{parent}/{place}/{base}"
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = _fs(spark, old)
+    target = _fs(spark, new)[1]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def _years_in(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.getPath().getName().startswith("year=")) \
+        if fs.exists(p) else []
+
+
+def _change_places(spark: SparkSession, path: str, spare: str, held: str) -> None:
+    """Put the version at ``spare`` in place of the one at ``path``, which becomes the spare one."""
+    there = path_exists(spark, path)
+    if there:
+        _rename(spark, path, held)
+    try:
+        _rename(spark, spare, path)
+    except Exception:
+        if there:
+            _rename(spark, held, path)
+        raise
+    if there:
+        _rename(spark, held, spare)
+
+
+def restore(spark: SparkSession, path: str) -> None:
+    """Finish or undo a replacement that was cut off between two renames."""
+    held, spare = _beside(path, "_held"), _beside(path, "_spare")
+    if not path_exists(spark, held):
+        return
+    years = _years_in(spark, held)
+    fs, p = _fs(spark, held)
+    single = [""] if not years and len(fs.listStatus(p)) else []
+    for part in [f"/{y}" for y in years] or single:
+        _rename(spark, held + part, (spare if path_exists(spark, path + part) else path) + part)
 
 
 def scan_or_empty(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
     """The stored table at ``path`` with its declared schema; no table gives an empty frame."""
     schema = spec.stored_schema
+    restore(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` as the single Snappy Parquet table at ``path``, replacing it only on success."""
-    writer_opts = {"compression": "snappy"}
-    if not path_exists(spark, path):
-        df.write.options(**writer_opts).mode("errorifexists").parquet(path)
-        return
-    parent, _, base = path.rstrip("/").rpartition("/")
-    staging = f"{parent}/_staging/{base}-{uuid.uuid4().hex[:12]}"
-    df.write.options(**writer_opts).parquet(staging)
+    """Write ``df`` as the single Snappy Parquet table at ``path``, replacing it only on success.
+
+    ``df`` may read the stored table itself.
+    """
+    restore(spark, path)
+    spare = _beside(path, "_spare")
+    df.write.option("compression", "snappy").mode("overwrite").parquet(spare)
+    _change_places(spark, path, spare, _beside(path, "_held"))
+
+
+def write_years(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace the year folders that ``df`` has rows of; if one can't be replaced, none is."""
+    restore(spark, path)
+    spare, held, done = _beside(path, "_spare"), _beside(path, "_held"), []
+    df.write.option("compression", "snappy").mode("overwrite").partitionBy("year").parquet(spare)
     try:
-        spark.read.parquet(staging).write.options(**writer_opts).mode("overwrite").parquet(path)
-    finally:
-        _remove_own(spark, staging)
+        for year in _years_in(spark, spare):
+            new = not path_exists(spark, f"{path}/{year}")
+            _change_places(spark, f"{path}/{year}", f"{spare}/{year}", f"{held}/{year}")
+            done.append((year, new))
+    except Exception:
+        for year, new in done:
+            if new:
+                _rename(spark, f"{path}/{year}", f"{spare}/{year}")
+            else:
+                _change_places(spark, f"{path}/{year}", f"{spare}/{year}", f"{held}/{year}")
+        raise
 
 
 def _merge(stored: DataFrame, batch: DataFrame, spec: DatasetSpec, keep: list[str]) -> DataFrame:
@@ -111,6 +179,5 @@ def upsert_by_year(spark: SparkSession, batch: DataFrame, path: str, spec: Datas
         stored = scan_or_empty(spark, path, spec).where(year_filter(years))
         merged = _merge(stored, incoming, spec, keep)
         laid_out = merged.repartitionByRange("year", *spec.key).sortWithinPartitions("year", *spec.key)
-        (laid_out.write.option("compression", "snappy").option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").partitionBy("year").parquet(path))
+        write_years(spark, laid_out, path)
     return scan_or_empty(spark, path, spec)

@@ -20,6 +20,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("ticker", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("row_count", T.LongType()),
     T.StructField("error_message", T.StringType()), T.StructField("schema_version", T.StringType()),
+    T.StructField("input_id", T.StringType()),
 ])
 
 
@@ -34,10 +35,10 @@ def append_entries(entries: DataFrame, log_path: str, part: str) -> None:
 
 def log_run(spark: SparkSession, log_path: str, dataset: str, status: str,
             row_count: int | None = None, error: str | None = None, ticker: str | None = None,
-            run_id: str | None = None) -> None:
-    """Append one entry for one run of one dataset."""
+            run_id: str | None = None, input_id: str | None = None) -> None:
+    """Append one entry for one run of one dataset; ``input_id`` names the input that it read."""
     row = (run_id or new_run_id(), dt.datetime.now(), dataset, ticker, status, row_count, error,
-           SCHEMA_VERSION)
+           SCHEMA_VERSION, input_id)
     append_entries(spark.createDataFrame([row], LOG_SCHEMA), log_path, dataset)
 
 
@@ -46,14 +47,13 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{log_path.rstrip('/')}/*")
 
 
-def batch_entries(batch: DataFrame, dataset: str, entity: str, run_col: str) -> DataFrame:
+def batch_entries(batch: DataFrame, dataset: str, entity: str, run_col: str, token: str) -> DataFrame:
     """One success entry per (run, entity) of a load, counting the entity's input rows.
 
-    ``run_col`` splits the load into runs (for daily prices, the load batch). Counting is a
+    ``run_col`` splits the load into runs (for daily prices, the load batch), whose ids begin with ``token``. Counting is a
     grouped aggregation with map-side partial counts, so a hot entity costs no more than others.
     """
     counts = batch.groupBy(run_col, entity).agg(F.count(F.lit(1)).alias("row_count"))
-    token = new_run_id()
     run_id = F.concat_ws("-", F.lit(token), F.col(run_col).cast("string"))
     return (counts
             .select(run_id.alias("run_id"), F.current_timestamp().alias("timestamp"), F.lit(dataset).alias("dataset"),

@@ -46,11 +46,22 @@ def _once_per_batch(spark: SparkSession, checkpoint: str, apply: Callable[[DataF
     return handle
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(stream: DataFrame, checkpoint: str, handle, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Start the query with its state, if it has any, on executors' disks rather than in their memory."""
     writer = (stream.writeStream.foreachBatch(handle).outputMode(mode)
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()  # a query keeps the settings it was started with
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, path: str, spec: DatasetSpec, checkpoint: str,

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ("stock_daily", "distributions", "delistings", "security_names", "index_spells",
           "fundamentals_annual", "bond_issues", "bond_trades", "option_quotes", "series_catalog",
-          "series_pages", "run_log")
+          "series_pages", "run_log", "fundamentals_quarterly", "treasury_quotes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -54,6 +54,8 @@ CASES = [
     (ingest.ingest_security_names, equities_sql.INGEST_SECURITY_NAMES),
     (ingest.ingest_index_spells, equities_sql.INGEST_INDEX_SPELLS),
     (ingest.ingest_fundamentals_annual, equities_sql.INGEST_FUNDAMENTALS_ANNUAL),
+    (ingest.ingest_fundamentals_quarterly, equities_sql.INGEST_FUNDAMENTALS_QUARTERLY),
+    (ingest.ingest_treasury_quotes, bonds_sql.INGEST_TREASURY_QUOTES),
     (runlog.run_log_summary, series_sql.RUN_LOG_SUMMARY),
     (runlog.failed_runs, series_sql.FAILED_RUNS),
     (runlog.ticker_mapping, series_sql.TICKER_MAPPING),
@@ -65,6 +67,7 @@ CASES = [
     (series.series_as_of, series_sql.SERIES_AS_OF),
     (series.series_month_end, series_sql.SERIES_MONTH_END),
     (series.series_observation_range, series_sql.SERIES_OBSERVATION_RANGE),
+    (series.series_revisions_in_range, series_sql.SERIES_REVISIONS_IN_RANGE),
     (series.series_revision_history, series_sql.SERIES_REVISION_HISTORY),
     (series.series_coverage, series_sql.SERIES_COVERAGE),
     (series.series_realtime_panel, series_sql.SERIES_REALTIME_PANEL),
