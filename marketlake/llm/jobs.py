@@ -20,12 +20,13 @@ from marketlake.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, apply_poli
 from marketlake.llm.repeated_passages import remove_repeated_passages
 from marketlake.llm.simhash_groups import near_duplicate_groups
 from marketlake.llm.source_mix import mix_sources
-from marketlake.llm.tables import write_once
+from marketlake.llm.tables import let_tasks_import, write_once
 from marketlake.llm.token_records import write_token_records
 from marketlake.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    let_tasks_import(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

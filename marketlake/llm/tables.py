@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import marketlake
 from marketlake.session import run_folder
 
 
+def let_tasks_import(spark: SparkSession) -> None:
+    """Tell Python tasks where the driver found this package, for machines that see the same folders.
+
+    On other clusters the package has to be installed, or shipped with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(marketlake.__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+
+
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and return the stored copy.
 
