@@ -11,6 +11,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,3 +88,24 @@ def yield_from_price(price: pd.Series, coupon: pd.Series, years: pd.Series) -> p
 
 def years_between(start, end):
     return F.datediff(end, start) / DAYS_PER_YEAR
+
+
+def nearest_maturity(maturities: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each (day, maturity), the treasury quote of that day whose own maturity is nearest.
+
+    ``quotes`` has caldt, tdmat, kycrspid and tdyld, none of them NULL but the yield. Equal distances
+    go to the earlier maturity, equal maturities to the smallest id. Wanted maturities and quotes
+    are put on one line per day, on which each maturity sees the last quote before and the first
+    after it; a day's distinct maturities are few however many bonds trade.
+    """
+    quote = F.struct("tdmat", "kycrspid", "tdyld")
+    offered = quotes.groupBy(F.col("caldt").alias("day"), F.col("tdmat").alias("maturity")).agg(
+        F.min_by(quote, "kycrspid").alias("quote"))
+    line = maturities.select("day", "maturity").where("maturity is not null").distinct().unionByName(offered, allowMissingColumns=True)
+    of_day = Window.partitionBy("day")  # with an order, a frame runs up to all rows of the same maturity
+    before = F.last("quote", ignorenulls=True).over(of_day.orderBy("maturity"))
+    after = F.last("quote", ignorenulls=True).over(of_day.orderBy(F.desc("maturity")))
+    seen = line.withColumns({"before": before, "after": after}).where("quote is null")
+    nearer_after = F.col("before").isNull() | (
+        F.datediff("after.tdmat", "maturity") < F.datediff("maturity", "before.tdmat"))
+    return seen.select("day", "maturity", F.when(nearer_after, F.col("after")).otherwise(F.col("before")).alias("quote"))

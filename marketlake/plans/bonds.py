@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start
-from marketlake.operators.bonds import years_between, yield_from_price
+from marketlake.operators.bonds import nearest_maturity, years_between, yield_from_price
 from marketlake.operators.market import valid_trades
 from marketlake.operators.merge import last_per_key
 from marketlake.plans.common import raw_table, stored
@@ -39,8 +39,10 @@ def bond_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
         last.alias("last_price"))
 
 
-def _issues_by_cusip(spark: SparkSession, data_dir: str) -> DataFrame:
+def _issues_by_cusip(spark: SparkSession, data_dir: str, newest: bool = True) -> DataFrame:
     issues = stored(spark, data_dir, "bond_issues")
+    if not newest:
+        return issues.groupBy("cusip").agg(F.min_by("maturity", "issue_id").alias("maturity"))
     return last_per_key(issues.select("cusip", "bond_type", "coupon", "maturity", "issue_id"), ["cusip"], ["issue_id"])
 
 
@@ -113,3 +115,15 @@ def bond_yield_from_price(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("_solved").isNotNull(), "solved"))
     return out.select("cusip_id", "trd_exctn_dt", "trd_exctn_tm", "entrd_vol_qt", "rptd_pr", "yld_pt",
                       "coupon", "maturity", filled.alias("yld_filled"), source.alias("yld_source"))
+
+
+def bond_credit_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trade's yield over that of the treasury issue nearest in maturity on the same day."""
+    issues = _issues_by_cusip(spark, data_dir, newest=False).select(F.col("cusip").alias("cusip_id"), "maturity")
+    trades = valid_bond_trades(spark, data_dir).join(issues, "cusip_id", "left")
+    quotes = stored(spark, data_dir, "treasury_quotes").where("tdyld is not null and tdmat is not null")
+    nearest = nearest_maturity(trades.select(F.col("trd_exctn_dt").alias("day"), "maturity"), quotes)
+    found = trades.join(nearest.withColumnRenamed("day", "trd_exctn_dt"), ["trd_exctn_dt", "maturity"], "left")
+    return found.select("cusip_id", "trd_exctn_dt", "trd_exctn_tm", "entrd_vol_qt", "rptd_pr", "yld_pt", "maturity",
+                        F.col("quote.kycrspid").alias("benchmark_id"), F.col("quote.tdyld").alias("benchmark_yield"),
+                        (F.col("yld_pt") - F.col("quote.tdyld")).alias("spread"))

@@ -105,3 +105,16 @@ SELECT kycrspid, caldt, CASE WHEN NOT isnan(tdyld) THEN tdyld END AS tdyld, tdpr
 FROM treasury_quotes
 QUALIFY row_number() OVER (PARTITION BY kycrspid, caldt ORDER BY row_seq DESC) = 1
 """
+
+BOND_CREDIT_SPREADS = "WITH " + VALID_TRADES_CTE + """,
+quotes AS (SELECT * FROM (""" + INGEST_TREASURY_QUOTES + """) q WHERE tdyld IS NOT NULL AND tdmat IS NOT NULL),
+issue_of AS (SELECT cusip, arg_min(maturity, issue_id) AS maturity FROM bond_issues WHERE maturity IS NOT NULL OR issue_id IN
+             (SELECT min(issue_id) FROM bond_issues GROUP BY cusip) GROUP BY cusip)
+SELECT v.cusip_id, v.trd_exctn_dt, v.trd_exctn_tm, v.entrd_vol_qt, v.rptd_pr, v.yld_pt, i.maturity,
+       CASE WHEN i.maturity IS NOT NULL THEN q.kycrspid END AS benchmark_id,
+       CASE WHEN i.maturity IS NOT NULL THEN q.tdyld END AS benchmark_yield,
+       CASE WHEN i.maturity IS NOT NULL THEN v.yld_pt - q.tdyld END AS spread
+FROM valid v LEFT JOIN issue_of i ON i.cusip = v.cusip_id LEFT JOIN quotes q ON q.caldt = v.trd_exctn_dt
+QUALIFY row_number() OVER (PARTITION BY v.cusip_id, v.trd_exctn_dt, v.trd_exctn_tm, v.entrd_vol_qt, v.rptd_pr
+                           ORDER BY abs(date_diff('day', i.maturity, q.tdmat)), q.tdmat, q.kycrspid) = 1
+"""

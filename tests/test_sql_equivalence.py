@@ -12,6 +12,7 @@ CASES = [
     (bonds.bond_daily_vwap, bonds_sql.BOND_DAILY_VWAP),
     (bonds.bond_volume_by_type_month, bonds_sql.BOND_VOLUME_BY_TYPE_MONTH),
     (bonds.bond_report_status_summary, bonds_sql.BOND_REPORT_STATUS_SUMMARY),
+    (bonds.bond_credit_spreads, bonds_sql.BOND_CREDIT_SPREADS),
     (options.option_daily_summary, bonds_sql.OPTION_DAILY_SUMMARY),
     (options.option_quote_quality, bonds_sql.OPTION_QUOTE_QUALITY),
     (options.option_atm_iv_term, bonds_sql.OPTION_ATM_IV_TERM),
