@@ -35,6 +35,7 @@ from marketlake.operators.merge import union_by_name
 from marketlake.plans.common import raw_table
 from marketlake.plans.series import MACRO_PREFIX, latest_rows, read_catalog, read_pages, vintage_rows
 from marketlake.session import run_folder
+from marketlake.sources.pages import read_json_pages
 from marketlake.sources.parquet import files_identity, path_exists, scan_or_empty, upsert_table
 from marketlake.sources.run_log import append_entries, log_run, new_run_id, read_log
 
@@ -158,22 +159,41 @@ def _datasets(catalog: DataFrame, prefix: str = "") -> list[str]:
     return sorted(n for n in names if n.startswith(prefix))
 
 
-def ingest_series_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Landed latest-value pages into one long stored table per dataset, labelled from the
-    catalog; series with unreadable text are left out and logged as failed."""
-    wh = warehouse or _fresh(spark, "ingest_series_latest")
-    pages, catalog = read_pages(spark, data_dir), read_catalog(spark, data_dir)
+def store_latest_values(spark: SparkSession, pages: DataFrame, catalog: DataFrame, warehouse: str) -> DataFrame:
+    """Latest-value pages into one long stored table per dataset, labelled from the catalog; series
+    with unreadable text are left out and logged as failed."""
     rows, bad = latest_rows(pages, catalog)
-    return _all_written(_ingest_series(spark, wh, rows, bad, catalog, SERIES_LATEST, _datasets(catalog), ""))
+    return _all_written(_ingest_series(spark, warehouse, rows, bad, catalog, SERIES_LATEST, _datasets(catalog), ""))
 
 
-def ingest_series_vintages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def store_revisions(spark: SparkSession, pages: DataFrame, catalog: DataFrame, warehouse: str) -> DataFrame:
     """Every published revision of each macro series into one revisions table per dataset."""
-    wh = warehouse or _fresh(spark, "ingest_series_vintages")
-    pages, catalog = read_pages(spark, data_dir), read_catalog(spark, data_dir)
     rows, bad = vintage_rows(pages, catalog)
     macro = catalog.where(F.col("dataset").startswith(MACRO_PREFIX))
-    return _all_written(_ingest_series(spark, wh, rows, bad, macro, SERIES_VINTAGES, _datasets(macro), ".vintages"))
+    return _all_written(_ingest_series(spark, warehouse, rows, bad, macro, SERIES_VINTAGES, _datasets(macro), ".vintages"))
+
+
+def ingest_series_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Landed latest-value pages of a folder, stored."""
+    return store_latest_values(spark, read_pages(spark, data_dir), read_catalog(spark, data_dir),
+                               warehouse or _fresh(spark, "ingest_series_latest"))
+
+
+def ingest_series_vintages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Landed revision pages of a folder, stored."""
+    return store_revisions(spark, read_pages(spark, data_dir), read_catalog(spark, data_dir),
+                           warehouse or _fresh(spark, "ingest_series_vintages"))
+
+
+def ingest_series_responses(spark: SparkSession, landing: str, catalog: DataFrame, warehouse: str) -> DataFrame:
+    """JSON responses of the series API in the folder ``landing``, stored as latest values and revisions.
+
+    Returns the stored rows of both kinds, ``request_kind`` telling them apart.
+    """
+    pages = read_json_pages(spark, landing)
+    latest = store_latest_values(spark, pages, catalog, warehouse).withColumn("request_kind", F.lit("latest"))
+    revisions = store_revisions(spark, pages, catalog, warehouse).withColumn("request_kind", F.lit("vintage"))
+    return union_by_name(revisions, latest).select("request_kind", *SERIES_VINTAGES.columns)
 
 
 # dataset name in the run log, raw table and spec of every single-table or year-partitioned job
