@@ -190,10 +190,10 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
     taken = draw_blocks(stored.select("row", "doc_id", "source", "size"), **options).groupBy("row", "pass").agg(
         F.sum("words").alias("n"), F.sort_array(F.collect_list(F.struct("from", "words"))).alias("parts"))
     words = F.expr(rf"filter(split(doc.`{text_column}`, '[\\x20\\x09-\\x0D]+'), w -> w <> '')")
-    cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
-        F.col("all_words"), (p["from"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    # as the one element of an array, the words are split once and not again for every part
+    cut = F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
+        all_words, (p["from"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
     whole = F.col("n") == F.col("size")
-    joined = taken.join(stored, "row").withColumn("all_words", F.when(~whole, words))
-    return joined.select(*[
+    return taken.join(stored, "row").select(*[
         F.when(whole, F.col("doc")[c]).otherwise(cut).alias(c) if c == text_column else F.col("doc")[c].alias(c)
         for c in docs.columns])
