@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import bonds, bonds_sql, equities, equities_sql, ingest, options, runlog, series, series_sql
+from marketlake.plans import bonds, bonds_sql, equities, equities_sql, ingest, options, research, research_sql, runlog, series, series_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -57,6 +57,9 @@ CASES = [
     (ingest.ingest_fundamentals_annual, equities_sql.INGEST_FUNDAMENTALS_ANNUAL),
     (ingest.ingest_fundamentals_quarterly, equities_sql.INGEST_FUNDAMENTALS_QUARTERLY),
     (ingest.ingest_treasury_quotes, bonds_sql.INGEST_TREASURY_QUOTES),
+    (research.build_research_panel, research_sql.BUILD_RESEARCH_PANEL),
+    (research.momentum_decile_backtest, research_sql.MOMENTUM_DECILE_BACKTEST),
+    (research.fundamental_ratios, research_sql.FUNDAMENTAL_RATIOS),
     (runlog.run_log_summary, series_sql.RUN_LOG_SUMMARY),
     (runlog.failed_runs, series_sql.FAILED_RUNS),
     (runlog.ticker_mapping, series_sql.TICKER_MAPPING),
