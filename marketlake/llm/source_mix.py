@@ -151,7 +151,8 @@ def draw_blocks(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeat
     start = F.greatest(F.col("block") * block_words, "begin")
     end = F.least((F.col("block") + 1) * block_words, F.col("begin") + F.col("size"))
     pieces = pieces.select("row", "number", "block", (start - F.col("begin")).alias("from"), (end - start).alias("words"))
-    return pieces.join(slots, ["number", "block"]).select("row", "pass", "from", "words")
+    # Slots are made from a few numbers, so Spark takes them for a small table, but they grow with the corpus.
+    return pieces.join(slots.hint("merge"), ["number", "block"]).select("row", "pass", "from", "words")
 
 
 def _numbered(docs: DataFrame, id_column: str, source_column: str, text_column: str, *more: Column) -> DataFrame:
@@ -175,7 +176,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     goals = target_sizes({s: n for s, n in sizes.items()}, options.get("weights", WEIGHTS), options.get("max_repeats", 3))
     per_source = docs.sparkSession.createDataFrame(
         [(s, sizes[s], goals[s]) for s in sizes], "name string, source_size long, target double")
-    return (sized.join(taken, "row", "left").join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name")))
+    return (sized.join(taken.hint("merge"), "row", "left").join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -194,6 +195,6 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
     cut = F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
         all_words, (p["from"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
     whole = F.col("n") == F.col("size")
-    return taken.join(stored, "row").select(*[
+    return taken.hint("merge").join(stored, "row").select(*[
         F.when(whole, F.col("doc")[c]).otherwise(cut).alias(c) if c == text_column else F.col("doc")[c].alias(c)
         for c in docs.columns])
