@@ -236,7 +236,7 @@ def _match_by_window(distinct: DataFrame, size: int) -> DataFrame:
     windows = distinct.select("key", "digest", "times", F.col("segment").cast("string").alias("segment")).mapInArrow(
         run, "key long, digest long, times long, start int, window long")
     repeated = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
-    return windows.join(repeated, "window").groupBy("key", "digest").agg(F.collect_list("start").alias("starts"))
+    return windows.join(repeated.hint("merge"), "window").groupBy("key", "digest").agg(F.collect_list("start").alias("starts"))
 
 
 def _without_repeats(found: DataFrame, size: int) -> DataFrame:

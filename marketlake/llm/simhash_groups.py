@@ -105,7 +105,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         F.struct(F.lit(i).cast("byte").alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared"))
         for i, m in enumerate(masks)]))
     postings = prints.select("fingerprint", posting.alias("p")).select("p.*", "fingerprint")
-    met = postings.withColumnRenamed("fingerprint", "a").join(
+    # Postings are many times the fingerprints that Spark judges their size by, so they are never broadcast.
+    met = postings.withColumnRenamed("fingerprint", "a").hint("merge").join(
         postings.withColumnRenamed("fingerprint", "b"), ["positions", "shared"]).where("a < b")
     counted = met.select("a", "b").distinct().withColumn("matches", _matching_bytes("a", "b"))
     return (counted.where(F.col("matches") >= minimum)
