@@ -5,7 +5,8 @@ trained on labelled spans, adds forms that the rules don't cover, such as phone
 without a country code or addresses with spaces around the @ sign. It reads a text in overlapping
 windows; each window decides on the characters in its middle, where it sees context on both
 sides, and spans are then read off the whole text's tags, so none is cut at a window's edge.
-Personal data of these kinds has a digit or an @ sign, so windows without either hold none.
+Personal data of these kinds has a digit or an @ sign. Only what lies near a digit is read, and
+around an @ sign all that an address can reach.
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ _DECODED_AT_ONCE = 2_048
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_SPACED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]*(?: ?\. ?[A-Za-z0-9-]+)*")
+_TAGGED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]+(?: ?\. ?[A-Za-z0-9-]+)+")
+_WORD_REST = re.compile(r"[A-Za-z0-9.-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What the tagger's spans must look like, so that it never marks plain words or lone numbers.
+#: What the tagger's spans of numbers must look like, so that it never marks plain words or lone numbers.
 _SHAPES = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+(?: ?\. ?[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9]{4}(?:[ ./-]{1,3}[0-9]{2,6}){2,4}"),
     "phone": re.compile(r"\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}[0-9]{2,4}){2,4}"),
@@ -95,7 +98,7 @@ def labelled_examples(carriers: list[str], n: int = TRAINING_WINDOWS, seed: int
 
     def email() -> str:
         at, dot = pick(("@", "."), ("@", "."), (" @ ", "."), (" @ ", " . "))
-        return f"{letters(2, 9)}{pick('', '.', '_')}{pick(digits(2), letters(2, 7))}{at}{letters(3, 9)}{dot}{pick('com', 'org', 'net', 'de', 'example.com')}"
+        return f"{letters(2, 9)}{pick('', '.', '_')}{pick(digits(2), letters(2, 7))}{at}{letters(3, 16)}{dot}{pick('com', 'org', 'net', 'de', 'example.com')}"
 
     def other() -> str:
         return pick(letters(3, 9) + "=" + rng.bytes(9).hex(), rng.bytes(16).hex(), letters(4, 9).upper() + digits(5),
@@ -142,13 +145,46 @@ def learn_tagger(docs: DataFrame, text_column: str = "text", windows: int = TRAI
     return train_tagger(symbols, tags, n_symbols=_PAD + 1, n_tags=len(KINDS) + 1)
 
 
+def _name_start(text: str, at: int) -> int:
+    """Where the name before an @ sign starts, with or without a space between them."""
+    done = text.rfind("@", 0, at) + 1
+    return done + len(text[done:at].removesuffix(" ").rstrip(_LOCAL))
+
+
+def _address_strides(text: str) -> list[int]:
+    """The strides that an address around any @ sign can reach, with or without spaces in it."""
+    strides: list[int] = []
+    at = text.find("@")
+    while at >= 0:
+        strides += range(_name_start(text, at) // STRIDE, _SPACED_DOMAIN.match(text, at + 1).end() // STRIDE + 1)
+        at = text.find("@", at + 1)
+    return strides
+
+
+def _tagged_address(text: str, low: int, high: int) -> tuple[int, int] | None:
+    """The first address whose @ sign is tagged; a word that is tagged in part belongs to it as a whole.
+
+    Far from the @ sign a window doesn't show it, so the tags of a long address can end early.
+    """
+    if not text[high - 1].isspace():
+        high = _WORD_REST.match(text, high).end()
+    at = text.find("@", low, high)
+    while at >= 0:
+        start, domain = _name_start(text, at), _TAGGED_DOMAIN.match(text, at + 1, high)
+        if domain and text[start:at].strip() and text[max(0, low - 1):at].strip():
+            return start, domain.end()
+        at = text.find("@", at + 1, high)
+    return None
+
+
 def _tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
     """The tagger's spans of each text, before they are held against the rules' spans."""
     rows, firsts, windows = [], [], []
     for row, text in enumerate(texts):
         symbols = _symbols(text)
         near = np.flatnonzero(((symbols >= 0x30) & (symbols <= 0x39)) | (symbols == 0x40))
-        strides = np.unique(np.concatenate([np.maximum(near + d, 0) // STRIDE for d in (-_MARGIN, 0, _MARGIN)]))
+        strides = np.unique(np.concatenate([np.maximum(near + d, 0) // STRIDE for d in (-_MARGIN, 0, _MARGIN)]
+                                           + [np.array(_address_strides(text), np.int64)]))
         strides = strides[strides * STRIDE < len(symbols)]
         padded = np.concatenate((np.full(_MARGIN, _PAD), symbols, np.full(WINDOW, _PAD)))
         windows.append(padded[strides[:, None] * STRIDE + np.arange(WINDOW)])
@@ -166,9 +202,14 @@ def _tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
     for low, high in zip(edges[:-1], edges[1:]):
         if tag[low]:
             kind, text = KINDS[tag[low] - 1], texts[row[low]]
-            match = _SHAPES[kind].search(text, max(0, place[low] - 1), min(len(text), place[high - 1] + 2))
-            if match:
-                found[row[low]].append(Span(kind, *match.span()))
+            first, end = int(place[low]), min(len(text), int(place[high - 1]) + 1)
+            if kind == "email":
+                span = _tagged_address(text, first, end)
+            else:
+                match = _SHAPES[kind].search(text, max(0, first - 1), min(len(text), end + 1))
+                span = match and match.span()
+            if span:
+                found[row[low]].append(Span(kind, *span))
     return found
 
 

@@ -108,6 +108,13 @@ def test_personal_data_spans(spark, tagger):
     assert {s.kind for s in more} <= set(KINDS)
 
 
+@pytest.mark.parametrize("address", ["jane.doe @ mail.university-hospital.org", "maria_lopez @ department . example.com"])
+def test_long_spaced_addresses_are_found_whole_at_any_place(tagger, address):
+    # The addresses are made up for the test.
+    texts = [("some words of a text " * 9)[:64 + shift] + f" {address} and more words of it. Then the end" for shift in range(32)]
+    assert [[text[s.start:s.end] for s in spans] for text, (_, spans) in zip(texts, all_spans(texts, tagger))] == [[address]] * 32
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest():
     goals = target_sizes({"a": 10, "b": 1000, None: 500, "c": 300})
     assert goals["a"] == 30 and abs(sum(goals.values()) - 1810) < 1e-6
