@@ -113,7 +113,7 @@ def _extended(own: np.ndarray, hits: list[dict]) -> tuple[np.ndarray, set[str]]:
             hit[first + low] += 1
             hit[first + high] -= 1
             items.add(h["item"])
-    return np.cumsum(hit[:-1]) > 0, items
+    return np.cumsum(hit[:-1]) > 0, items - {None}
 
 
 def find_benchmark_overlap(docs: DataFrame, items: DataFrame, span_words: int = SPAN_WORDS, id_column: str = "doc_id",
@@ -123,13 +123,13 @@ def find_benchmark_overlap(docs: DataFrame, items: DataFrame, span_words: int =
 
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case. A shared span
     is ``span_words`` consecutive words of an item, or all words of a shorter item. ``items``
-    are the distinct ids as text, sorted. Null or wordless texts and items have no spans; an
+    are the distinct ids as text, sorted; an item without an id counts in ``n_hit`` but has none to list. Null or wordless texts and items have no spans; an
     empty table on either side gives no hits. Spark joins on the fingerprints alone and broadcasts
     them only where the stored table is known to be small. ``with_document`` adds the whole input row
     as the struct ``document``.
     """
     benchmark = write_once(_item_fingerprints(items.select(
-        F.col(item_id_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("item is not null"),
+        F.col(item_id_column).cast("string").alias("item"), F.col(item_text_column).alias("text")),
         span_words), "benchmark-fingerprints")
     sizes = sorted(r.size for r in benchmark.select(F.col("size")).distinct().collect())
     texts = docs.select(joinable_id(id_column).alias("doc_id"), F.col(text_column).alias("text"))

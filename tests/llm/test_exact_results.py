@@ -44,13 +44,13 @@ def test_a_run_of_one_word_repeats_itself(spark):
 
 def test_benchmark_overlap(spark):
     rows = odd_rows(5)
-    items = [(1, "b a d"), (2, None), (3, " , "), (30, rows[30][1]), (31, rows[40][1]), (32, rows[40][1]), (33, "c-C;a'b a.c a b c d e A")]
+    items = [(1, "b a d"), (2, None), (3, " , "), (30, rows[30][1]), (31, rows[40][1]), (32, rows[40][1]), (33, "c-C;a'b a.c a b c d e A"), (None, rows[50][1]), (None, "e e d")]
     spans: dict[tuple, set[str]] = {}
     for item, text in items:
         w = ALNUM.findall((text or "").translate(LOWER))
         size = min(10, len(w))
         for i in range(len(w) - size + 1 if size else 0):
-            spans.setdefault(tuple(w[i:i + size]), set()).add(str(item))
+            spans.setdefault(tuple(w[i:i + size]), set()).add(str(item or ""))
     expected = []
     for doc_id, text in rows:
         w = ALNUM.findall((text or "").translate(LOWER))
@@ -60,7 +60,7 @@ def test_benchmark_overlap(spark):
                 if own := spans.get(tuple(w[i:i + size])):
                     found |= own
                     hit |= set(range(i, i + size))
-        expected.append((doc_id, len(w), len(hit), sorted(found)))
+        expected.append((doc_id, len(w), len(hit), sorted(found - {""})))
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     got = find_benchmark_overlap(table(spark, rows), benchmark)
     assert sortable(got.collect()) == sortable(expected)
