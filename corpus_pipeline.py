@@ -9,12 +9,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.llm.benchmark_overlap import find_benchmark_overlap
 from marketlake.llm.language_id import UNDETERMINED, identify_language, learn_profiles
-from marketlake.llm.simhash_groups import near_duplicate_groups
+from marketlake.llm.simhash_groups import first_of_each_group
 from marketlake.llm.source_mix import mixed_documents
-from marketlake.llm.tables import let_tasks_import, write_once
+from marketlake.llm.tables import joinable_id, let_tasks_import, plain_id, write_once
+from marketlake.llm.text_arrays import whole_row
 from marketlake.llm.token_records import write_token_records
 from marketlake.session import run_folder
 
@@ -26,10 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near-duplicates keep the document with the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of every group of near-duplicates keep one row, that with the smallest id.
+
+    Rows are told apart by a stored number, so different texts under one id each count, and a group
+    without any id keeps a row too.
+    """
+    numbered = write_once(docs.select(F.monotonically_increasing_id().alias("row"), *whole_row(docs, True)), "numbered-documents")
+    first = first_of_each_group(numbered.select("row", "document.doc_id", "document.text"), shingle_words=3, max_bits=2)
+    return numbered.join(first.hint("merge"), "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,10 +51,13 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the mix into token record files and return their index."""
+    """Encode the mix into token record files and return their index.
+
+    A document without an id has the smallest long as its id in the files, and null in the index.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    index = write_token_records(docs, run_folder(spark, "training-tokens"), tokenizer, end_id=1)
-    return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+    index = write_token_records(docs.withColumn("doc_id", joinable_id("doc_id")), run_folder(spark, "training-tokens"), tokenizer, end_id=1)
+    return index.select(plain_id("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset", "length")
 
 
 STAGES = [

@@ -72,9 +72,11 @@ def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """(doc_id, fingerprint) of every document, the fingerprint as a signed 64-bit integer.
 
+    ``row_column`` names a column of row numbers to add as ``row``.
+
     Words are runs of anything but white space, with A-Z in lower case. A text with fewer words
     than a shingle has one shingle of all its words; a null or wordless text has fingerprint 0.
     """
@@ -82,11 +84,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_
         for batch in batches:
             found = [majority_bits(*_shingle_hashes(texts, shingle_words)) for texts in ta.text_chunks(batch, "text")]
             if found:
-                yield pa.RecordBatch.from_arrays([batch.column(0), ta.as_long(np.concatenate(found))],
-                                                 ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), ta.as_long(np.concatenate(found)), *batch.columns[2:]],
+                                                 ["doc_id", "fingerprint", *batch.schema.names[2:]])
 
-    source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(run, "doc_id long, fingerprint long")
+    row = [F.col(row_column).cast("long").alias("row")] if row_column else []
+    source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), *row)
+    return source.mapInArrow(run, "doc_id long, fingerprint long" + ", row long" * len(row))
 
 
 def _matching_bytes(a: str, b: str) -> Column:
@@ -113,6 +116,25 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
 
 
+def _with_component(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` fingerprints with ``component``, which is equal for all that are linked."""
+    linked = connected_components(close_pairs(distinct.select("fingerprint"), max_bits)).select(
+        F.col("node").alias("fingerprint"), "component")
+    return distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id",
+                        text_column: str = "text", row_column: str = "row") -> DataFrame:
+    """(row) of one row of each group: the smallest id, then the smallest row number; rows without an id come last.
+
+    Row numbers must be unique and stored, since ids may be null or repeated.
+    """
+    prints = write_once(fingerprints(docs, shingle_words, id_column, text_column, row_column), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    distinct = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    return _with_component(distinct, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row; component_id is the smallest id of its group.
@@ -122,10 +144,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     prints = write_once(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(close_pairs(distinct.select("fingerprint"), max_bits)).select(
-        F.col("node").alias("fingerprint"), "component")
-    grouped = distinct.join(linked, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
+    grouped = _with_component(distinct, max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_print = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")

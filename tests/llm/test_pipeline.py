@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_one_of_each_group
 from marketlake.llm.tables import write_once
 from tests.llm.texts import odd_rows, table
 
@@ -22,6 +22,13 @@ def test_stages_take_effect(spark, scratch_dir):
     assert ids[3] <= ids[2] and ids[4] == ids[3] and docs.count() == seen[4].count()
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch_dir):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(300)) for name in "abcd")
+    rows = [(None, first), (None, first), (7, second), (7, third), (3, third), (7, second), (None, fourth), (9, fourth)]
+    kept = keep_one_of_each_group(spark, table(spark, rows), scratch_dir).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(None, first), (7, second), (3, third), (9, fourth)], key=repr)
+
+
 def test_stages_on_an_empty_table(spark, scratch_dir):
     spark.createDataFrame([], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     docs = table(spark, [])
