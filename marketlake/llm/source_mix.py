@@ -102,21 +102,26 @@ def _with_word_offsets(sized: DataFrame) -> DataFrame:
         "begin", F.col("first") + F.col("inside")).drop("part", "s", "p", "first", "inside")
 
 
-def draw_blocks(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3,
+def source_goals(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
+                 max_repeats: float = 3) -> dict[str | None, tuple[int, float]]:
+    """Size and target of every source, also of those without words, which take their turn in the weights."""
+    sizes = {r.source: r.n for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    return {s: (sizes[s], target) for s, target in target_sizes(sizes, weights, max_repeats).items()}
+
+
+def draw_blocks(sized: DataFrame, goals: dict[str | None, tuple[int, float]], max_repeats: int = 3,
                 block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 42) -> DataFrame:
     """For each row and block that the mix takes: (row, pass, from, words, times).
 
-    ``sized`` has row (unique), doc_id, source and size. ``from`` and ``words`` are the row's
+    ``sized`` has row (unique), doc_id, source and size; ``goals`` are its ``source_goals``. ``from`` and ``words`` are the row's
     words in the block, ``pass`` counts how often the source's blocks had all been taken before.
-    One number per source comes to the driver. A source that has given every block
+    A source that has given every block
     ``max_repeats`` times gives no more, so no document is repeated more often.
     """
     spark = sized.sparkSession
-    sizes = {r.source: r.n for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect() if r.n}
-    targets = target_sizes(sizes, weights, max_repeats)
-    names = list(targets)
-    blocks = np.array([-(-sizes[s] // block_words) for s in names], np.int64)
-    expected = np.array([targets[s] / sizes[s] for s in names]) * blocks
+    names = [s for s, (size, _) in goals.items() if size]
+    blocks = np.array([-(-goals[s][0] // block_words) for s in names], np.int64)
+    expected = np.array([goals[s][1] / goals[s][0] for s in names]) * blocks
     total = int(round(expected.sum()))
     shards = -(-total // shard_slots)
 
@@ -163,7 +168,7 @@ def _numbered(docs: DataFrame, id_column: str, source_column: str, text_column:
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-                **options) -> DataFrame:
+                weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, **options) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) of every row: what the mix takes of it, in words.
 
     Repeats count in ``taken``. Null sources form a source of their own, null and empty texts
@@ -171,24 +176,25 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     equal mix. An empty table gives an empty table.
     """
     sized = _numbered(docs, id_column, source_column, text_column)
-    taken = draw_blocks(sized, **options).groupBy("row").agg(F.sum("words").alias("taken"))
-    sizes = {r.source: r.n for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
-    goals = target_sizes({s: n for s, n in sizes.items()}, options.get("weights", WEIGHTS), options.get("max_repeats", 3))
+    goals = source_goals(sized, weights, max_repeats)
+    taken = draw_blocks(sized, goals, max_repeats, **options).groupBy("row").agg(F.sum("words").alias("taken"))
     per_source = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], goals[s]) for s in sizes], "name string, source_size long, target double")
+        [(s, *goal) for s, goal in goals.items()], "name string, source_size long, target double")
     return (sized.join(taken.hint("merge"), "row", "left").join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source",
-                    text_column: str = "text", **options) -> DataFrame:
+                    text_column: str = "text", weights: Sequence[float] = WEIGHTS, max_repeats: int = 3,
+                    **options) -> DataFrame:
     """The mix as documents: the columns of ``docs``, a row for each pass that takes words of a document.
 
     A pass that takes all of a text keeps it as it is; otherwise the text is the taken words, one
     space between them. Documents that the mix leaves out have no row.
     """
     stored = _numbered(docs, id_column, source_column, text_column, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    taken = draw_blocks(stored.select("row", "doc_id", "source", "size"), **options).groupBy("row", "pass").agg(
+    sized = stored.select("row", "doc_id", "source", "size")
+    taken = draw_blocks(sized, source_goals(sized, weights, max_repeats), max_repeats, **options).groupBy("row", "pass").agg(
         F.sum("words").alias("n"), F.sort_array(F.collect_list(F.struct("from", "words"))).alias("parts"))
     words = F.expr(rf"filter(split(doc.`{text_column}`, '[\\x20\\x09-\\x0D]+'), w -> w <> '')")
     # as the one element of an array, the words are split once and not again for every part

@@ -143,6 +143,14 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_a_source_without_words_keeps_its_turn_in_the_weights(spark):
+    rows = [(i, source, text) for i in range(40) for source, text in (("a", None), ("b", "word " * 500), ("c", "word " * 500))]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for source in "abc":
+        own = [r for r in mix if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * own[0].target + 64, source
+
+
 def test_token_records_round_trip(spark, scratch_dir):
     rng = random.Random(1)
     letters = "abzAZ'09.,!<|>=-_̸́éÉßİı²½—– 　\x00\x85 \n\t日本١’ΣςKﬁ😀"
