@@ -50,17 +50,6 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def merge_new_wins(stored: DataFrame, batch: DataFrame, key: Sequence[str],
-                   order: Sequence[str] = ()) -> DataFrame:
-    """Insert new keys and replace whole stored rows of matching keys; never delete a key.
-
-    ``stored`` holds one row per key; ``batch`` may repeat keys and carries ``order`` columns
-    saying which of its rows is last. One shuffle on the key does the whole merge.
-    """
-    tagged = union_by_name(stored.withColumn("_batch", F.lit(0)), batch.withColumn("_batch", F.lit(1)))
-    return last_per_key(tagged, key, ("_batch", *order)).drop("_batch", *order)
-
-
 def preview_upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Dry run of merging ``batch`` into ``stored`` (both one row per key): how many keys would
     be inserted, updated (some value differs, NULL equal to NULL), unchanged, or retained.

@@ -4,7 +4,9 @@ A new version is always written in full beside the stored one, which is where ev
 fires, and only then do the two change places by renaming. The version before stays in the spare
 place until the next write replaces it, so rows that were stored are never deleted before newer
 ones are in place. A failed write or rename leaves or puts back the old version, and a run that
-ended between two renames is put right when the table is next read or written.
+ended between two renames is put right when the table is next written.
+
+Readers never change a file. While a version is between places, its old rows are read where they are held.
 
 * single table: the whole table is one version.
 * year-partitioned: each year folder is. Only the years a batch touches are read, merged and
@@ -81,7 +83,7 @@ def _change_places(spark: SparkSession, path: str, spare: str, held: str) -> Non
 
 
 def restore(spark: SparkSession, path: str) -> None:
-    """Finish or undo a replacement that was cut off between two renames."""
+    """Finish or undo a replacement that was cut off between two renames. Only a table's writer may do so."""
     held, spare = _beside(path, "_held"), _beside(path, "_spare")
     if not path_exists(spark, held):
         return
@@ -93,18 +95,36 @@ def restore(spark: SparkSession, path: str) -> None:
 
 
 def scan_or_empty(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
-    """The stored table at ``path`` with its declared schema; no table gives an empty frame."""
-    schema = spec.stored_schema
+    """The stored table at ``path`` with its declared schema; no table gives an empty frame.
+
+    A table, or a year of it, that a writer is just replacing is read from the place where it is held.
+    """
+    schema, held = spec.stored_schema, _beside(path, "_held")
+    read = spark.read.schema(schema)
+    if spec.year_column is None:
+        # the last look is for a new version that has taken its place since the first
+        place = next((p for p in (path, held, path) if path_exists(spark, p)), None)
+        return read.parquet(place) if place else spark.createDataFrame([], schema)
+    while True:
+        there = _years_in(spark, path)
+        between = sorted(set(_years_in(spark, held)) - set(there))
+        if there == _years_in(spark, path):
+            break
+    tables = [read.parquet(path)] if path_exists(spark, path) else []
+    tables += [read.option("basePath", held).parquet(*[f"{held}/{year}" for year in between])] if between else []
+    return union_by_name(*tables) if tables else spark.createDataFrame([], schema)
+
+
+def open_for_update(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
+    """The stored table for a job that will replace it: a replacement that was cut off is put right first."""
     restore(spark, path)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return scan_or_empty(spark, path, spec)
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write ``df`` as the single Snappy Parquet table at ``path``, replacing it only on success.
 
-    ``df`` may read the stored table itself.
+    ``df`` may read the stored table itself, as opened by :func:`open_for_update`.
     """
     restore(spark, path)
     spare = _beside(path, "_spare")
@@ -147,7 +167,7 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, spec: Dataset
         return upsert_by_year(spark, batch, path, spec)
     keep = order_columns(batch, spec)
     incoming = conform_batch(batch, spec)
-    stored = scan_or_empty(spark, path, spec)
+    stored = open_for_update(spark, path, spec)
     write_table(spark, _merge(stored, incoming, spec, keep), path)
     return scan_or_empty(spark, path, spec)
 
@@ -176,7 +196,7 @@ def upsert_by_year(spark: SparkSession, batch: DataFrame, path: str, spec: Datas
     incoming = with_year(conform_batch(batch, spec), spec)
     years = touched_years(incoming)
     if years:
-        stored = scan_or_empty(spark, path, spec).where(year_filter(years))
+        stored = open_for_update(spark, path, spec).where(year_filter(years))
         merged = _merge(stored, incoming, spec, keep)
         laid_out = merged.repartitionByRange("year", *spec.key).sortWithinPartitions("year", *spec.key)
         write_years(spark, laid_out, path)

@@ -22,7 +22,7 @@ from marketlake.functions.text import normalized_status
 from marketlake.operators.market import report_timing
 from marketlake.operators.merge import last_per_key, union_by_name
 from marketlake.plans.series import latest_rows
-from marketlake.sources.parquet import path_exists, scan_or_empty, upsert_table, write_table
+from marketlake.sources.parquet import open_for_update, path_exists, scan_or_empty, upsert_table, write_table
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +40,11 @@ def _once_per_batch(spark: SparkSession, checkpoint: str, apply: Callable[[DataF
         marker = f"{marker_root}/{batch_id}"
         if path_exists(spark, marker):
             return
-        apply(batch, batch_id)
+        batch = batch.persist()  # its state is worked out once, however often a job reads it
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
         spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.parquet(marker)
 
     return handle
@@ -185,7 +189,7 @@ def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, wa
             for ds in sorted(touched & set(datasets)):
                 path = f"{warehouse.rstrip('/')}/{ds}"
                 new = incoming.where(F.col("dataset") == ds)
-                kept = scan_or_empty(spark, path, SERIES_LATEST).join(withdrawn, "series_code", "left_anti")
+                kept = open_for_update(spark, path, SERIES_LATEST).join(withdrawn, "series_code", "left_anti")
                 tagged = union_by_name(kept.withColumn("_b", F.lit(0)), new.withColumn("_b", F.lit(1)))
                 merged = last_per_key(tagged, SERIES_LATEST.key, ["_b"]).drop("_b")
                 write_table(spark, merged, path)

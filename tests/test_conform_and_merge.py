@@ -6,12 +6,12 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.datasets import DatasetSpec
 from marketlake.operators.conform import conform_columns, validate_table
-from marketlake.operators.merge import last_per_key, merge_new_wins
+from marketlake.operators.merge import last_per_key
+from marketlake.sources.parquet import upsert_table
 
 SPEC = DatasetSpec("test.daily", T.StructType([
     T.StructField("permno", T.IntegerType()), T.StructField("date", T.DateType()),
@@ -40,12 +40,11 @@ def test_exact_casts_pass_and_nan_becomes_null(spark):
     assert out == [T.Row(permno=2, date=D1, ret=None, code=7)]
 
 
-def test_timestamp_key_equals_date_after_cast(spark):
+def test_timestamp_key_equals_date_after_cast(spark, scratch_dir):
     stored = _df(spark, [(1, D1, 10.0, 1, 0)], "permno int, date date, ret double, code int, seq int")
     incoming = _df(spark, [(1, dt.datetime(2020, 1, 2), 11.0, 1, 1)], "permno int, date timestamp_ntz, ret double, code int, seq int")
-    a = validate_table(stored, SPEC)
-    b = validate_table(incoming, SPEC)
-    out = merge_new_wins(a, b.withColumn("seq", F.lit(1)), SPEC.key, ["seq"]).collect()
+    upsert_table(spark, stored, f"{scratch_dir}/table", SPEC)
+    out = upsert_table(spark, incoming, f"{scratch_dir}/table", SPEC).collect()
     assert [(r.permno, r.date, r.ret) for r in out] == [(1, D1, 11.0)]
 
 

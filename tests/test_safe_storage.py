@@ -66,6 +66,24 @@ def test_a_failing_rename_leaves_the_old_rows(spark, scratch_dir, monkeypatch, s
     assert len(rows_at(spark, path, spec)) == 3
 
 
+@pytest.mark.parametrize("spec", [DELISTINGS, STOCK_DAILY], ids=["single", "years"])
+def test_reads_between_all_renames_see_whole_versions(spark, scratch_dir, monkeypatch, spec):
+    path, rename, seen = f"{scratch_dir}/table", parquet._rename, []
+    keys = lambda: {r[0] for r in rows_at(spark, path, spec)}
+    make = (lambda *p: delistings(spark, *p)) if spec is DELISTINGS else (lambda *p: daily(spark, *[(x, 2000 + x % 3, 0.5 * len(p)) for x in p]))
+    parquet.upsert_table(spark, make(1, 2, 3), path, spec)
+
+    def watched(spark_, old, new):
+        seen.append(keys())
+        rename(spark_, old, new)
+        seen.append(keys())
+
+    monkeypatch.setattr(parquet, "_rename", watched)
+    parquet.upsert_table(spark, make(1, 2, 3, 4, 5), path, spec)
+    assert len(seen) >= 6 and all({1, 2, 3} <= s <= {1, 2, 3, 4, 5} for s in seen)
+    assert keys() == {1, 2, 3, 4, 5} and len(rows_at(spark, path, spec)) == 5
+
+
 def test_a_run_that_died_between_renames_is_put_right(spark, scratch_dir):
     for spec, part, batch in ((DELISTINGS, "", delistings(spark, 1)), (STOCK_DAILY, "/year=2001", daily(spark, (1, 2001, 0.5)))):
         path = f"{scratch_dir}/{spec.name}"
@@ -74,6 +92,9 @@ def test_a_run_that_died_between_renames_is_put_right(spark, scratch_dir):
         os.makedirs(os.path.dirname(f"{scratch_dir}/_held/{spec.name}{part}"), exist_ok=True)
         os.rename(path + part, f"{scratch_dir}/_held/{spec.name}{part}")
         assert rows_at(spark, path, spec) == before and len(before) == 1
+        assert not os.path.exists(path + part)  # reading moves nothing
+        parquet.upsert_table(spark, batch, path, spec)
+        assert rows_at(spark, path, spec) == before and os.path.exists(path + part)
 
 
 def series_tables(spark, folder, pages):
