@@ -3,7 +3,7 @@ bond trade status, tickers and corporate actions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import strip_delisted_suffix
@@ -86,3 +86,27 @@ def action_flags(events: DataFrame) -> DataFrame:
         "is_dividend": F.coalesce(F.col("divamt") > 0, F.lit(False)),
         "is_split": F.coalesce(F.col("facshr") != 0, F.lit(False)),
     })
+
+
+def event_adjusted_prices(daily: DataFrame, distributions: DataFrame) -> DataFrame:
+    """Prices on one basis across splits and dividends, from the distribution events alone.
+
+    An event changes the days before its ex-date: a split divides their prices by ``1 + facpr``, and the dividends of an
+    ex-date, together d, multiply them by ``1 - d / p``, where p is the last price before it. A dividend without such a
+    price, or not below it, changes nothing. Days and events of a security are put in one line, which is
+    bounded by the calendar: going forward each ex-date meets its last price, going backward each day
+    collects the factors of all later events.
+    """
+    factor = F.product(1 + F.coalesce("facpr", F.lit(0.0)))
+    events = distributions.groupBy("permno", "date").agg(factor.alias("split"), F.sum(F.coalesce("divamt", F.lit(0.0))).alias("paid"))
+    line = daily.select("permno", "date", F.abs("prc").alias("price"), F.lit(True).alias("is_day")).unionByName(
+        events.withColumn("is_day", F.lit(False)), allowMissingColumns=True)
+    forward = Window.partitionBy("permno").orderBy("date", "is_day").rowsBetween(Window.unboundedPreceding, -1)
+    line = line.withColumn("before", F.last("price", ignorenulls=True).over(forward))
+    kept = F.when((F.col("paid") > 0) & (F.col("paid") < F.col("before")), 1 - F.col("paid") / F.col("before"))
+    backward = Window.partitionBy("permno").orderBy(F.desc("date"), F.desc("is_day")).rowsBetween(Window.unboundedPreceding, 0)
+    later = lambda factors: F.coalesce(F.product(factors).over(backward), F.lit(1.0))
+    line = line.withColumn("kept", kept).withColumns({"price_factor": later(F.col("split")), "dividend_factor": later(F.col("kept"))})
+    adjusted = F.try_divide("price", "price_factor")
+    return line.where("is_day").select("permno", "date", "price_factor", adjusted.alias("adj_prc"), "dividend_factor",
+                                       (adjusted * F.col("dividend_factor")).alias("total_prc"))

@@ -79,3 +79,26 @@ def revisions_as_of(vintages: DataFrame, as_of, open_end: str = "9999-12-31") ->
     w = Window.partitionBy("series_code", "date").orderBy(F.col("realtime_start").desc(), F.col("value").desc_nulls_last())
     return (valid.withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("series_code", "date", "value", "realtime_start"))
+
+
+def membership_changes(spells: DataFrame) -> DataFrame:
+    """Members, joiners and leavers on every day on which an index's membership changes.
+
+    Repeated, overlapping and adjoining spells of a security are first made one stay. A stay adds a member on its first
+    day and takes one away on the day after its last, so members are a running sum over the days with a
+    change, of which the calendar has few, and no spell is ever spelled out in days.
+    """
+    valid = spells.where(F.col("ending").isNull() | (F.col("ending") >= F.col("start"))).select(
+        "permno", "start", F.coalesce("ending", F.lit("9999-12-31").cast("date")).alias("ending"))
+    so_far = Window.partitionBy("permno").orderBy("start", "ending")
+    reached = F.max("ending").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.coalesce(F.date_diff("start", reached) > 1, F.lit(True))
+    numbered = valid.withColumn("is_new", is_new.cast("int")).withColumn("stay", F.sum("is_new").over(so_far))
+    stays = numbered.groupBy("permno", "stay").agg(F.min("start").alias("start"), F.max("ending").alias("ending"))
+    changes = stays.select(F.explode(F.array(
+        F.struct(F.col("start").alias("date"), F.lit(1).alias("joined"), F.lit(0).alias("left")),
+        F.struct(F.when(F.col("ending") < "9999-12-31", F.date_add("ending", 1)).alias("date"), F.lit(0).alias("joined"), F.lit(1).alias("left")),
+    )).alias("c")).select("c.*").where("date is not null")
+    days = changes.groupBy("date").agg(F.sum("joined").alias("n_joined"), F.sum("left").alias("n_left"))
+    members = F.sum(F.col("n_joined") - F.col("n_left")).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    return days.select("date", members.alias("n_members"), "n_joined", "n_left")

@@ -225,3 +225,28 @@ def realtime_panel(vintages: DataFrame, catalog: DataFrame) -> DataFrame:
     w = Window.partitionBy("series_code", "vintage_date").orderBy(F.col("realtime_start").desc())
     return (valid.withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select("series_code", "vintage_date", "obs_date", "value"))
+
+
+def stitched_revisions(vintages: DataFrame) -> DataFrame:
+    """One row for each stretch of days on which an observation was published with one value.
+
+    A stored revision covers the days from ``realtime_start`` to ``realtime_end``; where several do, the latest start
+    counts. Revisions of an observation, which are few, are cut at every start and end, each piece takes the
+    value in force, and neighbouring pieces of equal value are joined. Days without a value separate rows.
+    """
+    observation = Window.partitionBy("series_code", "date").orderBy("valid_from")
+    valid = vintages.where("realtime_start <= realtime_end")
+    revisions = valid.groupBy("series_code", "date", "dataset").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("realtime_start").alias("start"), F.col("realtime_end").alias("end"), "value"))).alias("revisions"))
+    edges = F.array_sort(F.array_distinct(F.concat(
+        F.transform("revisions", lambda r: r["start"]), F.transform("revisions", lambda r: F.date_add(r["end"], 1)))))
+    cut = revisions.withColumn("edges", edges).select("series_code", "date", "dataset", "revisions", "edges", F.posexplode("edges").alias("at", "valid_from"))
+    in_force = F.try_element_at(F.filter("revisions", lambda r: (r["start"] <= F.col("valid_from")) & (F.col("valid_from") <= r["end"])), F.lit(-1))
+    # the last edge is the day after everything and has no value
+    pieces = cut.select("series_code", "date", "dataset", "valid_from", F.date_sub(F.get("edges", F.col("at") + 1), 1).alias("valid_to"),
+                        in_force.alias("r")).where("r is not null")
+    joins = (F.lag("valid_to").over(observation) == F.date_sub("valid_from", 1)) & (F.lag("r.value").over(observation).eqNullSafe(F.col("r.value")))
+    runs = pieces.withColumn("is_new", F.when(joins, 0).otherwise(1)).withColumn("run", F.sum("is_new").over(observation))
+    return runs.groupBy("series_code", "date", "run", "dataset").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.first("r.value").alias("value")).select(
+        "series_code", "date", "valid_from", "valid_to", "value", "dataset")

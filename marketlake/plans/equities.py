@@ -17,12 +17,14 @@ from marketlake.operators.market import (
     action_flags,
     decode_prices,
     delisting_adjusted_returns as _delisting_adjusted,
+    event_adjusted_prices as _event_adjusted_prices,
     split_adjust,
 )
 from marketlake.operators import audit
 from marketlake.operators.merge import last_per_key, preview_upsert
 from marketlake.operators.point_in_time import (
     members_as_of as _members_as_of,
+    membership_changes,
     name_spells as _name_spells,
     names_as_of as _names_as_of,
     select_universe,
@@ -311,3 +313,13 @@ def year_slice(spark: SparkSession, data_dir: str, dataset: str = "stock_daily",
         raise ValueError(f"{dataset}: its key holds no date column to slice by year")
     return raw_table(spark, data_dir, dataset).where(year_range(F.col(date_col), year))
 
+
+
+def event_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored daily prices on one basis across splits and dividends, from the stored distribution events."""
+    return _event_adjusted_prices(merged_daily(spark, data_dir), stored(spark, data_dir, "distributions"))
+
+
+def index_size_and_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, joiners and leavers of the index for every day on which its membership changes."""
+    return membership_changes(raw_table(spark, data_dir, "index_spells"))

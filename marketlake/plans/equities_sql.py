@@ -371,3 +371,31 @@ SELECT gvkey, datadate, fyearq, fqtr, indfmt, saleq, cogsq, xsgaq, niq, atq, ltq
 FROM fundamentals_quarterly
 QUALIFY row_number() OVER (PARTITION BY gvkey, datadate, indfmt ORDER BY row_seq DESC) = 1
 """
+
+EVENT_ADJUSTED_PRICES = "WITH " + MERGED_DAILY_CTE + "," + STORED_DISTRIBUTIONS_CTE + """,
+events AS (
+    SELECT permno, date AS ex_date, product(1 + coalesce(facpr, 0)) AS split, sum(coalesce(divamt, 0)) AS d
+    FROM stored_distributions GROUP BY 1, 2),
+priced AS (
+    SELECT e.*, (SELECT arg_max(abs(m.prc), m.date) FROM merged_daily m
+                 WHERE m.permno = e.permno AND m.date < e.ex_date AND m.prc IS NOT NULL) AS p
+    FROM events e),
+factors AS (
+    SELECT m.permno, m.date, any_value(abs(m.prc)) AS price, coalesce(product(e.split), 1) AS price_factor,
+           coalesce(product(CASE WHEN 0 < d AND d < p THEN 1 - d / p ELSE 1 END), 1) AS dividend_factor
+    FROM merged_daily m LEFT JOIN priced e ON e.permno = m.permno AND e.ex_date > m.date GROUP BY 1, 2)
+SELECT permno, date, price_factor, price / nullif(price_factor, 0) AS adj_prc, dividend_factor,
+       price / nullif(price_factor, 0) * dividend_factor AS total_prc
+FROM factors
+"""
+
+INDEX_SIZE_AND_TURNOVER = """
+WITH days AS (
+    SELECT start AS date FROM index_spells UNION SELECT ending + 1 FROM index_spells WHERE ending IS NOT NULL),
+states AS (
+    SELECT d.date, s.permno, coalesce(bool_or(s.start <= d.date AND (s.ending IS NULL OR s.ending >= d.date)), false) AS now,
+           coalesce(bool_or(s.start <= d.date - 1 AND (s.ending IS NULL OR s.ending >= d.date - 1)), false) AS before
+    FROM days d CROSS JOIN index_spells s GROUP BY 1, 2)
+SELECT date, count(*) FILTER (now) AS n_members, count(*) FILTER (now AND NOT before) AS n_joined, count(*) FILTER (before AND NOT now) AS n_left
+FROM states GROUP BY date HAVING n_joined + n_left > 0
+"""

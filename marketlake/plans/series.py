@@ -22,6 +22,7 @@ from marketlake.operators.series import (
     realtime_panel,
     rejected_elements,
     revision_history,
+    stitched_revisions,
     vintage_windows,
 )
 from marketlake.session import broadcast_if_small
@@ -156,6 +157,11 @@ def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_history(series_vintages(spark, data_dir))
 
 
+def series_revisions_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real change of the macro observations: stored revisions that only repeat a value are joined."""
+    return stitched_revisions(series_vintages(spark, data_dir))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored series: observations, date range and the missing markers the source sent for
     dates that have no stored value."""

@@ -200,3 +200,20 @@ FROM valid GROUP BY 1, 2
 SERIES_REVISIONS_IN_RANGE = "WITH " + VINTAGE_SERIES_CTE + """
 SELECT * FROM vintage_series WHERE date BETWEEN DATE '2000-01-01' AND DATE '2009-12-31'
 """
+
+SERIES_REVISIONS_STITCHED = "WITH " + VINTAGE_SERIES_CTE + """,
+v AS (SELECT * FROM vintage_series WHERE dataset LIKE 'macro.%' AND realtime_start <= realtime_end),
+edges AS (SELECT series_code, date, dataset, realtime_start AS edge FROM v
+          UNION SELECT series_code, date, dataset, realtime_end + 1 FROM v),
+pieces AS (SELECT *, lead(edge) OVER (PARTITION BY series_code, date ORDER BY edge) - 1 AS upto FROM edges),
+valued AS (
+    SELECT p.series_code, p.date, p.dataset, p.edge, p.upto, arg_max(v.value, v.realtime_start) AS value
+    FROM pieces p JOIN v ON v.series_code = p.series_code AND v.date = p.date AND v.realtime_start <= p.edge AND p.edge <= v.realtime_end
+    GROUP BY ALL),
+marked AS (
+    SELECT *, CASE WHEN lag(upto) OVER o = edge - 1 AND lag(value) OVER o = value THEN 0 ELSE 1 END AS is_new
+    FROM valued WINDOW o AS (PARTITION BY series_code, date ORDER BY edge)),
+runs AS (SELECT *, sum(is_new) OVER (PARTITION BY series_code, date ORDER BY edge) AS run FROM marked)
+SELECT series_code, date, min(edge) AS valid_from, max(upto) AS valid_to, any_value(value) AS value, any_value(dataset) AS dataset
+FROM runs GROUP BY series_code, date, run
+"""

@@ -10,6 +10,8 @@ from marketlake.streaming.jobs import (
     upsert_stream,
     valid_from_latest,
 )
+from marketlake.streaming.monitors import read_outages, request_status, run_log_outages
 
-__all__ = ["bond_trades_clean", "read_series_tables", "read_stream", "run_log_failures",
+__all__ = ["bond_trades_clean", "read_outages", "read_series_tables", "read_stream", "request_status",
+           "run_log_failures", "run_log_outages",
            "series_pages_latest", "stock_daily_upsert", "upsert_stream", "valid_from_latest"]

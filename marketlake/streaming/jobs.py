@@ -33,7 +33,7 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return reader.parquet(folder)
 
 
-def _once_per_batch(spark: SparkSession, checkpoint: str, apply: Callable[[DataFrame, int], None]):
+def once_per_batch(spark: SparkSession, checkpoint: str, apply: Callable[[DataFrame, int], None]):
     marker_root = f"{checkpoint.rstrip('/')}/applied"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +54,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(stream: DataFrame, checkpoint: str, handle, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+def start_stream(stream: DataFrame, checkpoint: str, handle, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     """Start the query with its state, if it has any, on executors' disks rather than in their memory."""
     writer = (stream.writeStream.foreachBatch(handle).outputMode(mode)
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source"))
@@ -73,8 +73,8 @@ def upsert_stream(spark: SparkSession, stream: DataFrame, path: str, spec: Datas
     """Merge every micro-batch into the stored table at ``path`` (year partitions when the
     dataset has them); within a batch the dataset's order columns decide, and a later batch
     replaces rows of its keys."""
-    return _start(stream, checkpoint,
-                  _once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, spec)),
+    return start_stream(stream, checkpoint,
+                  once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, spec)),
                   trigger=trigger)
 
 
@@ -112,8 +112,8 @@ def bond_trades_clean(spark: SparkSession, source: str, path: str, checkpoint: s
     latest = (s.groupBy(*BOND_TRADES.key)
               .agg(F.max(F.struct("msg_seq", *rest)).alias("r"))
               .select(*BOND_TRADES.key, "r.msg_seq", *[f"r.{c}" for c in rest]))
-    handle = _once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, LATEST_REPORTS))
-    return _start(latest, checkpoint, handle, mode="update", trigger=trigger)
+    handle = once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, LATEST_REPORTS))
+    return start_stream(latest, checkpoint, handle, mode="update", trigger=trigger)
 
 
 def valid_from_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -150,8 +150,8 @@ def run_log_failures(spark: SparkSession, source: str, path: str, checkpoint: st
     counts = (failed.dropDuplicates(["entry_id"])
               .groupBy("dataset", F.to_date("timestamp").alias("day"))
               .agg(F.count(F.lit(1)).alias("failures")))
-    handle = _once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, FAILURES))
-    return _start(counts, checkpoint, handle, mode="update", trigger=trigger)
+    handle = once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, FAILURES))
+    return start_stream(counts, checkpoint, handle, mode="update", trigger=trigger)
 
 
 SERIES_WITHDRAWN = DatasetSpec(
@@ -196,7 +196,7 @@ def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, wa
         finally:
             rows.unpersist()
 
-    return _start(s, checkpoint, _once_per_batch(spark, checkpoint, apply), trigger=trigger)
+    return start_stream(s, checkpoint, once_per_batch(spark, checkpoint, apply), trigger=trigger)
 
 
 def read_series_tables(spark: SparkSession, warehouse: str, datasets: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import bonds, bonds_sql, equities, equities_sql, ingest, options, research, research_sql, runlog, series, series_sql
+from marketlake.plans import bonds, bonds_sql, equities, equities_sql, ingest, options, research, research_sql, runlog, series, series_sql, stored, stored_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -75,6 +75,11 @@ CASES = [
     (series.series_revision_history, series_sql.SERIES_REVISION_HISTORY),
     (series.series_coverage, series_sql.SERIES_COVERAGE),
     (series.series_realtime_panel, series_sql.SERIES_REALTIME_PANEL),
+    (series.series_revisions_stitched, series_sql.SERIES_REVISIONS_STITCHED),
+    (equities.event_adjusted_prices, equities_sql.EVENT_ADJUSTED_PRICES),
+    (equities.index_size_and_turnover, equities_sql.INDEX_SIZE_AND_TURNOVER),
+    (stored.stock_daily_history, stored_sql.STOCK_DAILY_HISTORY),
+    (stored.stored_table_diff, stored_sql.STORED_TABLE_DIFF),
     (ingest.ingest_series_latest, series_sql.INGEST_SERIES_LATEST),
     (ingest.ingest_series_vintages, series_sql.INGEST_SERIES_VINTAGES),
 ]
