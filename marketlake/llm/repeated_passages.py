@@ -28,7 +28,7 @@ from marketlake.llm.tables import joinable_id, plain_id, write_once
 
 WINDOW_WORDS = 35
 RUN_WORDS = 8
-AUTOMATON_SEGMENTS = 5_000
+AUTOMATON_WORDS = 200_000
 
 
 class SuffixAutomaton:
@@ -79,20 +79,30 @@ class SuffixAutomaton:
             for word in words:
                 state = self.next[state][word]
                 self.count[state] += times
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
+        for state in self._by_length()[::-1]:
             self.count[self.link[state]] += self.count[state]
 
-    def repeated(self, words: list[int], size: int) -> list[int]:
-        """Starts of the runs of ``size`` words of an added text that end in two places or more."""
+    def _by_length(self) -> list[int]:
+        return sorted(range(1, len(self.next)), key=self.length.__getitem__)
+
+    def count_runs(self, size: int) -> list[int]:
+        """For each state, in how many places the last ``size`` words of its sequences end.
+
+        That is the count of its shortest ancestor of at least that length; a state's link comes before it.
+        """
+        ends = list(self.count)
+        for state in self._by_length():
+            if self.length[self.link[state]] >= size:
+                ends[state] = ends[self.link[state]]
+        return ends
+
+    def repeated(self, words: list[int], size: int, ends: list[int]) -> list[int]:
+        """Starts of the runs of ``size`` words of an added text that end in two places or more, by ``count_runs``."""
         found, state = [], 0
         for at, word in enumerate(words):
             state = self.next[state][word]
-            if at + 1 >= size:
-                match = state
-                while self.length[self.link[match]] >= size:
-                    match = self.link[match]
-                if self.count[match] > 1:
-                    found.append(at + 1 - size)
+            if at + 1 >= size and ends[state] > 1:
+                found.append(at + 1 - size)
         return found
 
 
@@ -152,7 +162,7 @@ def _documents_keyed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _segment_texts(candidates: DataFrame, size: int) -> DataFrame:
-    """The words of the candidates' segments: (doc_id, version, first, key, seen, digest, segment)."""
+    """The words of the candidates' segments: (doc_id, version, first, key, many, n, digest, segment), n being their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in ta.text_chunks(batch, "text"):
@@ -168,12 +178,12 @@ def _segment_texts(candidates: DataFrame, size: int) -> DataFrame:
                 at = pa.array(row + texts.first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(at), batch.column(1).take(at), flat.field("first"), flat.field("key"),
-                     flat.field("seen"), ta.as_long(np.array([xxhash.xxh64_intdigest(c) for c in cut], np.uint64)),
+                     flat.field("many"), pa.array((windows + size - 1).astype(np.int64)), ta.as_long(np.array([xxhash.xxh64_intdigest(c) for c in cut], np.uint64)),
                      pa.array(cut, pa.binary())],
-                    ["doc_id", "version", "first", "key", "seen", "digest", "segment"])
+                    ["doc_id", "version", "first", "key", "many", "n", "digest", "segment"])
 
     return candidates.select("doc_id", "version", "text", "segments").mapInArrow(
-        run, "doc_id long, version long, first int, key long, seen long, digest long, segment binary")
+        run, "doc_id long, version long, first int, key long, many boolean, n long, digest long, segment binary")
 
 
 def _match_in_shards(distinct: DataFrame, size: int) -> DataFrame:
@@ -188,8 +198,9 @@ def _match_in_shards(distinct: DataFrame, size: int) -> DataFrame:
         for words, _ in texts:
             automaton.add(words)
         automaton.count_ends(texts)
+        ends = automaton.count_runs(size)
         for (digest, _, _), (words, _) in zip(shard, texts):
-            yield digest, automaton.repeated(words, size)
+            yield digest, automaton.repeated(words, size, ends)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> pa.RecordBatch:
@@ -267,33 +278,37 @@ def _without_repeats(found: DataFrame, size: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id_column: str = "doc_id",
-                             text_column: str = "text", automaton_segments: int = AUTOMATON_SEGMENTS) -> DataFrame:
+                             text_column: str = "text", automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept, kept_sha256) of every row.
 
     ``kept`` is the text without its repeated words, one space between words, and null where
     nothing was removed; ``kept_sha256`` is the checksum of the kept words in either case. All
     copies of a passage go, and windows are judged on the input, not on what is left. Null, empty
     and short texts have no window and stay as they are. Repeated rows count as further places.
-    A key that occurs more than ``automaton_segments`` times goes by window hashes
-    instead of one automaton, so that no task has to hold it.
+    A key whose distinct segments have more than ``automaton_words`` words goes by window hashes
+    instead of one automaton, so that no task has to hold it; copies of a segment don't count. An empty table gives an empty one.
     """
     size = window_words
     texts = docs.select(joinable_id(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn(
         "version", F.xxhash64("text"))
     keyed = write_once(_documents_keyed(texts, size), "passage-keys")
     document = ["doc_id", "version"]
-    repeated = (keyed.select(F.explode(F.arrays_zip("keys", "again")).alias("s"))
-                .groupBy(F.col("s.keys").alias("key")).agg(F.sum(F.when(F.col("s.again"), 2).otherwise(1)).alias("seen"))
-                .where("seen > 1"))
+    repeated = (keyed.select(F.explode(F.arrays_zip("keys", "again", "windows")).alias("s"))
+                .groupBy(F.col("s.keys").alias("key")).agg(F.sum(F.when(F.col("s.again"), 2).otherwise(1)).alias("seen"),
+                                                           (F.sum(F.col("s.windows") + size - 1) > automaton_words).alias("many"))
+                .where("seen > 1").drop("seen"))
     candidates = (keyed.select(*document, F.explode(F.arrays_zip("keys", "firsts", "windows")).alias("s"))
                   .select(*document, F.col("s.keys").alias("key"), F.col("s.firsts").alias("first"), F.col("s.windows").alias("windows"))
                   .join(repeated.hint("merge"), "key").groupBy(*document)
-                  .agg(F.collect_set(F.struct("first", "windows", "key", "seen")).alias("segments")))
+                  .agg(F.collect_set(F.struct("first", "windows", "key", "many")).alias("segments")))
     with_text = write_once(texts.join(candidates.hint("merge"), document), "passage-candidates")
     segments = write_once(_segment_texts(with_text, size), "passage-segments")
-    distinct = segments.groupBy("key", "seen", "digest").agg(F.count("*").alias("times"), F.first("segment").alias("segment"))
-    few = F.col("seen") <= automaton_segments
-    starts = _match_in_shards(distinct.where(few), size).unionByName(_match_by_window(distinct.where(~few), size))
+    distinct = segments.groupBy("key", "many", "n", "digest").agg(F.count("*").alias("times"), F.first("segment").alias("segment"))
+    # most words of the keys seen most often are copies; what is left without them tells whether an automaton can hold a key
+    most_seen = write_once(distinct.where("many"), "passage-most-seen")
+    too_large = most_seen.groupBy("key").agg(F.sum("n").alias("words")).where(F.col("words") > automaton_words).select("key").hint("merge")
+    shards = distinct.where("not many").unionByName(most_seen.join(too_large, "key", "left_anti"))
+    starts = _match_in_shards(shards, size).unionByName(_match_by_window(most_seen.join(too_large, "key", "left_semi"), size))
     places = (segments.select(*document, "first", "key", "digest").join(starts.where(F.size("starts") > 0).hint("merge"), ["key", "digest"])
               .select(*document, F.transform("starts", lambda s: s + F.col("first")).alias("starts"))
               .groupBy(*document).agg(F.flatten(F.collect_set("starts")).alias("starts")))

@@ -13,7 +13,7 @@ from marketlake.llm.benchmark_overlap import find_benchmark_overlap
 from marketlake.llm.components import connected_components
 from marketlake.llm.license_scan import PHRASES, scan_licenses
 from marketlake.llm.quality_rules import RULES, apply_policy, policy_ablation, rule_ledger
-from marketlake.llm.repeated_passages import remove_repeated_passages
+from marketlake.llm.repeated_passages import SuffixAutomaton, remove_repeated_passages
 from marketlake.llm.simhash_groups import close_pairs, majority_bits, near_duplicate_groups
 from tests.llm.texts import ALNUM, LOWER, SPACED, odd_rows, table
 
@@ -22,9 +22,9 @@ def sortable(rows):
     return sorted((tuple(r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("window, automaton_segments", [(6, 5_000), (12, 1), (3, 40)])
-def test_repeated_passages(spark, window, automaton_segments):
-    rows = odd_rows(window)
+@pytest.mark.parametrize("window, automaton_words", [(6, 200_000), (12, 1), (3, 400), (5, 60)])
+def test_repeated_passages(spark, window, automaton_words):
+    rows = odd_rows(window) + [(i, "a b " * (i % 40) + "c " * (i % 50)) for i in range(7_000, 7_060)]
     words = [SPACED.findall(t or "") for _, t in rows]
     places = Counter(tuple(w[i:i + window]) for w in words for i in range(len(w) - window + 1))
     expected = []
@@ -32,7 +32,7 @@ def test_repeated_passages(spark, window, automaton_segments):
         covered = {j for i in range(len(w) - window + 1) if places[tuple(w[i:i + window])] > 1 for j in range(i, i + window)}
         kept = " ".join(x for j, x in enumerate(w) if j not in covered)
         expected.append((doc_id, len(w), len(covered), hashlib.sha256(kept.encode()).hexdigest()))
-    got = remove_repeated_passages(table(spark, rows), window, automaton_segments=automaton_segments).drop("kept")
+    got = remove_repeated_passages(table(spark, rows), window, automaton_words=automaton_words).drop("kept")
     assert sortable(got.collect()) == sortable(expected)
 
 
@@ -42,6 +42,18 @@ def test_a_run_of_one_word_repeats_itself(spark):
     assert got == {1: 41, 2: 0}
 
 
+def test_passages_of_a_very_long_repetitive_text(spark):
+    n = 1_000_000
+    rows = [(1, "0 " * n), (2, "0 1 " * 150 + "and so on")]
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeated_passages(table(spark, rows), 35).collect()}
+    assert got == {1: (n, n), 2: (303, 300)}
+    for words in ([0] * 100_000, [0, 1] * 50_000):
+        automaton = SuffixAutomaton()
+        automaton.add(words)
+        automaton.count_ends([(words, 1)])
+        assert len(automaton.repeated(words, 35, automaton.count_runs(35))) == len(words) - 34
+
+
 def test_benchmark_overlap(spark):
     rows = odd_rows(5)
     items = [(1, "b a d"), (2, None), (3, " , "), (30, rows[30][1]), (31, rows[40][1]), (32, rows[40][1]), (33, "c-C;a'b a.c a b c d e A"), (None, rows[50][1]), (None, "e e d")]
