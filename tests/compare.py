@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("stock_daily", "distributions", "delistings", "security_names", "index_spells",
@@ -23,6 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
