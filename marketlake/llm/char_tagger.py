@@ -102,8 +102,8 @@ def _gradients(model: Tagger, symbols: np.ndarray, tags: np.ndarray) -> dict[str
     return found
 
 
-def train_tagger(symbols: np.ndarray, tags: np.ndarray, n_symbols: int, n_tags: int, hidden: int = 16, passes: int = 6,
-                 batch: int = 50, rate: float = 0.02, seed: int = 0) -> Tagger:
+def train_tagger(symbols: np.ndarray, tags: np.ndarray, n_symbols: int, n_tags: int, hidden: int = 16, passes: int = 3,
+                 batch: int = 25, rate: float = 0.02, seed: int = 0) -> Tagger:
     """Learn from (windows x characters) symbols and their tags, by Adam with a falling rate."""
     rng = np.random.default_rng(seed)
     model = new_tagger(n_symbols, n_tags, hidden, rng)

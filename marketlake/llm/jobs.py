@@ -124,7 +124,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
-                        listed("spans").alias("spans"))
+                        listed("spans").alias("spans"), F.size(F.filter("spans", lambda s: s["kind"] == "secret")).cast("long").alias("n_secret"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

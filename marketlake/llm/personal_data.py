@@ -1,18 +1,21 @@
-"""Finding personal data in texts: e-mail and IP addresses, card and phone numbers.
+"""Finding personal data in texts: e-mail and IP addresses, card and phone numbers, and secrets such as access tokens.
 
 Rules find the usual written forms. A character tagger (bidirectional LSTM with CRF transitions),
-trained on labelled spans, adds forms that the rules don't cover, such as phone numbers
-without a country code or addresses with spaces around the @ sign. It reads a text in overlapping
+trained on labelled spans, adds what rules don't cover: phone numbers without a country code, addresses
+with spaces around the @ sign, and random strings that the words before them give away as secrets. It reads a text in overlapping
 windows; each window decides on the characters in its middle, where it sees context on both
 sides, and spans are then read off the whole text's tags, so none is cut at a window's edge.
-Personal data of these kinds has a digit or an @ sign. Only what lies near a digit is read, and
+Data of these kinds has a digit or an @ sign. Only what lies near a digit is read, and
 around an @ sign all that an address can reach.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import text_arrays as ta
 from marketlake.llm.char_tagger import Tagger, best_tags, train_tagger
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 WINDOW, STRIDE = 64, 32
 TRAINING_WINDOWS = 3_000
 _MARGIN = (WINDOW - STRIDE) // 2
@@ -39,6 +42,7 @@ _WORD_REST = re.compile(r"[A-Za-z0-9.-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+={0,2}")
 #: What the tagger's spans of numbers must look like, so that it never marks plain words or lone numbers.
 _SHAPES = {
     "ip": re.compile(r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}"),
@@ -47,6 +51,9 @@ _SHAPES = {
 }
 
 
+_START = attrgetter("start", "end")
+
+
 class Span(NamedTuple):
     """Characters ``start`` to ``end`` (exclusive) of a text; order is by kind as listed, then start."""
 
@@ -75,10 +82,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _is_byte(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or "0") < 256
+
+
 def rule_spans(text: str) -> list[Span]:
     """Spans by the rules: leftmost and non-overlapping for each kind; a match that fails its test is dropped."""
     found = [Span("email", *s) for s in _emails(text)] if "@" in text else []
-    found += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
@@ -100,8 +112,12 @@ def labelled_examples(carriers: list[str], n: int = TRAINING_WINDOWS, seed: int
         at, dot = pick(("@", "."), ("@", "."), (" @ ", "."), (" @ ", " . "))
         return f"{letters(2, 9)}{pick('', '.', '_')}{pick(digits(2), letters(2, 7))}{at}{letters(3, 16)}{dot}{pick('com', 'org', 'net', 'de', 'example.com')}"
 
+    def secret() -> str:
+        alphabet = pick("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+        return "".join(rng.choice(list(alphabet), rng.integers(20, 45)))
+
     def other() -> str:
-        return pick(letters(3, 9) + "=" + rng.bytes(9).hex(), rng.bytes(16).hex(), letters(4, 9).upper() + digits(5),
+        return pick(rng.bytes(int(rng.integers(8, 24))).hex(), letters(4, 9).upper() + digits(5),
                     f"{digits(4)}-{digits(2)}-{digits(2)}", f"{digits(2)}.{digits(2)}", digits(int(rng.integers(1, 9))), f"v{digits(1)}.{digits(1)}.{digits(1)}")
 
     gap = lambda: pick(" ", "-", "-", ".")
@@ -109,15 +125,22 @@ def labelled_examples(carriers: list[str], n: int = TRAINING_WINDOWS, seed: int
             "card": lambda: pick("", " ", "-", ".", " - ").join(digits(4) for _ in range(4)),
             "phone": lambda: pick(f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}",
                                   gap().join((digits(3), digits(3), digits(4))), f"+{digits(2)} {digits(3)} {digits(6)}")}
+    make["secret"] = secret
+    named = lambda *names: pick(*names) + pick("=", ": ", " = ", ":") + pick('"', '"', "'", "")
     symbols, tags = np.full((n, WINDOW), _PAD), np.zeros((n, WINDOW), np.int64)
     for row in range(n):
         kind = rng.integers(-1, len(KINDS)) if row % 4 else -1
         span = other() if kind < 0 else make[KINDS[kind]]()
-        words = " ".join(letters(2, 9) + pick("", "", "", ",", ".") for _ in range(30))
-        carrier = (pick(*carriers) if carriers and row % 3 else words).ljust(2 * WINDOW)
+        carrier = pick(*carriers) if carriers and row % 3 else " ".join(letters(2, 9) + pick("", "", "", ",", ".") for _ in range(30))
+        carrier = carrier.ljust(2 * WINDOW)
         cut = int(rng.integers(0, len(carrier) - WINDOW + 1))
         place = int(rng.integers(0, WINDOW))
-        text = carrier[cut:cut + place] + pick(" ", " ", ": ", "\n") + span + pick(" ", " ", ", ", ".\n") + carrier[cut + place:]
+        lead = ""
+        if kind == KINDS.index("secret"):
+            lead = named("token", "TOKEN", "secret", "api_key", "API_KEY", "password", "access_token", "auth")
+        elif kind < 0 and len(span) >= 16 and row % 2:
+            lead = named("sha256", "md5", "commit", "id", "checksum")
+        text = carrier[cut:cut + place] + pick(" ", " ", ": ", "\n") + lead + span + pick(" ", " ", ", ", ".\n") + carrier[cut + place:]
         start = text.find(span, place)
         first = int(rng.integers(0, max(1, len(text) - WINDOW + 1)))
         window = _symbols(text)[first:first + WINDOW]
@@ -194,6 +217,7 @@ def _tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
     tags = np.concatenate([best_tags(model, every[at:at + _DECODED_AT_ONCE])[:, _MARGIN:_MARGIN + STRIDE]
                            for at in range(0, len(every), _DECODED_AT_ONCE)])
     found: list[list[Span]] = [[] for _ in texts]
+    secrets: dict[int, list[tuple[int, int]]] = {}
     place = (first_of[:, None] + np.arange(STRIDE)).ravel()
     tag, row = tags.ravel(), np.repeat(row_of, STRIDE)
     new = np.ones(len(tag) + 1, bool)
@@ -205,6 +229,10 @@ def _tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
             first, end = int(place[low]), min(len(text), int(place[high - 1]) + 1)
             if kind == "email":
                 span = _tagged_address(text, first, end)
+            elif kind == "secret":
+                runs = secrets.setdefault(row[low], [m.span() for m in _SECRET.finditer(text)])
+                at = bisect_left(runs, (end,)) - 1  # the last string that starts before the tags end
+                span = runs[at] if at >= 0 and runs[at][1] > first else None
             else:
                 match = _SHAPES[kind].search(text, max(0, first - 1), min(len(text), end + 1))
                 span = match and match.span()
@@ -218,12 +246,15 @@ def all_spans(texts: list[str], model: Tagger) -> list[tuple[list[Span], list[Sp
     out = []
     for text, tagged in zip(texts, _tagged_spans(texts, model)):
         base = rule_spans(text)
-        kept = list(base)
-        for span in tagged:
-            alone = not any(span.start < s.end and s.start < span.end for s in kept)
+        starts, ends = [s.start for s in sorted(base, key=_START)], list(accumulate((s.end for s in sorted(base, key=_START)), max))
+        kept, done = list(base), 0
+        for span in sorted(set(tagged), key=_START):
+            before = bisect_left(starts, span.end)  # of the rules' spans that start in time, does one end too late?
+            alone = span.start >= done and not (before and ends[before - 1] > span.start)
             whole = not (text[span.start - 1:span.start].isalnum() or text[span.end:span.end + 1].isalnum())
             if alone and whole:
                 kept.append(span)
+                done = span.end
         out.append((base, sorted(kept, key=lambda s: (KINDS.index(s.kind), s.start))))
     return out
 

@@ -23,6 +23,7 @@ from marketlake.llm.tables import write_once
 WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 32
 SHARD_SLOTS = 1 << 16
+SLOTS_PER_TASK = 1 << 22
 ROWS_PER_GROUP = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -143,9 +144,11 @@ def draw_blocks(sized: DataFrame, goals: dict[str | None, tuple[int, float]], ma
                         [pa.array(np.full(len(block), number)), pa.array(block), pa.array(np.full(len(block), p))],
                         ["number", "block", "pass"])
 
+    # few rows say how many slots there are, so they are dealt to as many tasks as the slots need
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // SLOTS_PER_TASK))
     counts = spark.range(shards).select("id").mapInArrow(count, "shard long, number long, n long")
     running = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slots = counts.select("number", (F.sum("n").over(running) - F.col("n")).alias("first"), "n").where("n > 0").mapInArrow(
+    slots = counts.select("number", (F.sum("n").over(running) - F.col("n")).alias("first"), "n").where("n > 0").repartition(tasks, "number", "first").mapInArrow(
         fill, "number long, block long, pass long")
 
     numbers = F.broadcast(spark.createDataFrame(list(enumerate(names)), "number long, name string"))

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from marketlake.llm import text_arrays as ta
 
 MASK_DELTA = 0xA282EAD8
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 64 << 20
 _HEAD = struct.Struct("<QI")
 _ABOUT = struct.Struct("<qI")
 _CHUNK_BYTES = 2 << 20
@@ -49,7 +49,7 @@ class Encoder:
     White space separates tokens for good, and so does the place where an ASCII letter or digit
     meets a punctuation mark other than the apostrophe. Pieces between such places are encoded
     once and looked up by hash afterwards. This holds for tokenizers that drop white space, fold
-    case and never join letters to marks; ``splits_at_space`` tests a given one.
+    case and never join letters to marks. Others, found out on a sample text, get every text whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,6 +60,9 @@ class Encoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
+        self.by_pieces = True
+        sample = ta.Texts(0, 1, np.frombuffer(_SAMPLE.encode(), np.uint8), np.array([0, len(_SAMPLE.encode())]))
+        self.by_pieces = bool(self.ends_word.any()) and np.array_equal(self.encode(sample)[0], self._encode_each([_SAMPLE])[0])
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
@@ -96,6 +99,10 @@ class Encoder:
 
     def encode(self, texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids begin (n + 1 values)."""
+        if not self.by_pieces:
+            raw = texts.data.tobytes()
+            found = self._encode_each([raw[b:e].decode("utf-8", "replace") for b, e in zip(texts.offsets[:-1], texts.offsets[1:])])
+            return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)])
         data = ta.LOWER[texts.data]
         plain, mark = _DIGIT_OR_LETTER[data], _MARK[data]
         cuts = np.flatnonzero((plain[1:] & mark[:-1]) | (mark[1:] & plain[:-1])) + 1
@@ -118,6 +125,10 @@ class Encoder:
         return ids, before[words.of_text]
 
 
+#: Words in both cases, with white space, digits and marks in all ways next to each other.
+_SAMPLE = """The quick  Brown\tfox's den isn't at No.12b-3c;\n\n x+y=Z2 (see "Part_IV", p. 7/8)... It 'was' 3,000.50 EUR! A1 #tag @you 'tis\r\n end """
+
+
 _encoders: dict[int, Encoder] = {}
 
 
@@ -153,10 +164,11 @@ def records_in(data: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
-                        text_column: str = "text", records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
+                        text_column: str = "text", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Encode every whole text, write record files and their index under ``folder``; returns the index.
 
-    ``end_id`` closes every sequence; a null or empty text is that id alone. Rows with equal ids
+    ``end_id`` closes every sequence; a null or empty text is that id alone. A file takes records until it has
+    ``file_bytes``, so only a single longer record makes a larger one. Rows with equal ids
     keep a record each; rows without an id have none. Special tokens' strings in a text are ordinary text. Spark's own writer
     commits the files, so retried tasks leave no partial or double records. The index is made
     by reading the files back and checking every record. An empty table gives an empty index.
@@ -168,18 +180,22 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         end = np.array([end_id], np.uint32)
+        number, written = 0, 0
         for batch in batches:
             for texts in ta.text_chunks(batch, "text", _CHUNK_BYTES):
                 ids, first = encoder.encode(texts)
                 doc_ids = batch.column(0)[texts.first:texts.last].to_pylist()
-                yield pa.RecordBatch.from_arrays([pa.array(
-                    [frame(d, np.concatenate((ids[b:e], end)), encoder.width)
-                     for d, b, e in zip(doc_ids, first[:-1], first[1:])], pa.binary())], ["record"])
+                records = [frame(d, np.concatenate((ids[b:e], end)), encoder.width) for d, b, e in zip(doc_ids, first[:-1], first[1:])]
+                before = written + np.cumsum([0, *(len(r) + 1 for r in records)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[:-1] // file_bytes), pa.array(np.arange(number, number + len(records))), pa.array(records, pa.binary())],
+                    ["piece", "number", "record"])
+                number, written = number + len(records), int(before[-1])
 
     ordered = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where(
         "doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-     .write.option("maxRecordsPerFile", records_per_file).text(f"{folder}/records"))
+    records = ordered.mapInArrow(run, "piece long, number long, record binary").sortWithinPartitions("piece", "number")
+    records.select("piece", F.col("record").cast("string")).write.partitionBy("piece").text(f"{folder}/records")
     index_token_records(spark, f"{folder}/records").write.parquet(f"{folder}/index")
     return token_index(spark, folder)
 
@@ -214,7 +230,10 @@ def index_token_records(spark: SparkSession, records: str) -> DataFrame:
 
 
 def read_token_records(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
-    """(doc_id, ids) of the records at the ``wanted`` rows (file, offset, length) of the index, or of all."""
+    """(doc_id, ids) of the records at the ``wanted`` rows (file, offset, length) of the index, or of all.
+
+    Only the files that hold a wanted record are kept, one at a time, and only its bytes are checked and decoded.
+    """
     wanted = spark.read.parquet(f"{folder}/index") if wanted is None else wanted
     places = wanted.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
 

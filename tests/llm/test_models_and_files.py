@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm import char_tagger
+from marketlake.llm import char_tagger, personal_data
 from marketlake.llm.language_id import identify_language, learn_profiles
 from marketlake.llm.personal_data import KINDS, all_spans, find_personal_data, labelled_examples, learn_tagger, passes_luhn
 from marketlake.llm.quality_model import fit_discriminant, score_quality, text_statistics
@@ -19,8 +19,6 @@ from marketlake.llm.source_mix import mix_sources, mixed_documents, permuted, ta
 from marketlake.llm.token_records import read_token_records, records_in, write_token_records
 from tests.llm.texts import odd_rows, table
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
 
 def test_language_profiles_tell_held_out_texts(spark):
     rng = random.Random(1)
@@ -115,6 +113,42 @@ def test_long_spaced_addresses_are_found_whole_at_any_place(tagger, address):
     assert [[text[s.start:s.end] for s in spans] for text, (_, spans) in zip(texts, all_spans(texts, tagger))] == [[address]] * 32
 
 
+def test_tagger_finds_what_rules_do_not(tagger):
+    # All numbers, addresses and secrets are made up for the test; the words were not learned from.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("bdefghilmnoprstu") for _ in range(rng.randint(2, 9)))
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    make = {"phone": lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", "email": lambda: f"{word()}.{word()} @ {word()}s.com",
+            "secret": lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))}
+    lead = {"secret": ['token = "', "api_key: "], "phone": ["", "call "], "email": ["", "write to "]}
+    wanted, texts = [], []
+    for i in range(300):
+        kind = rng.choice([*make, None])
+        before = " ".join(word() for _ in range(rng.randint(5, 40))) + " "
+        span = make[kind]() if kind else rng.choice([f"{digits(4)}-{digits(2)}-{digits(2)}", f"v{digits(1)}.{digits(2)}", f"{digits(3)} {word()}"])
+        before += rng.choice(lead[kind]) if kind else ""
+        texts.append(f"{before}{span} {' '.join(word() for _ in range(20))}")
+        wanted.append({(kind, len(before), len(before) + len(span))} if kind else set())
+    found = [{tuple(s) for s in spans} for _, spans in all_spans(texts, tagger)]
+    right = sum(len(a & b) for a, b in zip(wanted, found))
+    assert right >= 0.9 * sum(map(len, wanted)) and right >= 0.95 * sum(map(len, found))
+
+
+def test_reading_near_digits_finds_what_reading_everything_does(tagger, monkeypatch):
+    # The spans are made up for the test.
+    texts = [("plain words and more of them " * (i % 9)) + "(277) 555-1865 and then ann @ example . org " + "a word " * i for i in range(60)]
+    near = all_spans(texts, tagger)
+    monkeypatch.setattr(personal_data, "_address_strides", lambda text: list(range(len(text) // personal_data.STRIDE + 1)))
+    assert all_spans(texts, tagger) == near
+
+
+def test_long_runs_of_digits_and_many_spans(tagger):
+    # The addresses are made up for the test.
+    text = "0" * 5_000 + "1.1.1.1 " + "9" * 6_000 + ".1.1.1 " + "a@b.example 10.0.0.1 " * 20_000
+    (base, spans), = all_spans([text], tagger)
+    assert len(base) == len(spans) == 40_001
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest():
     goals = target_sizes({"a": 10, "b": 1000, None: 500, "c": 300})
     assert goals["a"] == 30 and abs(sum(goals.values()) - 1810) < 1e-6
@@ -151,25 +185,28 @@ def test_a_source_without_words_keeps_its_turn_in_the_weights(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * own[0].target + 64, source
 
 
-def test_token_records_round_trip(spark, scratch_dir):
-    rng = random.Random(1)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_records_round_trip(spark, scratch_dir, name):
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     letters = "abzAZ'09.,!<|>=-_̸́éÉßİı²½—– 　\x00\x85 \n\t日本١’ΣςKﬁ😀"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
     texts += ["<|endoftext|> a", "don't we'll 'sab ('re) x's.", None, "", "word " * 30_000]
     rows = list(enumerate(texts))
     rng.shuffle(rows)
-    index = write_token_records(table(spark, [*rows, (None, "no id")]), scratch_dir + "/tokens", TOKENIZER, end_id=1, records_per_file=200)
+    index = write_token_records(table(spark, [*rows, (None, "no id")]), scratch_dir + "/tokens", path, end_id=1, file_bytes=20_000)
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in index.collect()}
-    tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
+    tokenizer, start = Tokenizer.from_file(path), 0
     tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert got[doc_id] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), repr(text)
         start += len(ids)
+    files = index.groupBy("file").agg(F.sum(F.col("length") + 0).alias("bytes"), F.max("length").alias("longest")).collect()
+    assert len(files) > 8 and all(f.bytes < 20_000 + f.longest for f in files)
     some = index.where(F.col("doc_id") % 97 == 0)
     for r in read_token_records(spark, scratch_dir + "/tokens", some).collect():
         assert r.ids == [*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 1]
-    empty = write_token_records(table(spark, []), scratch_dir + "/none", TOKENIZER, end_id=1)
+    empty = write_token_records(table(spark, []), scratch_dir + "/none", path, end_id=1)
     assert empty.count() == 0
 
 
