@@ -64,8 +64,9 @@ def rolling_beta(daily: DataFrame, market: DataFrame, window: int = 252, min_pai
     ``window - 1`` predecessors: sample covariance over sample variance of the market, using
     days where both returns exist; NULL below ``min_pairs`` pairs or with zero variance.
 
-    Each window's sums are the difference of two running sums, so a row costs the same however
-    long the window. Rounding could hide a constant market, so that case is decided exactly:
+    A security's rows are cut into blocks as long as the window, so each window is the end of one block and the
+    start of the next. Sums run from both ends of each block, so a row costs the same however long the window, and
+    no value counts outside the windows that hold it. Rounding could hide a constant market, so that case is decided exactly:
     days with both returns are numbered by runs of equal market returns, and a window whose
     first and last such day are in one run has no variance.
     """
@@ -78,11 +79,18 @@ def rolling_beta(daily: DataFrame, market: DataFrame, window: int = 252, min_pai
     changed = F.when(F.col("m").isNotNull() & ~F.col("m").eqNullSafe(F.col("before")), 1).otherwise(0)
     terms = {"n": F.when(F.col("m").isNotNull(), 1).otherwise(0), "sr": F.coalesce("r", F.lit(0.0)), "sm": F.coalesce("m", F.lit(0.0)),
              "srm": F.coalesce(F.col("r") * F.col("m"), F.lit(0.0)), "smm": F.coalesce(F.col("m") * F.col("m"), F.lit(0.0))}
-    x = x.select("permno", "date", "m", F.sum(changed).over(until_now).alias("run"),
-                 *[F.sum(t).over(until_now).alias(k) for k, t in terms.items()])
+    x = x.select("permno", "date", "m", F.sum(changed).over(until_now).alias("run"), (F.row_number().over(along) - 1).alias("at"),
+                 *[t.alias(k) for k, t in terms.items()]).withColumn("block", F.floor(F.col("at") / window))
+    of_block = Window.partitionBy("permno", "block")
+    so_far = of_block.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    to_the_end = of_block.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    x = x.select("permno", "date", "m", "run", "at", *[F.sum(k).over(so_far).alias(k) for k in terms],
+                 *[F.sum(k).over(to_the_end).alias(f"{k}_left") for k in terms])
     inside = along.rowsBetween(-(window - 1), 0)
     run = F.when(F.col("m").isNotNull(), F.col("run"))
-    x = x.select("permno", "date", *[(F.col(k) - F.coalesce(F.lag(k, window).over(along), F.lit(0))).alias(k) for k in terms],
+    # the last row of a block needs nothing of the block before
+    earlier = {k: F.when(F.col("at") % window < window - 1, F.lag(f"{k}_left", window - 1).over(along)) for k in terms}
+    x = x.select("permno", "date", *[(F.col(k) + F.coalesce(e, F.lit(0))).alias(k) for k, e in earlier.items()],
                  (F.min(run).over(inside) == F.max(run).over(inside)).alias("constant"))
     n = F.nullif(F.col("n"), F.lit(0))
     beta = F.try_divide(F.col("srm") - F.col("sr") * F.col("sm") / n, F.col("smm") - F.col("sm") * F.col("sm") / n)

@@ -10,19 +10,19 @@ from marketlake.operators.point_in_time import members_as_of, names_as_of
 from marketlake.plans.common import raw_table, stored
 from marketlake.plans.equities import merged_daily, monthly_security_returns
 from marketlake.session import run_folder
-from marketlake.sources.parquet import write_years
+from marketlake.sources.parquet import write_table
 
 
 def build_research_panel(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every index member-day with its full return, price, market value and the identity then in force,
-    stored by year at ``path`` and read back. Nothing in a row depends on what came after its date."""
+    stored by year at ``path`` in place of any earlier panel and read back. Nothing in a row depends on what came after its date."""
     path = path or f"{run_folder(spark, 'research_panel')}/panel"
     returns = delisting_adjusted_returns(merged_daily(spark, data_dir), stored(spark, data_dir, "delistings"), carry=("prc", "shrout"))
     members = members_as_of(returns, raw_table(spark, data_dir, "index_spells"))
     panel = names_as_of(members, stored(spark, data_dir, "security_names")).select(
         "permno", "date", "ret_adj", F.abs("prc").alias("price"), (F.abs("prc") * F.col("shrout") * 1000).alias("market_cap"),
         "ticker", "comnam", "exchcd", "shrcd", "siccd", F.year("date").alias("year"))
-    write_years(spark, panel.repartitionByRange("year", "permno").sortWithinPartitions("year", "permno"), path)
+    write_table(spark, panel.repartitionByRange("year", "permno").sortWithinPartitions("year", "permno"), path, partition_by=("year",))
     return spark.read.schema(panel.schema).parquet(path)
 
 

@@ -121,14 +121,14 @@ def open_for_update(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFr
     return scan_or_empty(spark, path, spec)
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` as the single Snappy Parquet table at ``path``, replacing it only on success.
+def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as the whole Snappy Parquet table at ``path``, replacing it only on success.
 
     ``df`` may read the stored table itself, as opened by :func:`open_for_update`.
     """
     restore(spark, path)
     spare = _beside(path, "_spare")
-    df.write.option("compression", "snappy").mode("overwrite").parquet(spare)
+    df.write.option("compression", "snappy").mode("overwrite").partitionBy(*partition_by).parquet(spare)
     _change_places(spark, path, spare, _beside(path, "_held"))
 
 

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.datasets import SERIES_CATALOG_SCHEMA, SERIES_LATEST, SERIES_PAGES_SCHEMA, DELISTINGS, STOCK_DAILY
+from marketlake.datasets import SERIES_CATALOG_SCHEMA, SERIES_LATEST, SERIES_PAGES_SCHEMA, DELISTINGS, INDEX_SPELLS, SECURITY_NAMES, STOCK_DAILY
 from marketlake.functions.casts import guarded_cast
 from marketlake.functions.text import is_decimal_text
 from marketlake.operators.bonds import clean_price, solve_yield
 from marketlake.operators.returns import rolling_beta, size_deciles
-from marketlake.plans import bonds, ingest
+from marketlake.plans import bonds, ingest, research
 from marketlake.plans.runlog import log_daily_load
 from marketlake.plans.series import latest_rows
 from marketlake.sources import parquet
@@ -203,6 +203,29 @@ def test_beta_of_a_constant_market_is_null(spark):
         assert np.isclose(got[i], np.cov(r[low:i + 1], m[low:i + 1])[0, 1] / np.var(m[low:i + 1], ddof=1))
 
 
+def test_an_infinite_return_leaves_beta_with_its_window(spark):
+    rng = np.random.default_rng(4)
+    r, m = rng.normal(0, 0.01, 90), rng.normal(0, 0.01, 90)
+    r[7], r[40] = np.inf, 1e9
+    held = spark.createDataFrame([(1, DAY + dt.timedelta(i), float(x)) for i, x in enumerate(r)], "permno int, date date, ret double")
+    market = spark.createDataFrame([(DAY + dt.timedelta(i), float(x)) for i, x in enumerate(m)], "date date, ew_ret double")
+    got = [x.beta for x in rolling_beta(held, market, 20, 5).orderBy("date").collect()]
+    for i in [*range(4, 7), *range(27, 90)]:
+        low = max(0, i - 19)
+        assert np.isclose(got[i], np.cov(r[low:i + 1], m[low:i + 1])[0, 1] / np.var(m[low:i + 1], ddof=1), rtol=1e-9)
+
+
+def test_the_research_panel_replaces_the_one_before(spark, scratch_dir):
+    daily(spark, (1, 2001, 0.5), (1, 2002, 0.1), (2, 2002, 0.2)).write.parquet(f"{scratch_dir}/stock_daily.parquet")
+    delistings(spark).write.parquet(f"{scratch_dir}/delistings.parquet")
+    spark.createDataFrame([], SECURITY_NAMES.schema).write.parquet(f"{scratch_dir}/security_names.parquet")
+    for first, years in ((2001, [2001, 2002]), (2002, [2002]), (2005, [])):
+        spells = spark.createDataFrame([(1, dt.date(first, 1, 1), None)], INDEX_SPELLS.schema)
+        spells.write.mode("overwrite").parquet(f"{scratch_dir}/index_spells.parquet")
+        panel = research.build_research_panel(spark, scratch_dir, f"{scratch_dir}/out/panel")
+        assert sorted(r.year for r in panel.collect()) == years
+
+
 def test_deciles_rank_across_value_ranges(spark):
     rows = [(p, DAY, float(v), 1.0) for p, v in enumerate([0, 0, 1, 1, 5, 9, 80, 700, 700, 6000, 1e9])]
     got = {r.permno: r.decile for r in size_deciles(spark.createDataFrame(rows, "permno int, date date, prc double, shrout double")).collect()}
