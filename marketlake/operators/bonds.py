@@ -109,3 +109,37 @@ def nearest_maturity(maturities: DataFrame, quotes: DataFrame) -> DataFrame:
     nearer_after = F.col("before").isNull() | (
         F.datediff("after.tdmat", "maturity") < F.datediff("maturity", "before.tdmat"))
     return seen.select("day", "maturity", F.when(nearer_after, F.col("after")).otherwise(F.col("before")).alias("quote"))
+
+
+def with_interest_dates(rows: DataFrame, day: str, maturity: str = "maturity") -> DataFrame:
+    """Add ``half_years``, ``last_interest`` and ``next_interest``: the interest dates around ``day``.
+
+    Interest is paid at maturity and every 6 months before it, on the same day of the month or its last. ``half_years`` numbers
+    the payments back from maturity; all are NULL from maturity on.
+    """
+    day, maturity = F.col(day), F.col(maturity)
+    months = 12 * (F.year(maturity) - F.year(day)) + F.month(maturity) - F.month(day)
+    paid = lambda number: F.add_months(maturity, -6 * number)
+    number = F.floor(months / 6).cast("int")
+    rows = rows.withColumn("half_years", F.when(day < maturity, F.when(paid(number) > day, number + 1).otherwise(number)))
+    return rows.withColumns({"last_interest": paid(F.col("half_years")), "next_interest": paid(F.col("half_years") - 1)})
+
+
+def yield_curve(quotes: DataFrame, months: dict[str, int]) -> DataFrame:
+    """Yields of each ``caldt`` at constant maturities, each so many months ahead, named by the keys of ``months``.
+
+    A yield is interpolated in days between the nearest maturities around its target day, and NULL beyond the ends.
+    """
+    points = quotes.where("tdyld is not null and tdmat > caldt").groupBy("caldt", "tdmat").agg(F.avg("tdyld").alias("y"))
+    point = F.struct(F.col("tdmat").alias("day"), "y")
+    target = {name: F.add_months("caldt", n) for name, n in months.items()}
+    around = points.groupBy("caldt").agg(*[
+        side(F.when(F.col("tdmat") <= t if side is F.max else F.col("tdmat") >= t, point)).alias(f"{name}_{side.__name__}")
+        for name, t in target.items() for side in (F.max, F.min)])
+
+    def at(name: str):
+        low, high = F.col(f"{name}_max"), F.col(f"{name}_min")
+        part = F.date_diff(target[name], low["day"]) / F.nullif(F.date_diff(high["day"], low["day"]), F.lit(0))
+        return F.when(high["day"] == low["day"], low["y"]).otherwise(low["y"] + (high["y"] - low["y"]) * part)
+
+    return around.select("caldt", *[at(name).alias(name) for name in months])

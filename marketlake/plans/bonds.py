@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start
-from marketlake.operators.bonds import nearest_maturity, years_between, yield_from_price
+from marketlake.operators.bonds import nearest_maturity, with_interest_dates, years_between, yield_curve, yield_from_price
 from marketlake.operators.market import valid_trades
 from marketlake.operators.merge import last_per_key
 from marketlake.plans.common import raw_table, stored
@@ -127,3 +127,32 @@ def bond_credit_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("cusip_id", "trd_exctn_dt", "trd_exctn_tm", "entrd_vol_qt", "rptd_pr", "yld_pt", "maturity",
                         F.col("quote.kycrspid").alias("benchmark_id"), F.col("quote.tdyld").alias("benchmark_yield"),
                         (F.col("yld_pt") - F.col("quote.tdyld")).alias("spread"))
+
+
+def bond_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total return of each bond in each month that it traded in and in the month before.
+
+    A month's price is the average of its last day with trades. Interest accrues between half-yearly payments; those
+    since the earlier price count as income. From maturity on, or without its terms, a bond has no return.
+    """
+    days = bond_daily_vwap(spark, data_dir).withColumn("month", month_start(F.col("trd_exctn_dt")))
+    prices = days.groupBy("cusip_id", "month").agg(F.max("trd_exctn_dt").alias("price_date"), F.max_by("vwap", "trd_exctn_dt").alias("price"))
+    terms = stored(spark, data_dir, "bond_issues").groupBy(F.col("cusip").alias("cusip_id")).agg(
+        F.min_by(F.struct("maturity", "coupon"), "issue_id").alias("t")).select("cusip_id", "t.*")
+    dated = with_interest_dates(prices.join(broadcast_if_small(terms), "cusip_id", "left"), "price_date")
+    share = F.date_diff("price_date", "last_interest") / F.date_diff("next_interest", "last_interest")
+    valued = dated.withColumn("accrued", F.col("coupon") / 2 * share)
+    before = F.lag(F.struct("month", "half_years", (F.col("price") + F.col("accrued")).alias("worth"))).over(Window.partitionBy("cusip_id").orderBy("month"))
+    interest = F.col("coupon") / 2 * (F.col("before.half_years") - F.col("half_years"))
+    return valued.withColumn("before", before).where(F.col("before.month") == F.add_months("month", -1)).withColumn("interest", interest).select(
+        "cusip_id", "month", "price_date", "price", "accrued", "interest",
+        (F.try_divide(F.col("price") + F.col("accrued") + F.col("interest"), F.col("before.worth")) - 1).alias("ret"))
+
+
+CURVE_MONTHS = {"y_3m": 3, "y_2y": 24, "y_5y": 60, "y_10y": 120, "y_30y": 360}
+
+
+def treasury_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily treasury yields at five constant maturities, with the slopes from 2 years and 3 months to 10 years."""
+    curve = yield_curve(stored(spark, data_dir, "treasury_quotes"), CURVE_MONTHS)
+    return curve.select("*", (F.col("y_10y") - F.col("y_2y")).alias("slope_10y_2y"), (F.col("y_10y") - F.col("y_3m")).alias("slope_10y_3m"))

@@ -118,3 +118,57 @@ FROM valid v LEFT JOIN issue_of i ON i.cusip = v.cusip_id LEFT JOIN quotes q ON
 QUALIFY row_number() OVER (PARTITION BY v.cusip_id, v.trd_exctn_dt, v.trd_exctn_tm, v.entrd_vol_qt, v.rptd_pr
                            ORDER BY abs(date_diff('day', i.maturity, q.tdmat)), q.tdmat, q.kycrspid) = 1
 """
+
+BOND_MONTHLY_RETURNS = "WITH " + VALID_TRADES_CTE + """,
+days AS (SELECT cusip_id, trd_exctn_dt AS d, sum(rptd_pr * entrd_vol_qt) / sum(entrd_vol_qt) AS vwap FROM valid GROUP BY 1, 2),
+prices AS (
+    SELECT cusip_id, CAST(date_trunc('month', d) AS DATE) AS month, max(d) AS price_date, arg_max(vwap, d) AS price FROM days GROUP BY 1, 2),
+terms AS (SELECT * FROM bond_issues QUALIFY row_number() OVER (PARTITION BY cusip ORDER BY issue_id) = 1),
+paid AS (SELECT cusip, coupon / 2 AS half, CAST(maturity - to_months(CAST(6 * k AS INTEGER)) AS DATE) AS day FROM terms, range(400) r(k) WHERE maturity IS NOT NULL),
+valued AS (
+    SELECT p.*, t.coupon / 2 AS half, (SELECT max(day) FROM paid WHERE cusip = p.cusip_id AND day <= p.price_date) AS since,
+           (SELECT min(day) FROM paid WHERE cusip = p.cusip_id AND day > p.price_date) AS upto, t.maturity
+    FROM prices p LEFT JOIN terms t ON t.cusip = p.cusip_id),
+accrued AS (SELECT *, CASE WHEN price_date < maturity THEN half * (price_date - since) / (upto - since) END AS accrued FROM valued),
+pairs AS (
+    SELECT b.*, a.price + a.accrued AS before,
+           CASE WHEN b.price_date < b.maturity THEN b.half * (SELECT count(*) FROM paid WHERE cusip = b.cusip_id AND day > a.price_date AND day <= b.price_date) END AS interest
+    FROM accrued a JOIN accrued b ON a.cusip_id = b.cusip_id AND b.month = a.month + INTERVAL 1 MONTH)
+SELECT cusip_id, month, price_date, price, accrued, interest, (price + accrued + interest) / nullif(before, 0) - 1 AS ret FROM pairs
+"""
+
+
+def _yield_at(months: int) -> str:
+    day = f"CAST(caldt + INTERVAL {months} MONTH AS DATE)"
+    low, high = f"max(tdmat) FILTER (tdmat <= {day})", f"min(tdmat) FILTER (tdmat >= {day})"
+    y_low, y_high = f"arg_max(y, tdmat) FILTER (tdmat <= {day})", f"arg_min(y, tdmat) FILTER (tdmat >= {day})"
+    return f"CASE WHEN {low} = {high} THEN {y_low} ELSE {y_low} + ({y_high} - {y_low}) * ({day} - {low}) / nullif({high} - {low}, 0) END"
+
+
+TREASURY_YIELD_CURVE = f"""
+WITH quotes AS (SELECT * FROM treasury_quotes QUALIFY row_number() OVER (PARTITION BY kycrspid, caldt ORDER BY row_seq DESC) = 1),
+points AS (SELECT caldt, tdmat, avg(tdyld) AS y FROM quotes WHERE NOT isnan(tdyld) AND tdmat > caldt GROUP BY 1, 2),
+curve AS (SELECT caldt, {_yield_at(3)} AS y_3m, {_yield_at(24)} AS y_2y, {_yield_at(60)} AS y_5y, {_yield_at(120)} AS y_10y,
+                 {_yield_at(360)} AS y_30y FROM points GROUP BY caldt)
+SELECT *, y_10y - y_2y AS slope_10y_2y, y_10y - y_3m AS slope_10y_3m FROM curve
+"""
+
+OPTION_VOLATILITY_INDEX = "WITH " + STORED_QUOTES_CTE + """,
+q AS (SELECT secid, date, exdate, cp_flag, strike_price / 1000 AS k, (best_bid + best_offer) / 2 AS price FROM stored_quotes
+      WHERE exdate > date AND strike_price > 0 AND 0 < best_bid AND best_bid <= best_offer),
+both_sides AS (SELECT c.secid, c.date, c.exdate, c.k, c.price AS call, p.price AS put FROM q c JOIN q p USING (secid, date, exdate, k)
+               WHERE c.cp_flag = 'C' AND p.cp_flag = 'P'),
+fwd AS (SELECT secid, date, exdate, k + call - put AS f FROM both_sides
+        QUALIFY row_number() OVER (PARTITION BY secid, date, exdate ORDER BY round(abs(call - put), 6), k) = 1),
+centre AS (SELECT secid, date, exdate, f, max(k) AS k0 FROM both_sides JOIN fwd USING (secid, date, exdate) WHERE k <= f GROUP BY ALL),
+used AS (SELECT secid, date, exdate, k, f, k0, avg(price) AS price FROM q JOIN centre USING (secid, date, exdate)
+         WHERE (cp_flag = 'P' AND k <= k0) OR (cp_flag = 'C' AND k >= k0) GROUP BY ALL),
+spaced AS (SELECT *, lag(k) OVER e AS below, lead(k) OVER e AS above FROM used WINDOW e AS (PARTITION BY secid, date, exdate ORDER BY k)),
+v AS (SELECT secid, date, exdate - date AS days,
+             2 * sum(coalesce((above - below) / 2, above - k, k - below) * price / k ^ 2) - (any_value(f) / any_value(k0) - 1) ^ 2 AS v
+      FROM spaced GROUP BY secid, date, exdate HAVING count(*) > 1),
+a AS (SELECT * FROM v WHERE days <= 30 QUALIFY row_number() OVER (PARTITION BY secid, date ORDER BY days DESC) = 1),
+b AS (SELECT * FROM v WHERE days > 30 QUALIFY row_number() OVER (PARTITION BY secid, date ORDER BY days) = 1),
+mid AS (SELECT secid, date, a.v + (b.v - a.v) * (30 - a.days) / (b.days - a.days) AS v FROM a JOIN b USING (secid, date))
+SELECT secid, date, CASE WHEN v >= 0 THEN 100 * sqrt(v * 365 / 30) END AS vol_index FROM mid
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.market import delisting_adjusted_returns
 from marketlake.operators.point_in_time import members_as_of, names_as_of
 from marketlake.plans.common import raw_table, stored
-from marketlake.plans.equities import merged_daily, monthly_security_returns
+from marketlake.plans.equities import merged_daily, monthly_security_returns, size_deciles_monthly
 from marketlake.session import run_folder
 from marketlake.sources.parquet import write_table
 
@@ -69,3 +69,46 @@ def fundamental_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = {"net_margin": ("ni_ttm", "sale_ttm"), "roe": ("ni_ttm", "ceqq"), "pe": ("market_cap", "ni_ttm"), "pb": ("market_cap", "ceqq")}
     return sums.select("gvkey", "datadate", "indfmt", "n_quarters", "sale_ttm", "ni_ttm", "market_cap",
                        *[F.try_divide(a, b).alias(name) for name, (a, b) in ratios.items()])
+
+
+def monthly_premia(returns: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(month, constant, size, momentum): each month's regression of returns on the logarithm of market value and on momentum.
+
+    Both are as of the month before; momentum compounds the 11 months before that one. The coefficients follow from
+    the month's variances and covariances, which Spark sums up in parts, so no task holds a month.
+    """
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    history = Window.partitionBy("permno").orderBy("no")
+    numbered = returns.select("permno", "month", "ret_month", number("month").alias("no"))
+    past = history.rangeBetween(-12, -2)
+    known = numbered.withColumns({"n_past": F.count("ret_month").over(past), "momentum": F.product(1 + F.col("ret_month")).over(past) - 1,
+                                  "held": F.count(F.lit(1)).over(history.rangeBetween(-1, -1))}).where("n_past = 11 and held = 1")
+    size = sizes.where("market_cap > 0").select("permno", (number("month") + 1).alias("no"), F.log("market_cap").alias("size"))
+    rows = known.join(size, ["permno", "no"])
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+    rows = rows.where(finite("ret_month") & finite("momentum") & finite("size"))
+    both = {"ss": ("size", "size"), "mm": ("momentum", "momentum"), "sm": ("size", "momentum"), "sr": ("size", "ret_month"), "mr": ("momentum", "ret_month")}
+    sums = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), *[F.covar_samp(*pair).alias(name) for name, pair in both.items()],
+                                     *[F.avg(c).alias(f"mean_{c}") for c in ("size", "momentum", "ret_month")])
+    det = F.col("ss") * F.col("mm") - F.col("sm") ** 2
+    solved = sums.where(F.col("n") > 3).withColumn("det", det).where(F.col("det") > 1e-12 * F.col("ss") * F.col("mm")).withColumns({
+        "size": (F.col("mm") * F.col("sr") - F.col("sm") * F.col("mr")) / F.col("det"),
+        "momentum": (F.col("ss") * F.col("mr") - F.col("sm") * F.col("sr")) / F.col("det")})
+    constant = F.col("mean_ret_month") - F.col("size") * F.col("mean_size") - F.col("momentum") * F.col("mean_momentum")
+    return solved.select("month", constant.alias("constant"), "size", "momentum")
+
+
+def characteristic_premia(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """What size and momentum earn: the mean of each coefficient over all months, with its t-statistic.
+
+    The coefficients of every month are stored at ``path``.
+    """
+    path = path or f"{run_folder(spark, 'characteristic_premia')}/coefficients"
+    monthly = monthly_premia(monthly_security_returns(spark, data_dir), size_deciles_monthly(spark, data_dir))
+    write_table(spark, monthly, path)
+    stored_months = spark.read.schema(monthly.schema).parquet(path)
+    names = ["constant", "size", "momentum"]
+    figures = stored_months.agg(*[F.struct(F.count(c).alias("n_months"), F.avg(c).alias("premium"), F.stddev_samp(c).alias("spread")).alias(c) for c in names])
+    rows = figures.select(F.explode(F.array(*[F.struct(F.lit(c).alias("characteristic"), F.col(c).alias("f")) for c in names])).alias("r"))
+    return rows.select("r.characteristic", "r.f.n_months", "r.f.premium",
+                       F.try_divide(F.col("r.f.premium"), F.col("r.f.spread") / F.sqrt("r.f.n_months")).alias("t_stat"))

@@ -1,7 +1,8 @@
 """SQL stating what the jobs over stored tables return, written for DuckDB over the raw tables registered as views
 under their own names."""
 
-from marketlake.plans.equities_sql import MERGED_DAILY_CTE
+from marketlake.plans.bonds_sql import STORED_QUOTES_CTE, VALID_TRADES_CTE
+from marketlake.plans.equities_sql import MERGED_DAILY_CTE, STORED_DELISTINGS_CTE, STORED_DISTRIBUTIONS_CTE, STORED_SPELLS_CTE
 
 _CLEAN = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ("ret", "retx", "prc", "vol", "shrout", "cfacshr"))
 _VALUES = "(ret, retx, prc, vol, shrout, cfacshr)"
@@ -30,3 +31,22 @@ SELECT permno, date, CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'rem
        CASE WHEN in_old AND in_new THEN names END AS changed_columns
 FROM both_tables WHERE NOT in_old OR NOT in_new OR names <> ''
 """
+
+AUDIT_STORED_TABLES = ("WITH " + ", ".join((MERGED_DAILY_CTE, STORED_DISTRIBUTIONS_CTE, STORED_DELISTINGS_CTE, STORED_SPELLS_CTE, STORED_QUOTES_CTE, VALID_TRADES_CTE)) + """,
+checks AS (
+    SELECT 'price_without_name' AS check_name, NOT EXISTS (SELECT 1 FROM security_names n WHERE n.permno = m.permno AND n.namedt <= m.date) AS failed
+    FROM merged_daily m
+    UNION ALL SELECT 'price_after_delisting', coalesce(m.date > (SELECT max(dlstdt) FROM delistings d WHERE d.permno = m.permno), false) FROM merged_daily m
+    UNION ALL SELECT 'event_without_price', NOT EXISTS (SELECT 1 FROM merged_daily m WHERE m.permno = e.permno AND m.date = e.date)
+    FROM stored_distributions e
+    UNION ALL SELECT 'delisting_without_price', NOT EXISTS (SELECT 1 FROM merged_daily m WHERE m.permno = d.permno AND m.date <= d.dlstdt)
+    FROM stored_delistings d
+    UNION ALL SELECT 'member_without_price', NOT EXISTS (SELECT 1 FROM merged_daily m WHERE m.permno = s.permno AND m.date >= s.start
+                                                         AND (s.ending IS NULL OR m.date <= s.ending))
+    FROM stored_spells s
+    UNION ALL SELECT 'trade_without_issue', NOT EXISTS (SELECT 1 FROM bond_issues i WHERE i.cusip = v.cusip_id) FROM valid v
+    UNION ALL SELECT 'trade_after_maturity', coalesce(v.trd_exctn_dt > (SELECT max(maturity) FROM bond_issues i WHERE i.cusip = v.cusip_id), false)
+    FROM valid v
+    UNION ALL SELECT 'quote_after_expiry', date > exdate FROM stored_quotes)
+SELECT check_name, count(*) AS n_checked, count(*) FILTER (failed) AS n_failed FROM checks GROUP BY 1
+""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import bonds, bonds_sql, equities, equities_sql, ingest, options, research, research_sql, runlog, series, series_sql, stored, stored_sql
+from marketlake.plans import bonds, bonds_sql, equities, equities_sql, ingest, integrity, options, research, research_sql, runlog, series, series_sql, stored, stored_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -80,6 +80,10 @@ CASES = [
     (equities.index_size_and_turnover, equities_sql.INDEX_SIZE_AND_TURNOVER),
     (stored.stock_daily_history, stored_sql.STOCK_DAILY_HISTORY),
     (stored.stored_table_diff, stored_sql.STORED_TABLE_DIFF),
+    (bonds.treasury_yield_curve, bonds_sql.TREASURY_YIELD_CURVE),
+    (options.option_volatility_index, bonds_sql.OPTION_VOLATILITY_INDEX),
+    (bonds.bond_monthly_returns, bonds_sql.BOND_MONTHLY_RETURNS),
+    (integrity.audit_stored_tables, stored_sql.AUDIT_STORED_TABLES),
     (ingest.ingest_series_latest, series_sql.INGEST_SERIES_LATEST),
     (ingest.ingest_series_vintages, series_sql.INGEST_SERIES_VINTAGES),
 ]
