@@ -71,15 +71,14 @@ def test_slot_maps_are_kept_by_version(spark, scratch_dir):
 
 def plain_runs(words, min_words, min_periods):
     """All runs as (start, length, period), by comparing every word with that one period on."""
-    found = {}
+    number, found = {}, {}
+    ids = np.array([number.setdefault(w, len(number)) for w in words], np.int64)
     for period in range(1, len(words) // min_periods + 1):
-        same = [a == b for a, b in zip(words, words[period:])] + [False]
-        start = 0
-        for at, equal in enumerate(same):
-            if not equal:
-                if at > start and at - start + period >= max(min_words, min_periods * period):
-                    found.setdefault((start, at + period), period)
-                start = at + 1
+        same = np.concatenate(([False], ids[:-period] == ids[period:], [False]))
+        edges = np.flatnonzero(same[1:] != same[:-1])
+        long = edges[1::2] - edges[::2] + period >= max(min_words, min_periods * period)
+        for start, end in zip(edges[::2][long].tolist(), edges[1::2][long].tolist()):
+            found.setdefault((start, end + period), period)
     return sorted((s, e - s, p) for (s, e), p in found.items())
 
 
