@@ -87,7 +87,8 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Words are runs of anything but white space. ``word_chars`` counts their characters,
     ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_repeat_words`` the
     words in windows of 8 that occur twice or more in the text. A null text counts as empty and
-    fails for its length; an empty table gives an empty ledger.
+    fails for its length; an empty table gives an empty ledger. Store the ledger before filtering it: Spark moves
+    filters to the scan and would work out their columns again and again.
     """
     bits = sum((F.when(F.expr(rule), F.lit(_bit(name))).otherwise(F.lit(0)) for name, rule in RULES.items()), F.lit(0))
     return _measured(docs, id_column, text_column).withColumn("failed_rules", bits.cast("long"))

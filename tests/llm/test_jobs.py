@@ -63,7 +63,7 @@ def test_quality_rules(spark, odd_dir, texts):
                          len(words) < 20 or 100 * len(again) > 30 * len(words)))
     found = jobs.quality_rule_verdicts(spark, odd_dir)
     same(found, expected, ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"])
-    assert found.where("base_failed and kept").count() == 0
+    assert not any(r.base_failed and r.kept for r in found.collect())
 
 
 def test_repeated_passages(spark, odd_dir, texts):
