@@ -193,18 +193,23 @@ def dyadic_blocks(lo: Column, hi: Column, levels: int = LEVELS) -> Column:
 
 
 def realtime_panel(vintages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each series and each of its revision dates ``v``: the largest observation date with
-    a revision valid on ``v``, and that observation's value as published then.
-
-    Each revision's validity [realtime_start, realtime_end], clipped to the series' revision
-    dates, is split into aligned day blocks that keep the largest observation date; each
-    revision date then looks up its one enclosing block per level. Only equi-joins and grouped
-    aggregates, so no revision is paired with every date it covers.
-    """
+    """For each series and each of its revision dates: the newest observation then published and its value."""
     dates = (catalog.where(F.col("vintage_dates").isNotNull())
              .select("series_code", F.explode(F.array_distinct("vintage_dates")).alias("v"))
              .select("series_code", F.try_to_date("v", "yyyy-MM-dd").alias("vintage_date"))
              .where(F.col("vintage_date").isNotNull()).distinct())
+    return newest_known(vintages, dates)
+
+
+def newest_known(vintages: DataFrame, dates: DataFrame) -> DataFrame:
+    """For each (series_code, vintage_date) of ``dates``: the largest observation date with
+    a revision valid on that day, and that observation's value as published then.
+
+    Each revision's validity [realtime_start, realtime_end], clipped to the series' dates asked for,
+    is split into aligned day blocks that keep the largest observation date; each
+    date then looks up its one enclosing block per level. Only equi-joins and grouped
+    aggregates, so no revision is paired with every date it covers.
+    """
     span = dates.groupBy("series_code").agg(F.min("vintage_date").alias("_v0"), F.max("vintage_date").alias("_v1"))
     rev = vintages.select("series_code", "date", "value", "realtime_start", "realtime_end")
     clipped = rev.join(span, "series_code").select(
@@ -250,3 +255,26 @@ def stitched_revisions(vintages: DataFrame) -> DataFrame:
     return runs.groupBy("series_code", "date", "run", "dataset").agg(
         F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.first("r.value").alias("value")).select(
         "series_code", "date", "valid_from", "valid_to", "value", "dataset")
+
+
+def month_end_panel(vintages: DataFrame) -> DataFrame:
+    """Each series' newest observation at every month end, and that of a year before, both as known on that day.
+
+    Month ends run from a series' first revision to the newest revision of all. The observation of a year before is the newest dated
+    12 to 13 months earlier; only revisions of those two months are looked at.
+    """
+    newest_start = vintages.agg(F.max("realtime_start")).first()[0]
+    series = vintages.groupBy("series_code", "dataset").agg(F.min("realtime_start").alias("first"))
+    months = F.sequence(F.trunc("first", "month"), F.trunc(F.lit(newest_start).cast("date"), "month"), F.expr("interval 1 month"))
+    ends = series.select("series_code", F.explode(months).alias("month")).select("series_code", F.last_day("month").alias("vintage_date"))
+    known = newest_known(vintages, ends.where(F.col("vintage_date") <= F.lit(newest_start)))
+    after, upto = F.add_months("obs_date", -13), F.add_months("obs_date", -12)
+    wanted = known.select("series_code", "vintage_date", after.alias("after"), upto.alias("upto"),
+                          F.explode(F.array_distinct(F.array(F.trunc(after, "month"), F.trunc(upto, "month")))).alias("month"))
+    dated = vintages.select("series_code", F.trunc("date", "month").alias("month"), "date", "realtime_start", "realtime_end", "value")
+    then = wanted.join(dated, ["series_code", "month"]).where(
+        "after < date and date <= upto and realtime_start <= vintage_date and vintage_date <= realtime_end")
+    then = then.groupBy("series_code", "vintage_date").agg(F.max_by("value", F.struct("date", "realtime_start")).alias("value_12m_ago"))
+    growth = F.try_divide("value", "value_12m_ago") - 1
+    return known.join(then, ["series_code", "vintage_date"], "left").join(series, "series_code").select(
+        F.col("vintage_date").alias("month_end"), "series_code", "dataset", "obs_date", "value", "value_12m_ago", growth.alias("growth_12m"))

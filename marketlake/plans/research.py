@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.market import delisting_adjusted_returns
 from marketlake.operators.point_in_time import members_as_of, names_as_of
+from marketlake.operators.series import month_end_panel
 from marketlake.plans.common import raw_table, stored
 from marketlake.plans.equities import merged_daily, monthly_security_returns, size_deciles_monthly
+from marketlake.plans.ingest import ingest_series_vintages
 from marketlake.session import run_folder
 from marketlake.sources.parquet import write_table
 
@@ -112,3 +114,11 @@ def characteristic_premia(spark: SparkSession, data_dir: str, path: str | None =
     rows = figures.select(F.explode(F.array(*[F.struct(F.lit(c).alias("characteristic"), F.col(c).alias("f")) for c in names])).alias("r"))
     return rows.select("r.characteristic", "r.f.n_months", "r.f.premium",
                        F.try_divide(F.col("r.f.premium"), F.col("r.f.spread") / F.sqrt("r.f.n_months")).alias("t_stat"))
+
+
+def build_macro_panel(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Month-end values and yearly growth of every macro series exactly as known on that day, stored at ``path`` and read back."""
+    path = path or f"{run_folder(spark, 'macro_panel')}/panel"
+    panel = month_end_panel(ingest_series_vintages(spark, data_dir))
+    write_table(spark, panel, path)
+    return spark.read.schema(panel.schema).parquet(path)

@@ -1,6 +1,7 @@
 """SQL stating what the research jobs return (DuckDB, raw tables as views under their names)."""
 
 from marketlake.plans.equities_sql import DAR_CTE, INGEST_FUNDAMENTALS_QUARTERLY, MONTHLY_CTE, STORED_NAMES_CTE
+from marketlake.plans.series_sql import VINTAGE_SERIES_CTE
 
 _MEMBER = """EXISTS (SELECT 1 FROM index_spells s WHERE s.permno = {row}.permno AND s.start <= {day}
         AND (s.ending IS NULL OR {day} <= s.ending))"""
@@ -39,3 +40,19 @@ SELECT gvkey, datadate, indfmt, n_quarters, sale_ttm, ni_ttm, market_cap, ni_ttm
        ni_ttm / nullif(ceqq, 0) AS roe, market_cap / nullif(ni_ttm, 0) AS pe, market_cap / nullif(ceqq, 0) AS pb
 FROM years
 """
+
+BUILD_MACRO_PANEL = "WITH " + VINTAGE_SERIES_CTE + """,
+v AS (SELECT * FROM vintage_series WHERE dataset LIKE 'macro.%'),
+ends AS (SELECT CAST(last_day(m) AS DATE) AS month_end FROM (
+    SELECT unnest(generate_series(date_trunc('month', min(realtime_start)), max(realtime_start), INTERVAL 1 MONTH)) AS m FROM v)),
+known AS (
+    SELECT month_end, series_code, dataset, date, arg_max(value, realtime_start) AS value
+    FROM ends JOIN v ON realtime_start <= month_end AND month_end <= realtime_end
+    WHERE month_end <= (SELECT max(realtime_start) FROM v) GROUP BY ALL),
+newest AS (SELECT month_end, series_code, dataset, max(date) AS obs_date, arg_max(value, date) AS value FROM known GROUP BY ALL),
+both_years AS (
+    SELECT n.*, (SELECT arg_max(k.value, k.date) FROM known k WHERE k.month_end = n.month_end AND k.series_code = n.series_code
+                 AND k.date > n.obs_date - INTERVAL 13 MONTH AND k.date <= n.obs_date - INTERVAL 12 MONTH) AS value_12m_ago
+    FROM newest n)
+SELECT *, value / nullif(value_12m_ago, 0) - 1 AS growth_12m FROM both_years
+"""

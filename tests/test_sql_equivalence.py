@@ -58,6 +58,7 @@ CASES = [
     (ingest.ingest_fundamentals_quarterly, equities_sql.INGEST_FUNDAMENTALS_QUARTERLY),
     (ingest.ingest_treasury_quotes, bonds_sql.INGEST_TREASURY_QUOTES),
     (research.build_research_panel, research_sql.BUILD_RESEARCH_PANEL),
+    (research.build_macro_panel, research_sql.BUILD_MACRO_PANEL),
     (research.momentum_decile_backtest, research_sql.MOMENTUM_DECILE_BACKTEST),
     (research.fundamental_ratios, research_sql.FUNDAMENTAL_RATIOS),
     (runlog.run_log_summary, series_sql.RUN_LOG_SUMMARY),
