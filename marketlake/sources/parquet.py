@@ -48,12 +48,13 @@ def files_identity(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:32]
 
 
-def _beside(path: str, place: str) -> str:
+def beside(path: str, place: str) -> str:
+    """Where ``place``, a folder next to the table at ``path``, holds what belongs to this table."""
     parent, _, base = path.rstrip("/").rpartition("/")
     return f"{parent}/{place}/{base}"
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
+def rename(spark: SparkSession, old: str, new: str) -> None:
     fs, source = _fs(spark, old)
     target = _fs(spark, new)[1]
     fs.mkdirs(target.getParent())
@@ -61,37 +62,48 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"cannot rename {old} to {new}")
 
 
+def names_in(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names in a folder that begin with ``prefix``, sorted; none if there is no folder."""
+    fs, p = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def _years_in(spark: SparkSession, path: str) -> list[str]:
+    return names_in(spark, path, "year=")
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, unless there is one."""
     fs, p = _fs(spark, path)
-    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.getPath().getName().startswith("year=")) \
-        if fs.exists(p) else []
+    fs.createNewFile(p)
 
 
 def _change_places(spark: SparkSession, path: str, spare: str, held: str) -> None:
     """Put the version at ``spare`` in place of the one at ``path``, which becomes the spare one."""
     there = path_exists(spark, path)
     if there:
-        _rename(spark, path, held)
+        rename(spark, path, held)
     try:
-        _rename(spark, spare, path)
+        rename(spark, spare, path)
     except Exception:
         if there:
-            _rename(spark, held, path)
+            rename(spark, held, path)
         raise
     if there:
-        _rename(spark, held, spare)
+        rename(spark, held, spare)
 
 
 def restore(spark: SparkSession, path: str) -> None:
     """Finish or undo a replacement that was cut off between two renames. Only a table's writer may do so."""
-    held, spare = _beside(path, "_held"), _beside(path, "_spare")
+    held, spare = beside(path, "_held"), beside(path, "_spare")
     if not path_exists(spark, held):
         return
     years = _years_in(spark, held)
     fs, p = _fs(spark, held)
     single = [""] if not years and len(fs.listStatus(p)) else []
     for part in [f"/{y}" for y in years] or single:
-        _rename(spark, held + part, (spare if path_exists(spark, path + part) else path) + part)
+        rename(spark, held + part, (spare if path_exists(spark, path + part) else path) + part)
 
 
 def scan_or_empty(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
@@ -99,7 +111,7 @@ def scan_or_empty(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFram
 
     A table, or a year of it, that a writer is just replacing is read from the place where it is held.
     """
-    schema, held = spec.stored_schema, _beside(path, "_held")
+    schema, held = spec.stored_schema, beside(path, "_held")
     read = spark.read.schema(schema)
     if spec.year_column is None:
         # the last look is for a new version that has taken its place since the first
@@ -127,15 +139,15 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: tup
     ``df`` may read the stored table itself, as opened by :func:`open_for_update`.
     """
     restore(spark, path)
-    spare = _beside(path, "_spare")
+    spare = beside(path, "_spare")
     df.write.option("compression", "snappy").mode("overwrite").partitionBy(*partition_by).parquet(spare)
-    _change_places(spark, path, spare, _beside(path, "_held"))
+    _change_places(spark, path, spare, beside(path, "_held"))
 
 
 def write_years(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace the year folders that ``df`` has rows of; if one can't be replaced, none is."""
     restore(spark, path)
-    spare, held, done = _beside(path, "_spare"), _beside(path, "_held"), []
+    spare, held, done = beside(path, "_spare"), beside(path, "_held"), []
     df.write.option("compression", "snappy").mode("overwrite").partitionBy("year").parquet(spare)
     try:
         for year in _years_in(spark, spare):
@@ -145,7 +157,7 @@ def write_years(spark: SparkSession, df: DataFrame, path: str) -> None:
     except Exception:
         for year, new in done:
             if new:
-                _rename(spark, f"{path}/{year}", f"{spare}/{year}")
+                rename(spark, f"{path}/{year}", f"{spare}/{year}")
             else:
                 _change_places(spark, f"{path}/{year}", f"{spare}/{year}", f"{held}/{year}")
         raise

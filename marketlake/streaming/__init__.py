@@ -1,7 +1,8 @@
-"""Structured Streaming ingest: arriving files upserted micro-batch by micro-batch."""
+"""Structured Streaming ingest: arriving files applied micro-batch by micro-batch."""
 
 from marketlake.streaming.jobs import (
     bond_trades_clean,
+    merge_series_tables,
     read_series_tables,
     read_stream,
     run_log_failures,
@@ -12,6 +13,6 @@ from marketlake.streaming.jobs import (
 )
 from marketlake.streaming.monitors import read_outages, request_status, run_log_outages
 
-__all__ = ["bond_trades_clean", "read_outages", "read_series_tables", "read_stream", "request_status",
+__all__ = ["bond_trades_clean", "merge_series_tables", "read_outages", "read_series_tables", "read_stream", "request_status",
            "run_log_failures", "run_log_outages",
            "series_pages_latest", "stock_daily_upsert", "upsert_stream", "valid_from_latest"]

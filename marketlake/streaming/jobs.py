@@ -6,6 +6,10 @@ through ``foreachBatch``; a batch id already applied (recorded under the checkpo
 skipped, so a batch replayed after a restart changes nothing. ``trigger(availableNow=True)``
 processes what has arrived and stops, which suits scheduled runs; a long-running job passes
 another trigger.
+
+Large tables get each micro-batch as waiting changes (:mod:`marketlake.sources.changes`), so a micro-batch
+writes as much as it holds, however many years its rows belong to. ``read_with_changes`` shows
+the table with them, and ``merge_changes`` moves them into it, once a day for example.
 """
 
 from __future__ import annotations
@@ -17,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.datasets import BOND_TRADES, SERIES_LATEST, STOCK_DAILY, DatasetSpec
+from marketlake.datasets import BOND_TRADES, SERIES_LATEST, SERIES_PAGES_SCHEMA, STOCK_DAILY, DatasetSpec
 from marketlake.functions.text import normalized_status
 from marketlake.operators.market import report_timing
-from marketlake.operators.merge import last_per_key, union_by_name
+from marketlake.operators.merge import union_by_name
 from marketlake.plans.series import latest_rows
-from marketlake.sources.parquet import open_for_update, path_exists, scan_or_empty, upsert_table, write_table
+from marketlake.sources.changes import append_changes, mark_merged, read_with_changes, waiting_batches
+from marketlake.sources.parquet import path_exists, restore, upsert_table, write_table
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -34,17 +39,14 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
 
 
 def once_per_batch(spark: SparkSession, checkpoint: str, apply: Callable[[DataFrame, int], None]):
+    """Call ``apply`` for batches not applied yet. It should read its batch once, or persist it: each read works out the state anew."""
     marker_root = f"{checkpoint.rstrip('/')}/applied"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marker = f"{marker_root}/{batch_id}"
         if path_exists(spark, marker):
             return
-        batch = batch.persist()  # its state is worked out once, however often a job reads it
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        apply(batch, batch_id)
         spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.parquet(marker)
 
     return handle
@@ -70,12 +72,10 @@ def start_stream(stream: DataFrame, checkpoint: str, handle, mode: str = "append
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, path: str, spec: DatasetSpec, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Merge every micro-batch into the stored table at ``path`` (year partitions when the
-    dataset has them); within a batch the dataset's order columns decide, and a later batch
-    replaces rows of its keys."""
-    return start_stream(stream, checkpoint,
-                  once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, spec)),
-                  trigger=trigger)
+    """Append every micro-batch to the changes of the stored table at ``path``; within a batch the
+    dataset's order columns decide, and a later batch replaces rows of its keys."""
+    handle = once_per_batch(spark, checkpoint, lambda b, _: append_changes(spark, b, path, spec))
+    return start_stream(stream, checkpoint, handle, trigger=trigger)
 
 
 STOCK_DAILY_STREAM_SCHEMA = T.StructType(STOCK_DAILY.schema.fields + [
@@ -103,8 +103,8 @@ def bond_trades_clean(spark: SparkSession, source: str, path: str, checkpoint: s
     """Keep, per execution key, the report with the largest ``msg_seq`` seen so far.
 
     The per-key maximum lives in the streaming state store; each micro-batch emits the keys it
-    changed (update mode) and they replace their rows in the stored table, so the table always
-    holds the deciding report of every key. Valid trades are its rows with status T
+    changed (update mode), which are appended to the stored table's changes, so the table with its changes
+    always holds the deciding report of every key. Valid trades are its rows with status T
     (:func:`valid_from_latest`). Nothing is dropped for lateness.
     """
     s = read_stream(spark, source, BOND_TRADES_STREAM_SCHEMA, files_per_batch)
@@ -112,12 +112,12 @@ def bond_trades_clean(spark: SparkSession, source: str, path: str, checkpoint: s
     latest = (s.groupBy(*BOND_TRADES.key)
               .agg(F.max(F.struct("msg_seq", *rest)).alias("r"))
               .select(*BOND_TRADES.key, "r.msg_seq", *[f"r.{c}" for c in rest]))
-    handle = once_per_batch(spark, checkpoint, lambda b, _: upsert_table(spark, b, path, LATEST_REPORTS))
+    handle = once_per_batch(spark, checkpoint, lambda b, _: append_changes(spark, b, path, LATEST_REPORTS))
     return start_stream(latest, checkpoint, handle, mode="update", trigger=trigger)
 
 
 def valid_from_latest(spark: SparkSession, path: str) -> DataFrame:
-    t = scan_or_empty(spark, path, LATEST_REPORTS).where(F.col("trc_st") == "T")
+    t = read_with_changes(spark, path, LATEST_REPORTS).where(F.col("trc_st") == "T")
     return t.select("cusip_id", "trd_exctn_dt", "trd_exctn_tm", "entrd_vol_qt", "rptd_pr", "yld_pt", "side",
                     "asof_cd", report_timing(F.col("asof_cd")).alias("report_timing"))
 
@@ -162,46 +162,51 @@ SERIES_WITHDRAWN = DatasetSpec(
 )
 
 
+def _withdrawn(spark: SparkSession, warehouse: str) -> DataFrame:
+    return read_with_changes(spark, _withdrawn_path(warehouse), SERIES_WITHDRAWN).select("series_code")
+
+
+def _withdrawn_path(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/_withdrawn_series"
+
+
 def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, warehouse: str, checkpoint: str,
                         files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Apply arriving latest-value pages to the per-dataset series tables under ``warehouse``.
+    """Append arriving latest-value pages to the changes of the per-dataset series tables under ``warehouse``.
 
     Each micro-batch is read by the batch rules (missing markers dropped, newest fetch per date,
-    catalog labels). A series showing unreadable text is recorded as withdrawn, removed from its
-    stored table and ignored from then on.
+    catalog labels). A series showing unreadable text is recorded as withdrawn: from then on
+    :func:`read_series_tables` leaves it out, and :func:`merge_series_tables` drops its rows.
     """
-    from marketlake.datasets import SERIES_PAGES_SCHEMA
-
     s = read_stream(spark, source, SERIES_PAGES_SCHEMA, files_per_batch)
-    withdrawn_path = f"{warehouse.rstrip('/')}/_withdrawn_series"
-    datasets = sorted(r[0] for r in catalog.select("dataset").distinct().collect())
 
     def apply(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
         rows, bad = latest_rows(batch, catalog)
         rows = rows.persist()
         try:
-            withdrawn = upsert_table(spark, bad, withdrawn_path, SERIES_WITHDRAWN).select("series_code")
-            incoming = rows.join(withdrawn, "series_code", "left_anti")
-            # only datasets with new rows or a newly withdrawn series change; their names are
-            # a subset of the catalog's few datasets
-            newly_bad = bad.join(catalog.select("series_code", "dataset"), "series_code").select("dataset")
-            touched = {r[0] for r in rows.select("dataset").union(newly_bad).distinct().collect()}
-            for ds in sorted(touched & set(datasets)):
-                path = f"{warehouse.rstrip('/')}/{ds}"
-                new = incoming.where(F.col("dataset") == ds)
-                kept = open_for_update(spark, path, SERIES_LATEST).join(withdrawn, "series_code", "left_anti")
-                tagged = union_by_name(kept.withColumn("_b", F.lit(0)), new.withColumn("_b", F.lit(1)))
-                merged = last_per_key(tagged, SERIES_LATEST.key, ["_b"]).drop("_b")
-                write_table(spark, merged, path)
+            append_changes(spark, bad, _withdrawn_path(warehouse), SERIES_WITHDRAWN)
+            for (dataset,) in rows.select("dataset").where("dataset is not null").distinct().collect():  # the catalog has few
+                append_changes(spark, rows.where(F.col("dataset") == dataset), f"{warehouse.rstrip('/')}/{dataset}", SERIES_LATEST)
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     return start_stream(s, checkpoint, once_per_batch(spark, checkpoint, apply), trigger=trigger)
 
 
 def read_series_tables(spark: SparkSession, warehouse: str, datasets: list[str]) -> DataFrame:
-    out = None
-    for ds in datasets:
-        t = scan_or_empty(spark, f"{warehouse.rstrip('/')}/{ds}", SERIES_LATEST)
-        out = t if out is None else out.unionByName(t)
-    return out
+    """The named series tables with their waiting changes and without withdrawn series."""
+    tables = [read_with_changes(spark, f"{warehouse.rstrip('/')}/{dataset}", SERIES_LATEST) for dataset in datasets]
+    return union_by_name(*tables).join(_withdrawn(spark, warehouse), "series_code", "left_anti").select(*SERIES_LATEST.columns)
+
+
+def merge_series_tables(spark: SparkSession, warehouse: str, datasets: list[str]) -> None:
+    """Write the named series tables anew with their waiting changes and without withdrawn series."""
+    for dataset in datasets:
+        path = f"{warehouse.rstrip('/')}/{dataset}"
+        batches = waiting_batches(spark, path)
+        restore(spark, path)
+        write_table(spark, read_series_tables(spark, warehouse, [dataset]), path)
+        if batches:
+            mark_merged(spark, path, batches)

@@ -43,7 +43,7 @@ def test_a_failing_rename_leaves_the_old_rows(spark, scratch_dir, monkeypatch, s
     path = f"{scratch_dir}/table"
     make = (lambda *p: delistings(spark, *p)) if spec is DELISTINGS else (lambda *p: daily(spark, *[(x, 2000 + x % 3, 0.5 * len(p)) for x in p]))
     parquet.upsert_table(spark, make(1, 2), path, spec)
-    before, calls, rename = rows_at(spark, path, spec), [0], parquet._rename
+    before, calls, rename = rows_at(spark, path, spec), [0], parquet.rename
 
     def sometimes(spark_, old, new):
         calls[0] += 1
@@ -51,13 +51,13 @@ def test_a_failing_rename_leaves_the_old_rows(spark, scratch_dir, monkeypatch, s
             raise OSError("no such luck")
         rename(spark_, old, new)
 
-    monkeypatch.setattr(parquet, "_rename", sometimes)
+    monkeypatch.setattr(parquet, "rename", sometimes)
     try:
         parquet.upsert_table(spark, make(1, 2, 3), path, spec)
         failed = False
     except OSError:
         failed = True
-    monkeypatch.setattr(parquet, "_rename", rename)
+    monkeypatch.setattr(parquet, "rename", rename)
     now = rows_at(spark, path, spec)
     if failed:
         assert {r[:2] for r in before} <= {r[:2] for r in now}
@@ -68,7 +68,7 @@ def test_a_failing_rename_leaves_the_old_rows(spark, scratch_dir, monkeypatch, s
 
 @pytest.mark.parametrize("spec", [DELISTINGS, STOCK_DAILY], ids=["single", "years"])
 def test_reads_between_all_renames_see_whole_versions(spark, scratch_dir, monkeypatch, spec):
-    path, rename, seen = f"{scratch_dir}/table", parquet._rename, []
+    path, rename, seen = f"{scratch_dir}/table", parquet.rename, []
     keys = lambda: {r[0] for r in rows_at(spark, path, spec)}
     make = (lambda *p: delistings(spark, *p)) if spec is DELISTINGS else (lambda *p: daily(spark, *[(x, 2000 + x % 3, 0.5 * len(p)) for x in p]))
     parquet.upsert_table(spark, make(1, 2, 3), path, spec)
@@ -78,7 +78,7 @@ def test_reads_between_all_renames_see_whole_versions(spark, scratch_dir, monkey
         rename(spark_, old, new)
         seen.append(keys())
 
-    monkeypatch.setattr(parquet, "_rename", watched)
+    monkeypatch.setattr(parquet, "rename", watched)
     parquet.upsert_table(spark, make(1, 2, 3, 4, 5), path, spec)
     assert len(seen) >= 6 and all({1, 2, 3} <= s <= {1, 2, 3, 4, 5} for s in seen)
     assert keys() == {1, 2, 3, 4, 5} and len(rows_at(spark, path, spec)) == 5
@@ -121,8 +121,16 @@ def test_a_new_fetch_keeps_other_dates(spark, scratch_dir):
     for n in range(3):
         spark.read.parquet(f"{scratch_dir}/one{n}/series_pages.parquet").write.mode("append").parquet(f"{scratch_dir}/landing")
         jobs.series_pages_latest(spark, f"{scratch_dir}/landing", catalog, f"{scratch_dir}/stream", f"{scratch_dir}/ckpt").awaitTermination()
-    streamed = parquet.scan_or_empty(spark, f"{scratch_dir}/stream/fx.spot", SERIES_LATEST)
-    assert sorted((r.date, r.value) for r in streamed.collect()) == expected
+    streamed = lambda: sorted((r.date, r.value) for r in jobs.read_series_tables(spark, f"{scratch_dir}/stream", ["fx.spot"]).collect())
+    assert streamed() == expected
+    jobs.merge_series_tables(spark, f"{scratch_dir}/stream", ["fx.spot"])
+    stored = parquet.scan_or_empty(spark, f"{scratch_dir}/stream/fx.spot", SERIES_LATEST)
+    assert streamed() == sorted((r.date, r.value) for r in stored.collect()) == expected
+    series_tables(spark, f"{scratch_dir}/bad", [(9, {"2020-01-01": "#N/A"})]).write.mode("append").parquet(f"{scratch_dir}/landing")
+    jobs.series_pages_latest(spark, f"{scratch_dir}/landing", catalog, f"{scratch_dir}/stream", f"{scratch_dir}/ckpt").awaitTermination()
+    assert streamed() == []  # withdrawn at once, and its rows go with the next merge
+    jobs.merge_series_tables(spark, f"{scratch_dir}/stream", ["fx.spot"])
+    assert parquet.scan_or_empty(spark, f"{scratch_dir}/stream/fx.spot", SERIES_LATEST).count() == 0
 
 
 def test_malformed_text_in_an_older_copy_counts_too(spark, scratch_dir):
