@@ -57,27 +57,30 @@ def append_changes(spark: SparkSession, batch: DataFrame, path: str, spec: Datas
     rename(spark, written, f"{log}/batch={last + 1}")
 
 
-def _newest_changes(spark: SparkSession, path: str, spec: DatasetSpec, batches: list[int]) -> DataFrame:
+def newest_changes(spark: SparkSession, path: str, spec: DatasetSpec, batches: list[int]) -> DataFrame:
+    """The newest row of each key in some appended batches."""
     schema = T.StructType(spec.stored_schema.fields + [T.StructField("batch", T.LongType())])
     rows = spark.read.schema(schema).option("basePath", _log(path)).parquet(*[f"{_log(path)}/batch={n}" for n in batches])
     return last_per_key(rows, spec.key, ["batch"], rest=False).drop("batch")
 
 
-def read_with_changes(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
-    """The stored table as it will be once all waiting changes are merged.
+def with_changes(stored: DataFrame, changes: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Stored rows with ``changes``, one row per key, in place of theirs.
 
     Stored rows are not shuffled while the keys of the changes are few enough to broadcast.
     """
-    batches = waiting_batches(spark, path)  # before the table: what is merged in between is then read twice, not missed
-    stored = scan_or_empty(spark, path, spec)
-    if not batches:
-        return stored
-    changes = _newest_changes(spark, path, spec, batches)
     keys = broadcast_if_small(changes.select(*[F.col(k).alias(f"_{k}") for k in spec.key]))
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key])
     return union_by_name(stored.join(keys, same, "left_anti"), changes)
 
 
+def read_with_changes(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
+    """The stored table as it will be once all waiting changes are merged."""
+    batches = waiting_batches(spark, path)  # before the table: what is merged in between is then read twice, not missed
+    stored = scan_or_empty(spark, path, spec)
+    return with_changes(stored, newest_changes(spark, path, spec, batches), spec) if batches else stored
+
+
 def mark_merged(spark: SparkSession, path: str, batches: list[int]) -> None:
     """Note that the stored table holds these batches and all before them."""
     leave_mark(spark, f"{_log(path)}/_merged/upto={max(batches)}")
@@ -90,6 +93,6 @@ def merge_changes(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFram
     """
     batches = waiting_batches(spark, path)
     if batches:
-        upsert_table(spark, _newest_changes(spark, path, spec, batches), path, spec)
+        upsert_table(spark, newest_changes(spark, path, spec, batches), path, spec)
         mark_merged(spark, path, batches)
     return scan_or_empty(spark, path, spec)

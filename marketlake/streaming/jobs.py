@@ -26,8 +26,16 @@ from marketlake.functions.text import normalized_status
 from marketlake.operators.market import report_timing
 from marketlake.operators.merge import union_by_name
 from marketlake.plans.series import latest_rows
-from marketlake.sources.changes import append_changes, mark_merged, read_with_changes, waiting_batches
-from marketlake.sources.parquet import path_exists, restore, upsert_table, write_table
+from marketlake.sources.changes import (
+    append_changes,
+    mark_merged,
+    merge_changes,
+    newest_changes,
+    read_with_changes,
+    waiting_batches,
+    with_changes,
+)
+from marketlake.sources.parquet import path_exists, restore, scan_or_empty, upsert_table, write_table
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -162,14 +170,15 @@ SERIES_WITHDRAWN = DatasetSpec(
 )
 
 
-def _withdrawn(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_with_changes(spark, _withdrawn_path(warehouse), SERIES_WITHDRAWN).select("series_code")
-
-
 def _withdrawn_path(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/_withdrawn_series"
 
 
+def _pages_path(warehouse: str) -> str:
+    """Names the change log that all series tables of a warehouse share."""
+    return f"{warehouse.rstrip('/')}/latest_series"
+
+
 def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, warehouse: str, checkpoint: str,
                         files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append arriving latest-value pages to the changes of the per-dataset series tables under ``warehouse``.
@@ -182,14 +191,11 @@ def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, wa
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = batch.persist()
-        rows, bad = latest_rows(batch, catalog)
-        rows = rows.persist()
         try:
+            rows, bad = latest_rows(batch, catalog)
             append_changes(spark, bad, _withdrawn_path(warehouse), SERIES_WITHDRAWN)
-            for (dataset,) in rows.select("dataset").where("dataset is not null").distinct().collect():  # the catalog has few
-                append_changes(spark, rows.where(F.col("dataset") == dataset), f"{warehouse.rstrip('/')}/{dataset}", SERIES_LATEST)
+            append_changes(spark, rows, _pages_path(warehouse), SERIES_LATEST)
         finally:
-            rows.unpersist()
             batch.unpersist()
 
     return start_stream(s, checkpoint, once_per_batch(spark, checkpoint, apply), trigger=trigger)
@@ -197,16 +203,22 @@ def series_pages_latest(spark: SparkSession, source: str, catalog: DataFrame, wa
 
 def read_series_tables(spark: SparkSession, warehouse: str, datasets: list[str]) -> DataFrame:
     """The named series tables with their waiting changes and without withdrawn series."""
-    tables = [read_with_changes(spark, f"{warehouse.rstrip('/')}/{dataset}", SERIES_LATEST) for dataset in datasets]
-    return union_by_name(*tables).join(_withdrawn(spark, warehouse), "series_code", "left_anti").select(*SERIES_LATEST.columns)
-
-
-def merge_series_tables(spark: SparkSession, warehouse: str, datasets: list[str]) -> None:
-    """Write the named series tables anew with their waiting changes and without withdrawn series."""
-    for dataset in datasets:
+    batches = waiting_batches(spark, _pages_path(warehouse))
+    rows = union_by_name(*[scan_or_empty(spark, f"{warehouse.rstrip('/')}/{dataset}", SERIES_LATEST) for dataset in datasets])
+    if batches:
+        changes = newest_changes(spark, _pages_path(warehouse), SERIES_LATEST, batches)
+        rows = with_changes(rows, changes.where(F.col("dataset").isin(datasets)), SERIES_LATEST)
+    withdrawn = read_with_changes(spark, _withdrawn_path(warehouse), SERIES_WITHDRAWN).select("series_code")
+    return rows.join(withdrawn, "series_code", "left_anti").select(*SERIES_LATEST.columns)
+
+
+def merge_series_tables(spark: SparkSession, warehouse: str, catalog: DataFrame) -> None:
+    """Write the series tables of all the catalog's datasets anew, with their waiting changes and without withdrawn series."""
+    batches = waiting_batches(spark, _pages_path(warehouse))
+    merge_changes(spark, _withdrawn_path(warehouse), SERIES_WITHDRAWN)
+    for (dataset,) in catalog.select("dataset").where("dataset is not null").distinct().collect():  # a catalog has few
         path = f"{warehouse.rstrip('/')}/{dataset}"
-        batches = waiting_batches(spark, path)
         restore(spark, path)
         write_table(spark, read_series_tables(spark, warehouse, [dataset]), path)
-        if batches:
-            mark_merged(spark, path, batches)
+    if batches:
+        mark_merged(spark, _pages_path(warehouse), batches)

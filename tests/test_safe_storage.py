@@ -123,13 +123,13 @@ def test_a_new_fetch_keeps_other_dates(spark, scratch_dir):
         jobs.series_pages_latest(spark, f"{scratch_dir}/landing", catalog, f"{scratch_dir}/stream", f"{scratch_dir}/ckpt").awaitTermination()
     streamed = lambda: sorted((r.date, r.value) for r in jobs.read_series_tables(spark, f"{scratch_dir}/stream", ["fx.spot"]).collect())
     assert streamed() == expected
-    jobs.merge_series_tables(spark, f"{scratch_dir}/stream", ["fx.spot"])
+    jobs.merge_series_tables(spark, f"{scratch_dir}/stream", catalog)
     stored = parquet.scan_or_empty(spark, f"{scratch_dir}/stream/fx.spot", SERIES_LATEST)
     assert streamed() == sorted((r.date, r.value) for r in stored.collect()) == expected
     series_tables(spark, f"{scratch_dir}/bad", [(9, {"2020-01-01": "#N/A"})]).write.mode("append").parquet(f"{scratch_dir}/landing")
     jobs.series_pages_latest(spark, f"{scratch_dir}/landing", catalog, f"{scratch_dir}/stream", f"{scratch_dir}/ckpt").awaitTermination()
     assert streamed() == []  # withdrawn at once, and its rows go with the next merge
-    jobs.merge_series_tables(spark, f"{scratch_dir}/stream", ["fx.spot"])
+    jobs.merge_series_tables(spark, f"{scratch_dir}/stream", catalog)
     assert parquet.scan_or_empty(spark, f"{scratch_dir}/stream/fx.spot", SERIES_LATEST).count() == 0
 
 
