@@ -36,6 +36,7 @@ from marketlake.plans.common import raw_table
 from marketlake.plans.series import MACRO_PREFIX, latest_rows, read_catalog, read_pages, vintage_rows
 from marketlake.session import run_folder
 from marketlake.sources.pages import read_json_pages
+from marketlake.sources.changes import upsert_after_changes
 from marketlake.sources.parquet import files_identity, path_exists, scan_or_empty, upsert_table
 from marketlake.sources.run_log import append_entries, log_run, new_run_id, read_log
 
@@ -70,7 +71,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame | Callable[[], DataFrame]
     """
     name = dataset or spec.name
     read = batch if callable(batch) else lambda: batch
-    return _logged(spark, warehouse, name, lambda: upsert_table(spark, read(), table_path(warehouse, name), spec))[0]
+    return _logged(spark, warehouse, name, lambda: upsert_after_changes(spark, read(), table_path(warehouse, name), spec))[0]
 
 
 def _fresh(spark: SparkSession, job: str) -> str:
@@ -247,7 +248,7 @@ def ingest_all(spark: SparkSession, data_dir: str, warehouse: str, force: bool =
         except Exception:
             input_id = None  # the ingest below fails on the same files and logs why
         try:
-            work = lambda: upsert_table(spark, raw_table(spark, data_dir, table), table_path(warehouse, dataset), spec)
+            work = lambda: upsert_after_changes(spark, raw_table(spark, data_dir, table), table_path(warehouse, dataset), spec)
             return [(dataset, "success", _logged(spark, warehouse, dataset, work, input_id)[1])]
         except Exception:
             return [(dataset, "failed", None)]

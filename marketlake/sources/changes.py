@@ -57,28 +57,32 @@ def append_changes(spark: SparkSession, batch: DataFrame, path: str, spec: Datas
     rename(spark, written, f"{log}/batch={last + 1}")
 
 
-def newest_changes(spark: SparkSession, path: str, spec: DatasetSpec, batches: list[int]) -> DataFrame:
-    """The newest row of each key in some appended batches."""
+def changes_in(spark: SparkSession, path: str, spec: DatasetSpec, batches: list[int]) -> DataFrame:
+    """All rows of some appended batches, with the number of their ``batch``."""
     schema = T.StructType(spec.stored_schema.fields + [T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(schema).option("basePath", _log(path)).parquet(*[f"{_log(path)}/batch={n}" for n in batches])
-    return last_per_key(rows, spec.key, ["batch"], rest=False).drop("batch")
+    folders = [f"{_log(path)}/batch={n}" for n in batches]
+    return spark.read.schema(schema).option("basePath", _log(path)).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _newest(changes: DataFrame, spec: DatasetSpec) -> DataFrame:
+    return last_per_key(changes, spec.key, ["batch"], rest=False).drop("batch")
 
 
 def with_changes(stored: DataFrame, changes: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Stored rows with ``changes``, one row per key, in place of theirs.
+    """Stored rows, with the newest of ``changes`` in place of those with the same key.
 
     Stored rows are not shuffled while the keys of the changes are few enough to broadcast.
     """
     keys = broadcast_if_small(changes.select(*[F.col(k).alias(f"_{k}") for k in spec.key]))
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key])
-    return union_by_name(stored.join(keys, same, "left_anti"), changes)
+    return union_by_name(stored.join(keys, same, "left_anti"), _newest(changes, spec))
 
 
 def read_with_changes(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
     """The stored table as it will be once all waiting changes are merged."""
     batches = waiting_batches(spark, path)  # before the table: what is merged in between is then read twice, not missed
     stored = scan_or_empty(spark, path, spec)
-    return with_changes(stored, newest_changes(spark, path, spec, batches), spec) if batches else stored
+    return with_changes(stored, changes_in(spark, path, spec, batches), spec) if batches else stored
 
 
 def mark_merged(spark: SparkSession, path: str, batches: list[int]) -> None:
@@ -93,6 +97,13 @@ def merge_changes(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFram
     """
     batches = waiting_batches(spark, path)
     if batches:
-        upsert_table(spark, newest_changes(spark, path, spec, batches), path, spec)
+        upsert_table(spark, _newest(changes_in(spark, path, spec, batches), spec), path, spec)
         mark_merged(spark, path, batches)
     return scan_or_empty(spark, path, spec)
+
+
+def upsert_after_changes(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec) -> DataFrame:
+    """Upsert ``batch`` into a table that may have waiting changes. They are older, so they are merged first."""
+    if waiting_batches(spark, path):
+        merge_changes(spark, path, spec)
+    return upsert_table(spark, batch, path, spec)

@@ -28,9 +28,9 @@ from marketlake.operators.merge import union_by_name
 from marketlake.plans.series import latest_rows
 from marketlake.sources.changes import (
     append_changes,
+    changes_in,
     mark_merged,
     merge_changes,
-    newest_changes,
     read_with_changes,
     waiting_batches,
     with_changes,
@@ -206,14 +206,17 @@ def read_series_tables(spark: SparkSession, warehouse: str, datasets: list[str])
     batches = waiting_batches(spark, _pages_path(warehouse))
     rows = union_by_name(*[scan_or_empty(spark, f"{warehouse.rstrip('/')}/{dataset}", SERIES_LATEST) for dataset in datasets])
     if batches:
-        changes = newest_changes(spark, _pages_path(warehouse), SERIES_LATEST, batches)
+        changes = changes_in(spark, _pages_path(warehouse), SERIES_LATEST, batches)
         rows = with_changes(rows, changes.where(F.col("dataset").isin(datasets)), SERIES_LATEST)
     withdrawn = read_with_changes(spark, _withdrawn_path(warehouse), SERIES_WITHDRAWN).select("series_code")
     return rows.join(withdrawn, "series_code", "left_anti").select(*SERIES_LATEST.columns)
 
 
 def merge_series_tables(spark: SparkSession, warehouse: str, catalog: DataFrame) -> None:
-    """Write the series tables of all the catalog's datasets anew, with their waiting changes and without withdrawn series."""
+    """Write the series tables of all the catalog's datasets anew, with their waiting changes and without withdrawn series.
+
+    A batch ingest into the same tables should follow such a merge, or older waiting changes would hide its rows.
+    """
     batches = waiting_batches(spark, _pages_path(warehouse))
     merge_changes(spark, _withdrawn_path(warehouse), SERIES_WITHDRAWN)
     for (dataset,) in catalog.select("dataset").where("dataset is not null").distinct().collect():  # a catalog has few

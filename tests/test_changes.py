@@ -68,3 +68,5 @@ def test_a_merge_cut_off_before_its_mark_is_repeated(spark, scratch_dir, monkeyp
     changes.append_changes(spark, rows(502), path, DELISTINGS)
     assert changes.waiting_batches(spark, path) == [2]
     assert [r[2] for r in changes.read_with_changes(spark, path, DELISTINGS).collect()] == [502]
+    changes.upsert_after_changes(spark, rows(503), path, DELISTINGS)  # newer than what waited
+    assert [r[2] for r in changes.read_with_changes(spark, path, DELISTINGS).collect()] == [503]
