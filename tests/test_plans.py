@@ -3,7 +3,12 @@ deduplication is reduced before its shuffle."""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
 from marketlake.datasets import STOCK_DAILY
+from marketlake.operators.series import realtime_panel
 from marketlake.plans import bonds, equities
 from marketlake.plans.common import raw_table
 from marketlake.sources.parquet import scan_or_empty, upsert_table, year_filter
@@ -45,3 +50,25 @@ def test_coverage_scans_only_needed_columns(spark, data_dir):
 def test_bond_aggregates_combine_map_side(spark, data_dir):
     plan = _plan(bonds.bond_daily_vwap(spark, data_dir).select("cusip_id", "n_trades"))
     assert "partial_count" in plan
+
+
+def _stored_revisions(spark, path):
+    """2,000 weekly observations of each of three series, all published a month later and never revised."""
+    date = F.date_add(F.lit("1980-01-01").cast("date"), (F.col("id") * 7).cast("int"))
+    rows = spark.range(2000).select(F.explode(F.array(F.lit("A"), F.lit("B"), F.lit("C"))).alias("series_code"), date.alias("date"), F.rand(1).alias("value"))
+    rows = rows.withColumns({"realtime_start": F.date_add("date", 30), "realtime_end": F.lit("9999-12-31").cast("date"), "dataset": F.lit("macro.rates")})
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _broadcast_joins(df) -> list[int]:
+    """How many keys each broadcast join has."""
+    return [len(keys.split(",")) for keys in re.findall(r"BroadcastHashJoin \[([^\]]*)\]", _plan(df))]
+
+
+def test_series_dates_are_not_broadcast(spark, scratch_dir):
+    revisions = _stored_revisions(spark, f"{scratch_dir}/revisions")
+    revisions.groupBy("series_code").agg(F.collect_list(F.col("realtime_start").cast("string")).alias("vintage_dates")).write.parquet(f"{scratch_dir}/catalog")
+    panel = realtime_panel(revisions, spark.read.parquet(f"{scratch_dir}/catalog"))
+    assert set(_broadcast_joins(panel)) <= {1}  # tables with one row for each series are joined by its code alone
+    assert panel.count() == 6000
