@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from marketlake.datasets import STOCK_DAILY
-from marketlake.operators.series import realtime_panel
+from marketlake.operators.series import month_end_panel, realtime_panel
 from marketlake.plans import bonds, equities
 from marketlake.plans.common import raw_table
 from marketlake.sources.parquet import scan_or_empty, upsert_table, year_filter
@@ -72,3 +72,9 @@ def test_series_dates_are_not_broadcast(spark, scratch_dir):
     panel = realtime_panel(revisions, spark.read.parquet(f"{scratch_dir}/catalog"))
     assert set(_broadcast_joins(panel)) <= {1}  # tables with one row for each series are joined by its code alone
     assert panel.count() == 6000
+
+
+def test_month_end_panel_does_not_broadcast_revisions(spark, scratch_dir):
+    panel = month_end_panel(_stored_revisions(spark, f"{scratch_dir}/revisions"))
+    assert set(_broadcast_joins(panel)) <= {1}
+    assert panel.where("value_12m_ago is not null").count() > 1000
